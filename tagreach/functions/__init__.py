@@ -9,6 +9,7 @@ from tagreach.functions.columns import (
     is_finite,
     key_part,
     line_tokens,
+    utc_day,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "is_finite",
     "key_part",
     "line_tokens",
+    "utc_day",
 ]

@@ -65,5 +65,20 @@ def double_text(x: Column | str) -> Column:
     """A double as the shortest decimal that reads back as the same value.
 
     Whole numbers end in '.0' and an exponent is only used from 1e7 up.
+    Spark's own text form also switches to an exponent below 1e-3, so such
+    values are rewritten from ``d.dddE-n`` to ``0.000ddd``.
     """
-    return _col(x).cast("string")
+    text = _col(x).cast("string")
+    sci = r"^(-?)([0-9])[.]([0-9]+)E-([0-9]+)$"
+    frac = F.regexp_extract(text, sci, 3)
+    digits = F.when(frac == "0", F.lit("")).otherwise(frac)
+    zeros = F.regexp_extract(text, sci, 4).cast("int") - 1
+    plain = F.concat(F.regexp_extract(text, sci, 1), F.lit("0."),
+                     F.repeat(F.lit("0"), zeros), F.regexp_extract(text, sci, 2), digits)
+    return F.when(text.rlike(sci), plain).otherwise(text)
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400 * 1_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / micros_per_day).cast("int"))

@@ -39,6 +39,10 @@ def profile_parse(spark: SparkSession, folder: str) -> DataFrame:
     return prof.parse_profiles(Tables(spark, folder).profile_messages)
 
 
+PROFILE_PARSE_SQL = ("WITH " + PROFILES_SQL
+                     + 'SELECT user_id, [f1, f2] AS features, partition, "offset", timestamp FROM vp')
+
+
 def profile_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return prof.profile_quarantine(Tables(spark, folder).profile_messages)
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tagreach.functions import double_text
 from tagreach.operators import profiles as prof
+from tagreach.plans.profiles import PROFILES_SQL
+from tagreach.plans.text import TOKENS_SQL
 from tagreach.session import work_dir
 from tagreach.sources import Tables, table_stream
 from tagreach.streaming import jobs
@@ -118,3 +120,68 @@ def stream_cell_upsert(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = _run(spark, "cell_upsert")
     jobs.cell_changes_stream(table_stream(spark, folder, "cell_changes"), out, cp)
     return jobs.read_cell_table(spark, out, Tables(spark, folder).user_cells)
+
+
+# ---------------------------------------------------------------- reference SQL
+# What each streaming job holds once its whole input has been processed.
+
+STREAM_LINE_READ_SQL = "SELECT value, ts FROM text_lines"
+
+STREAM_TOPIC_READ_SQL = r"""
+SELECT DISTINCT ON (topic, partition, "offset")
+       topic, partition, "offset", timestamp, decode(value) AS value
+FROM profile_messages
+"""
+
+STREAM_TOPIC_PUBLISH_SQL = r"""
+SELECT 'lines' AS topic, encode(regexp_replace(value, '[\t\n\r]', '', 'g')) AS value
+FROM text_lines
+"""
+
+STREAM_PROFILE_SCORE_SQL = ("WITH " + PROFILES_SQL + r"""
+SELECT vp.partition, vp."offset", vp.user_id, ads.ad_id, vp.f1 * ads.w1 + vp.f2 * ads.w2 AS score
+FROM vp CROSS JOIN ads
+""")
+
+LATEST_PROFILE_PER_USER_SQL = ("WITH " + PROFILES_SQL + r"""
+SELECT user_id, [f1, f2] AS features, timestamp, partition, "offset" FROM lp
+""")
+
+LIVE_PROFILE_SCORING_SQL = ("WITH " + PROFILES_SQL + r"""
+SELECT lp.user_id, ads.ad_id, lp.f1 * ads.w1 + lp.f2 * ads.w2 AS score, lp.timestamp AS msg_ts
+FROM lp CROSS JOIN ads
+""")
+
+STREAM_SCORE_SINK_SQL = ("WITH " + PROFILES_SQL + r"""
+SELECT lp.user_id, ads.ad_id, lp.f1 * ads.w1 + lp.f2 * ads.w2 AS score,
+       lp.partition, lp."offset"
+FROM lp CROSS JOIN ads
+""")
+
+STREAM_RESUME_SQL = ("WITH " + PROFILES_SQL + r"""
+SELECT lp.user_id, ads.ad_id, lp.f1 * ads.w1 + lp.f2 * ads.w2 AS score
+FROM lp CROSS JOIN ads
+""")
+
+LIVE_AD_AUDIENCE_SQL = ("WITH " + PROFILES_SQL + r""",
+cur AS (SELECT lp.user_id, ads.ad_id, lp.f1 * ads.w1 + lp.f2 * ads.w2 AS score
+        FROM lp CROSS JOIN ads)
+SELECT ad_id, rank, user_id, score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY ad_id ORDER BY score DESC, user_id DESC)
+                 AS INTEGER) AS rank FROM cur) WHERE rank <= 3
+""")
+
+STREAM_BATCH_WORD_COUNT_SQL = ("WITH " + TOKENS_SQL + r"""
+SELECT date_trunc('second', ts) AS batch_start, word, count(*) AS count
+FROM tok GROUP BY 1, 2
+""")
+
+# Every token counts in the 300 windows [end - 600 s, end) whose end, a
+# multiple of 2 s, lies in (ts, ts + 600 s].
+STREAM_SLIDING_WORD_COUNT_SQL = ("WITH " + TOKENS_SQL + r""",
+pane AS (SELECT word, CAST(floor(epoch_us(ts) / 2000000) AS BIGINT) AS p, count(*) AS n
+         FROM tok GROUP BY 1, 2),
+ends AS (SELECT word, p + unnest(generate_series(1, 300)) AS e, n FROM pane)
+SELECT to_timestamp(e * 2) AS window_end, word, sum(n)::BIGINT AS count
+FROM ends GROUP BY e, word
+""")

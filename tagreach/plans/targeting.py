@@ -130,17 +130,39 @@ def user_tag_lists(spark: SparkSession, folder: str) -> DataFrame:
     return tag_ops.user_tag_lists(_w(Tables(spark, folder)))
 
 
+USER_TAG_LISTS_SQL = ("WITH " + TAG_WEIGHTS_SQL + r"""
+SELECT user_id, list({'tag': tag, 'weight': weight} ORDER BY tag) AS tags
+FROM w GROUP BY user_id
+""")
+
+
 def user_vectors(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return tag_ops.vectors(_w(t), t.tag_dictionary, "user_id")
 
 
+USER_VECTORS_SQL = ("WITH " + TAG_WEIGHTS_SQL + r"""
+SELECT u.user_id, list(coalesce(w.weight, 0.0) ORDER BY d.idx) AS vector
+FROM (SELECT DISTINCT user_id FROM w) u CROSS JOIN tag_dictionary d
+LEFT JOIN w ON w.user_id = u.user_id AND w.idx = d.idx
+GROUP BY u.user_id
+""")
+
+
 def ad_vectors(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     ads = t.ad_tags.select("ad_id").distinct()
     return tag_ops.vectors_over(ads, _aw(t), t.tag_dictionary, "ad_id")
 
 
+AD_VECTORS_SQL = ("WITH " + TAG_WEIGHTS_SQL + r"""
+SELECT a.ad_id, list(coalesce(aw.weight, 0.0) ORDER BY d.idx) AS vector
+FROM (SELECT DISTINCT ad_id FROM ad_tags) a CROSS JOIN tag_dictionary d
+LEFT JOIN aw ON aw.ad_id = a.ad_id AND aw.idx = d.idx
+GROUP BY a.ad_id
+""")
+
+
 def matrix_from_triples(spark: SparkSession, folder: str) -> DataFrame:
     """Members-by-tags matrix over declared users; members without tags get zeros."""
     t = Tables(spark, folder)
@@ -149,6 +171,14 @@ def matrix_from_triples(spark: SparkSession, folder: str) -> DataFrame:
     return tag_ops.vectors_over(members, w, t.tag_dictionary, "user_id")
 
 
+MATRIX_FROM_TRIPLES_SQL = ("WITH " + TAG_WEIGHTS_SQL + r"""
+SELECT m.user_id, list(coalesce(w.weight, 0.0) ORDER BY d.idx) AS vector
+FROM members m CROSS JOIN tag_dictionary d
+LEFT JOIN w ON w.user_id = m.user_id AND w.idx = d.idx
+GROUP BY m.user_id
+""")
+
+
 def cold_members(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return tag_ops.cold_members(t.members, _w(t))

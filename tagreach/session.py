@@ -8,6 +8,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,16 +40,25 @@ def build_session(master: str | None = None, app_name: str = "tagreach",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of this session.
+
+    Taken from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
+    the context).  Only a session running in local mode, where the Spark
+    driver and its executors share one file system, may lack it: it then gets
+    a fresh folder of its own.  On a cluster a missing setting is an error,
+    because a machine-local folder is not visible to the other machines.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at storage shared by "
-            "the whole cluster")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at storage shared by "
+                "the whole cluster")
+        root = tempfile.mkdtemp(prefix="tagreach-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagreach.functions import utc_day
 from tagreach.operators import cells as cell_ops
 from tagreach.operators import counters as counter_ops
 from tagreach.operators import profiles as prof
@@ -197,7 +198,8 @@ def live_scoring(records: DataFrame, ad_chunks: list[list], out: str, checkpoint
     Per micro-batch: invalid records go to ``quarantine``; each user's latest
     valid record of the batch is scored against every ad and written to
     ``scores``; optionally the current top users of every ad are recomputed
-    into ``audience``.  All writes are per-batch overwrites, so a replayed
+    into ``audience`` from the whole score table (a full pass per batch, so
+    deployments that do not need a live audience leave it off).  All writes are per-batch overwrites, so a replayed
     batch changes nothing; the latest (timestamp, partition, offset) wins when
     the score table is read, so late records never replace newer ones.
     """
@@ -257,7 +259,7 @@ def daily_profile_users(records: DataFrame, out: str, checkpoint: str,
     days whose estimate changed.
     """
     valid = prof.valid_profiles(records)
-    daily = valid.groupBy(F.to_date("timestamp").alias("day")).agg(
+    daily = valid.groupBy(utc_day("timestamp").alias("day")).agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est"))
     table = BatchTable(out, DAILY)
     table.create(records.sparkSession)
