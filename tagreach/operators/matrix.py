@@ -170,12 +170,16 @@ def sampled_cosine(weights: DataFrame, dim: int, threshold: float = 0.5,
 
     Every stored entry is scaled by its column norm; a pair (a, b) of one row
     is kept with probability min(1, g/(|a||b|)) (g = 10 log(dim)/threshold) and
-    weighted to stay unbiased, so the work and shuffle per row no longer grow
+    weighted to stay unbiased (entries are first scaled into [-1, 1]), so the work and shuffle per row no longer grow
     with the square of popular columns.  The coin is a hash of (row, a, b),
     which makes the estimate repeatable.
     """
     gamma = 10.0 * np.log(max(dim, 2)) / threshold
     sg = float(np.sqrt(gamma))
+    # The sampling bounds assume entries in [-1, 1]; one global scale keeps
+    # every cosine and puts the entries there.
+    top = weights.select(F.max(F.abs("weight"))).scalar()
+    weights = weights.withColumn("weight", F.try_divide(F.col("weight"), top))
     norms = weights.groupBy("idx").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("c"))
     scaled = weights.where(F.col("weight") != 0).join(F.broadcast(norms), "idx").select(
         "user_id", F.struct(
