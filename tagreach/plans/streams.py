@@ -34,7 +34,8 @@ def stream_line_read(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = _run(spark, "batch_word_count")
-    jobs.batch_word_counts(table_stream(spark, folder, "text_lines"), out, cp)
+    jobs.batch_word_counts(table_stream(spark, folder, "text_lines"), out, cp,
+                           trigger={"processingTime": "1 second"})
     return jobs.read_batch_word_counts(spark, out)
 
 
@@ -73,6 +74,7 @@ def _live(spark: SparkSession, folder: str, audience: bool = False) -> str:
     out, cp = _run(spark, "live_scoring")
     ads = prof.ad_weight_rows(Tables(spark, folder).ad_catalog)
     jobs.live_scoring(table_stream(spark, folder, "profile_messages"), ads, out, cp,
+                      trigger={"processingTime": "5 seconds"},
                       audience_n=3 if audience else None)
     return out
 

@@ -50,8 +50,10 @@ def run_stream(stream: DataFrame, checkpoint: str,
 
     Either ``batch_fn`` (a foreachBatch function) or a built-in sink format
     (file sinks are exactly-once through their metadata log) is used.  The
-    default trigger processes what is available and stops; pass for example
-    ``{"processingTime": "5 seconds"}`` for a long-running job.
+    default trigger processes what is available and stops.  With a timed
+    trigger such as ``{"processingTime": "5 seconds"}`` and ``wait`` the job
+    processes the input that has arrived and stops; with ``wait=False`` it
+    keeps running and the caller holds the returned query.
     """
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .outputMode(output_mode))
@@ -68,7 +70,15 @@ def run_stream(stream: DataFrame, checkpoint: str,
             writer = writer.option("path", sink_path)
     query = writer.start()
     if wait:
-        query.awaitTermination()
+        if "availableNow" in (trigger or {"availableNow": True}) or "once" in trigger:
+            query.awaitTermination()
+        else:
+            # A timed trigger never ends by itself: process what has arrived,
+            # then stop cleanly (the checkpoint keeps the progress).
+            try:
+                query.processAllAvailable()
+            finally:
+                query.stop()
         if query.exception() is not None:
             raise query.exception()
     return query
