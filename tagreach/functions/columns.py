@@ -75,7 +75,8 @@ def double_text(x: Column | str) -> Column:
     zeros = F.regexp_extract(text, sci, 4).cast("int") - 1
     plain = F.concat(F.regexp_extract(text, sci, 1), F.lit("0."),
                      F.repeat(F.lit("0"), zeros), F.regexp_extract(text, sci, 2), digits)
-    return F.when(text.rlike(sci), plain).otherwise(text)
+    # Only the rare text with a negative exponent takes the slower branch.
+    return F.when(text.contains("E-"), plain).otherwise(text)
 
 
 def utc_day(ts: Column | str) -> Column:

@@ -82,7 +82,9 @@ def _live(spark: SparkSession, folder: str, audience: bool = False) -> str:
 def live_profile_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """The whole live job; also leaves its quarantine and cf:value export cells."""
     out = _live(spark, folder)
-    scores = jobs.read_live_scores(spark, out)
+    current = f"{out}/current"
+    jobs.read_live_scores(spark, out).write.mode("overwrite").parquet(current)
+    scores = spark.read.schema(jobs.SCORES).parquet(current)
     cells = scores.select(F.concat("user_id", "ad_id").alias("row_key"),
                           F.lit("cf").alias("family"), F.lit("value").alias("qualifier"),
                           double_text("score").cast("binary").alias("value"))

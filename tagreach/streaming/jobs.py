@@ -23,6 +23,12 @@ from tagreach.sources import decoded_records
 from tagreach.streaming.sinks import BatchTable, run_stream
 
 
+# How far behind the newest event time a record may still arrive.  Streaming
+# de-duplication keeps its keys this long, so its state stays bounded; rows
+# later than this would be dropped as late.
+LATE_HORIZON = "7 days"
+
+
 # ---------------------------------------------------------------- lines
 
 def copy_lines(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
@@ -91,15 +97,17 @@ def read_sliding_word_counts(spark: SparkSession, out: str, size_seconds: int =
 # ---------------------------------------------------------------- topics
 
 def read_topic(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-               dedupe: bool = True):
+               dedupe: bool = True, late_horizon: str = LATE_HORIZON):
     """Land a topic's records decoded to text (key dropped), exactly once.
 
     Stored repeats of a record (same topic, partition, offset) are dropped by
-    streaming de-duplication, whose state lives in the checkpoint.
+    streaming de-duplication; its state lives in the checkpoint and is kept
+    for ``late_horizon`` behind the newest record timestamp.
     """
     rows = records
     if dedupe:
-        rows = rows.dropDuplicates(prof.RECORD_KEY)
+        rows = (rows.withWatermark("timestamp", late_horizon)
+                .dropDuplicatesWithinWatermark(prof.RECORD_KEY))
     run_stream(decoded_records(rows), checkpoint, sink_format="parquet", sink_path=out,
                trigger=trigger)
 
@@ -124,9 +132,17 @@ def publish_lines(lines: DataFrame, topic: str, checkpoint: str, out: str | None
 # ---------------------------------------------------------------- profiles
 
 def score_stream(records: DataFrame, ad_chunks: list[list], out: str, checkpoint: str,
-                 trigger: dict | None = None):
-    """Score every valid record against every ad as it arrives (no state)."""
-    valid = prof.valid_profiles(records).dropDuplicates(prof.RECORD_KEY)
+                 trigger: dict | None = None, late_horizon: str = LATE_HORIZON):
+    """Score every valid record against every ad as it arrives.
+
+    The only state is the de-duplication of stored repeats, kept for
+    ``late_horizon`` behind the newest timestamp; a repeat is an exact copy,
+    so it carries its original's timestamp.
+    """
+    valid = (prof.valid_profiles(records)
+             .select(*prof.RECORD_KEY, "user_id", "f1", "f2", "timestamp")
+             .withWatermark("timestamp", late_horizon)
+             .dropDuplicatesWithinWatermark(prof.RECORD_KEY))
     scored = prof.score_against_ads(valid, ad_chunks, ["partition", "offset", "user_id"])
     run_stream(scored, checkpoint, sink_format="parquet", sink_path=out, trigger=trigger)
 
@@ -173,6 +189,11 @@ SCORES = T.StructType([T.StructField("user_id", T.StringType()),
                        T.StructField("timestamp", T.TimestampType()),
                        T.StructField("partition", T.IntegerType()),
                        T.StructField("offset", T.LongType())])
+HEADS = T.StructType([T.StructField("user_id", T.StringType()),
+                      T.StructField("f1", T.DoubleType()), T.StructField("f2", T.DoubleType()),
+                      T.StructField("timestamp", T.TimestampType()),
+                      T.StructField("partition", T.IntegerType()),
+                      T.StructField("offset", T.LongType())])
 QUARANTINE = T.StructType([T.StructField("partition", T.IntegerType()),
                            T.StructField("offset", T.LongType()),
                            T.StructField("value", T.StringType()),
@@ -183,14 +204,6 @@ AUDIENCE = T.StructType([T.StructField("ad_id", T.StringType()),
                          T.StructField("score", T.DoubleType())])
 
 
-def current_scores(rows: DataFrame) -> DataFrame:
-    """Fold score rows: per (user, ad) the score of the latest message."""
-    best = rows.groupBy("user_id", "ad_id").agg(F.max(F.struct(
-        "timestamp", "partition", "offset", "score")).alias("_m"))
-    return best.select("user_id", "ad_id", "_m.score", "_m.timestamp", "_m.partition",
-                       "_m.offset")
-
-
 def live_scoring(records: DataFrame, ad_chunks: list[list], out: str, checkpoint: str,
                  trigger: dict | None = None, audience_n: int | None = 3):
     """The live scoring job: parse, quarantine, score, keep latest per (user, ad).
@@ -205,9 +218,10 @@ def live_scoring(records: DataFrame, ad_chunks: list[list], out: str, checkpoint
     """
     spark = records.sparkSession
     scores = BatchTable(f"{out}/scores", SCORES)
+    heads = BatchTable(f"{out}/heads", HEADS)
     bad = BatchTable(f"{out}/quarantine", QUARANTINE)
     audience = BatchTable(f"{out}/audience", AUDIENCE)
-    for t in (scores, bad, audience):
+    for t in (scores, heads, bad, audience):
         t.create(spark)
 
     def each(df: DataFrame, batch_id: int):
@@ -217,13 +231,18 @@ def live_scoring(records: DataFrame, ad_chunks: list[list], out: str, checkpoint
                       .dropDuplicates(prof.RECORD_KEY)
                       .select("partition", "offset", F.col("text").alias("value"), "reason"),
                       batch_id)
-            latest = prof.latest_profiles(fields.where(F.col("reason").isNull()))
-            scores.write(prof.score_against_ads(
-                latest, ad_chunks, ["user_id", "timestamp", "partition", "offset"]), batch_id)
+            latest = prof.latest_profiles(fields.where(F.col("reason").isNull())).persist()
+            try:
+                heads.write(latest, batch_id)
+                scores.write(prof.score_against_ads(
+                    latest, ad_chunks, ["user_id", "timestamp", "partition", "offset"]),
+                    batch_id)
+            finally:
+                latest.unpersist()
         finally:
             fields.unpersist()
         if audience_n:
-            now = current_scores(scores.read(df.sparkSession))
+            now = read_live_scores(df.sparkSession, out)
             top = scoring.top_n_per_group(now, "ad_id", audience_n,
                                           [F.desc("score"), F.desc("user_id")])
             audience.write(top.select("ad_id", "rank", "user_id", "score"), batch_id)
@@ -232,7 +251,19 @@ def live_scoring(records: DataFrame, ad_chunks: list[list], out: str, checkpoint
 
 
 def read_live_scores(spark: SparkSession, out: str) -> DataFrame:
-    return current_scores(BatchTable(f"{out}/scores", SCORES).read(spark))
+    """The current score of every (user, ad).
+
+    A batch scores each of its users from one message, so the fold is per
+    user: the small heads table (one row per user and batch) names the batch
+    holding each user's latest message, and a semi-join keeps that batch's
+    score rows.  The score rows themselves are never aggregated.
+    """
+    head_rows = BatchTable(f"{out}/heads", HEADS).read(spark)
+    winners = head_rows.groupBy("user_id").agg(F.max(F.struct(
+        "timestamp", "partition", "offset", "batch_id")).alias("_m")).select(
+        "user_id", F.col("_m.batch_id").alias("batch_id"))
+    rows = BatchTable(f"{out}/scores", SCORES).read(spark)
+    return rows.join(winners, ["user_id", "batch_id"], "left_semi").drop("batch_id")
 
 
 def read_live_quarantine(spark: SparkSession, out: str) -> DataFrame:
@@ -277,15 +308,18 @@ COUNTS = T.StructType([T.StructField("counter", T.StringType()),
                        T.StructField("count", T.LongType())])
 
 
-def counter_updates(hits: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+def counter_updates(hits: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                    late_horizon: str = LATE_HORIZON):
     """Count distinct hits per counter as streaming state.
 
-    Retried hits are removed by streaming de-duplication on hit_id; the
-    running count per counter is state, and each micro-batch writes the
-    counters it changed.
+    Retried hits (exact copies, so with their original's ts) are removed by
+    streaming de-duplication on hit_id, kept for ``late_horizon`` behind the
+    newest hit; the running count per counter is state, and each micro-batch
+    writes the counters it changed.
     """
-    counted = (hits.where(F.col("counter").isNotNull()).select("hit_id", "counter")
-               .dropDuplicates(["hit_id"]))
+    counted = (hits.where(F.col("counter").isNotNull()).select("hit_id", "counter", "ts")
+               .withWatermark("ts", late_horizon)
+               .dropDuplicatesWithinWatermark(["hit_id"]))
     running = counted.groupBy("counter").agg(F.count(F.lit(1)).alias("count"))
     table = BatchTable(out, COUNTS)
     table.create(hits.sparkSession)
