@@ -27,8 +27,10 @@ def is_finite(x: Column | str) -> Column:
 def finite_number(text: Column | str) -> Column:
     """Parse text, trimmed of spaces, as a finite double; null otherwise."""
     t = F.trim(_col(text))
-    parsed = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    return F.when(is_finite(parsed), parsed)
+    parsed = t.try_cast("double")
+    # The pattern already rules out NaN and Infinity; only an overflow such as
+    # "1e400" can still parse to an infinite value.
+    return F.when(t.rlike(NUMBER_PATTERN) & (F.abs(parsed) < F.lit(float("inf"))), parsed)
 
 
 def key_part(row_key: Column | str, i: int, sep_regex: str = "[+]") -> Column:
