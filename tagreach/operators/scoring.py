@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagreach.operators.catalog import small_rows
+from tagreach.operators.catalog import broadcast_if_small, small_rows
 
 
 def fixed_ad(dictionary: DataFrame, weights_by_idx: dict[int, float]) -> DataFrame:
@@ -47,9 +47,19 @@ def top_n_per_group(scores: DataFrame, group: str, n: int, order: list,
     return scores.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
 
 
+# Most ad weight rows broadcast to every task (about 60 bytes each).
+MAX_BROADCAST_AD_WEIGHTS = 500_000
+
+
 def affinity(weights: DataFrame, ad_weights: DataFrame) -> DataFrame:
-    """Sparse product: score of every (user_id, ad_id) sharing a tag."""
-    aw = ad_weights.select("tag", "ad_id", F.col("weight").alias("ad_weight"))
+    """Sparse product: score of every (user_id, ad_id) sharing a tag.
+
+    The ad weights are broadcast after a row-count check, so the user
+    weights are never shuffled by tag, where a popular tag would be one hot
+    partition.
+    """
+    aw = broadcast_if_small(ad_weights.select("tag", "ad_id", F.col("weight").alias("ad_weight")),
+                            MAX_BROADCAST_AD_WEIGHTS)
     pairs = weights.select("user_id", "tag", "weight").join(aw, "tag")
     return pairs.groupBy("user_id", "ad_id").agg(
         F.sum(F.col("weight") * F.col("ad_weight")).alias("score"))

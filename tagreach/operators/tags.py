@@ -38,6 +38,10 @@ def user_tag_weights(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
     bytewise larger value; the winner must parse as a finite number.
     """
     tc = tag_cells(cells).join(_dict_tags(dictionary), "tag")
+    # Hash-partition by user only: a user's rows are bounded by the dictionary
+    # size, and every later per-user or per-(user, ad) aggregation and ranking
+    # reuses this partitioning instead of shuffling again.
+    tc = tc.repartition("user_id")
     latest = tc.groupBy("user_id", "tag", "idx").agg(
         F.max(F.struct("version", "value")).alias("_w"))
     weights = latest.select("user_id", "tag", "idx",
