@@ -70,12 +70,13 @@ def latest_profile_per_user(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_latest_profiles(spark, out)
 
 
-def _live(spark: SparkSession, folder: str, audience: bool = False) -> str:
+def _live(spark: SparkSession, folder: str, audience: bool = False, runs: int = 1) -> str:
     out, cp = _run(spark, "live_scoring")
     ads = prof.ad_weight_rows(Tables(spark, folder).ad_catalog)
-    jobs.live_scoring(table_stream(spark, folder, "profile_messages"), ads, out, cp,
-                      trigger={"processingTime": "5 seconds"},
-                      audience_n=3 if audience else None)
+    for _ in range(runs):
+        jobs.live_scoring(table_stream(spark, folder, "profile_messages"), ads, out, cp,
+                          trigger={"processingTime": "5 seconds"},
+                          audience_n=3 if audience else None)
     return out
 
 
@@ -99,7 +100,12 @@ def stream_score_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
-    out = _live(spark, folder)
+    """Live scoring stopped and started again on the same checkpoint.
+
+    The second run finds every input file recorded in the checkpoint, so it
+    reads nothing again; the result equals one uninterrupted run.
+    """
+    out = _live(spark, folder, runs=2)
     return jobs.read_live_scores(spark, out).select("user_id", "ad_id", "score")
 
 
