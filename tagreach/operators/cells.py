@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from tagreach.functions import decode_utf8
 from tagreach.operators.asof import latest_before
+from tagreach.operators.catalog import broadcast_if_small
 
 CELL = ["row_key", "family", "qualifier"]
 OPS = ("put", "delete", "get")
+# Most distinct row keys sent to every task as a broadcast semi-join filter.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def _newest(version: str = "version", value: str = "value"):
@@ -142,12 +145,16 @@ def answer_gets(cells: DataFrame, changes: DataFrame,
     before the get (an as-of lookup split into change-id segments, so a hot
     cell does not land in one task).
     """
-    snap = cell_snapshot(cells).select(*CELL, "value")
     checked = change_checks(changes).where(F.col("reason").isNull())
-    puts_dels = checked.where(F.col("op_norm").isin("put", "delete"))
     gets = checked.where(F.col("op_norm") == "get").select(
         F.col("change_id").alias("get_id"), "row_key",
         F.col("family").alias("g_family"), F.col("qualifier").alias("g_qualifier"))
+    # Only rows that are read matter: the dump and the writes are cut to them
+    # before any aggregation, so the cost follows the rows read, not the store.
+    read_rows = broadcast_if_small(gets.select("row_key").distinct(), MAX_BROADCAST_KEYS)
+    snap = cell_snapshot(cells.join(read_rows, "row_key", "left_semi")).select(*CELL, "value")
+    puts_dels = (checked.where(F.col("op_norm").isin("put", "delete"))
+                 .join(read_rows, "row_key", "left_semi"))
 
     known = (snap.select(*CELL)
              .unionByName(puts_dels.where(F.col("op_norm") == "put").select(*CELL))
