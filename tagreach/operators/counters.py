@@ -27,3 +27,18 @@ def add_counts(totals: DataFrame, counts: DataFrame) -> DataFrame:
 
 def increment_counters(totals: DataFrame, hits: DataFrame) -> DataFrame:
     return add_counts(totals, hit_counts(hits))
+
+
+def normalized(df: DataFrame) -> DataFrame:
+    """Counter names trimmed and lower-cased, other columns unchanged."""
+    return df.withColumn("counter", F.lower(F.trim("counter")))
+
+
+def site_day_rollup(counts: DataFrame) -> DataFrame:
+    """Sum ``pv:<site>:<yyyymmdd>`` counters per (site, day); other names drop out."""
+    parts = F.split("counter", ":")
+    day = F.try_to_timestamp(F.get(parts, 2), F.lit("yyyyMMdd")).cast("date")
+    named = counts.where(F.col("counter").rlike(r"^pv:[^:]+:[0-9]{8}$")).select(
+        F.get(parts, 1).alias("site"), day.alias("day"), "count")
+    return (named.where(F.col("day").isNotNull()).groupBy("site", "day")
+            .agg(F.sum("count").cast("long").alias("views")))

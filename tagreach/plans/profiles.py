@@ -100,3 +100,31 @@ SELECT coalesce(t.counter, h.counter) AS counter,
        CAST(coalesce(t.count, 0) + coalesce(h.n, 0) AS BIGINT) AS count
 FROM pv_totals t FULL OUTER JOIN h ON h.counter = t.counter
 """
+
+
+def site_daily_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views per site and day: prior totals plus distinct new hits.
+
+    Counter names ``pv:<site>:<yyyymmdd>`` are read trimmed and lower-cased,
+    so ``"PV:S02:20260302"`` and ``"pv:s02:20260302 "`` add to the same site
+    and day; names that do not parse are left out.  A retried hit (same
+    hit_id) counts once.
+    """
+    t = Tables(spark, folder)
+    return counter_ops.site_day_rollup(counter_ops.increment_counters(
+        counter_ops.normalized(t.pv_totals), counter_ops.normalized(t.pv_hits)))
+
+
+SITE_DAILY_VIEWS_SQL = r"""
+WITH norm_totals AS (
+  SELECT lower(trim(counter)) AS counter, count FROM pv_totals),
+hits AS (
+  SELECT lower(trim(counter)) AS counter, count(DISTINCT hit_id) AS count
+  FROM pv_hits WHERE counter IS NOT NULL GROUP BY 1),
+c AS (SELECT counter, sum(count) AS count
+      FROM (SELECT * FROM norm_totals UNION ALL SELECT * FROM hits) GROUP BY 1),
+p AS (SELECT split_part(counter, ':', 2) AS site,
+             try_strptime(split_part(counter, ':', 3), '%Y%m%d')::DATE AS day, count
+      FROM c WHERE regexp_full_match(counter, 'pv:[^:]+:[0-9]{8}'))
+SELECT site, day, CAST(sum(count) AS BIGINT) AS views FROM p WHERE day IS NOT NULL GROUP BY 1, 2
+"""

@@ -347,3 +347,30 @@ def approx_score_quantiles(spark: SparkSession, folder: str,
     per_ad = aff.groupBy("ad_id").agg(F.count(F.lit(1)).alias("users"), q.alias("_q"))
     return per_ad.select("ad_id", "users", F.col("_q")[0].alias("p50"),
                          F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+# ---------------------------------------------------------------- regions
+
+def ad_city_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad and member city, the members it reaches (score above 0) and their total score.
+
+    Cities are compared trimmed and lower-cased; members without a city form
+    one group with a null city.  The scores stay partitioned by user from
+    the tag weights, so the join with members shuffles only the members, and
+    the count per (ad, city) is combined before its shuffle, however many
+    members one city holds.
+    """
+    t = Tables(spark, folder)
+    reached = scoring.affinity(_w(t), _aw(t)).where(F.col("score") > 0)
+    cities = t.members.select("user_id", F.lower(F.trim("city")).alias("city"))
+    return (reached.join(cities, "user_id")
+            .groupBy("ad_id", "city")
+            .agg(F.count(F.lit(1)).alias("users"), F.sum("score").alias("total_score")))
+
+
+AD_CITY_REACH_SQL = ("WITH " + TAG_WEIGHTS_SQL + r"""
+SELECT aff.ad_id, lower(trim(m.city)) AS city, count(*) AS users, sum(aff.score) AS total_score
+FROM aff JOIN members m ON m.user_id = aff.user_id
+WHERE aff.score > 0
+GROUP BY 1, 2
+""")
