@@ -364,3 +364,57 @@ def cell_changes_stream(changes: DataFrame, out: str, checkpoint: str,
 def read_cell_table(spark: SparkSession, out: str, base_cells: DataFrame) -> DataFrame:
     deltas = BatchTable(out, EVENTS).read(spark).drop("batch_id")
     return cell_ops.resolve_events(cell_ops.dump_events(base_cells).unionByName(deltas))
+
+
+# ---------------------------------------------------------------- snapshots
+# Each job's fold, written as rows of its own batch table, so that a long-running
+# job can snapshot its sink and keep reads short (see ``BatchTable.compact``).
+
+def _sum_fold(keys: list[str]):
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("count").cast("long").alias("count"),
+                                       F.max("batch_id").alias("batch_id"))
+    return fold
+
+
+def compact_sliding_word_counts(spark: SparkSession, out: str, upto: int) -> None:
+    BatchTable(out, PANES).compact(spark, _sum_fold(["pane", "word"]), upto)
+
+
+def compact_batch_word_counts(spark: SparkSession, out: str, upto: int) -> None:
+    BatchTable(out, BATCH_COUNTS).compact(spark, _sum_fold(["batch_start", "word"]), upto)
+
+
+def compact_counters(spark: SparkSession, out: str, upto: int) -> None:
+    """Running counts only grow, so the largest count per counter is the state."""
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("counter").agg(F.max("count").alias("count"),
+                                           F.max("batch_id").alias("batch_id"))
+    BatchTable(out, COUNTS).compact(spark, fold, upto)
+
+
+def compact_cell_changes(spark: SparkSession, out: str, upto: int) -> None:
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*cell_ops.CELL).agg(F.max("_e").alias("_e"),
+                                                F.max("batch_id").alias("batch_id"))
+    BatchTable(out, EVENTS).compact(spark, fold, upto)
+
+
+def compact_live_scores(spark: SparkSession, out: str, upto: int) -> None:
+    """Keep each user's winning head and only that batch's score rows."""
+    heads = BatchTable(f"{out}/heads", HEADS)
+    scores = BatchTable(f"{out}/scores", SCORES)
+
+    def winners(rows: DataFrame) -> DataFrame:
+        best = rows.groupBy("user_id").agg(F.max(F.struct(
+            "timestamp", "partition", "offset", "batch_id", "f1", "f2")).alias("_m"))
+        return best.select("user_id", "_m.f1", "_m.f2", "_m.timestamp", "_m.partition",
+                           "_m.offset", "_m.batch_id")
+
+    def keep_winning(rows: DataFrame) -> DataFrame:
+        won = winners(heads.read(spark).where(F.col("batch_id") <= upto))
+        return rows.join(won.select("user_id", "batch_id"), ["user_id", "batch_id"],
+                         "left_semi")
+
+    scores.compact(spark, keep_winning, upto)
+    heads.compact(spark, winners, upto)

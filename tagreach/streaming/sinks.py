@@ -14,30 +14,63 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
 class BatchTable:
-    """One idempotently overwritten Parquet folder per micro-batch."""
+    """One idempotently overwritten Parquet folder per micro-batch.
+
+    ``compact`` folds the batches up to some batch into a snapshot kept under
+    ``<path>/_snapshots/upto=N`` (Spark's file listing skips folders starting
+    with ``_``, so batch readers never see it twice).  ``read`` returns the
+    newest snapshot plus the batches after it, so reads stay proportional to
+    the folded state and the recent batches rather than to the whole history,
+    and nothing is ever deleted.
+    """
 
     def __init__(self, path: str, schema: T.StructType):
         self.path = path.rstrip("/")
         self.schema = schema
 
+    @property
+    def _rows_schema(self) -> T.StructType:
+        return T.StructType(list(self.schema.fields)
+                            + [T.StructField("batch_id", T.LongType())])
+
     def create(self, spark: SparkSession) -> None:
         """Make the table exist (empty) so it can be read before any batch."""
         empty = spark.createDataFrame([], self.schema)
         empty.write.mode("overwrite").parquet(f"{self.path}/batch_id=-1")
+        spark.createDataFrame([], self._rows_schema).write.mode("overwrite").parquet(
+            f"{self.path}/_snapshots/upto=-1")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
             f"{self.path}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        schema = T.StructType(list(self.schema.fields)
-                              + [T.StructField("batch_id", T.LongType())])
-        return spark.read.schema(schema).parquet(self.path)
+        """Rows of the newest snapshot and of every batch after it, with batch_id."""
+        snap_schema = T.StructType(list(self._rows_schema.fields)
+                                   + [T.StructField("upto", T.LongType())])
+        snaps = spark.read.schema(snap_schema).parquet(f"{self.path}/_snapshots")
+        newest = snaps.select(F.max("upto")).scalar()
+        batches = spark.read.schema(self._rows_schema).parquet(self.path)
+        return (snaps.where(F.col("upto") == newest).drop("upto")
+                .unionByName(batches.where(F.col("batch_id") > F.coalesce(newest, F.lit(-1)))))
+
+    def compact(self, spark: SparkSession, fold: Callable[[DataFrame], DataFrame],
+                upto: int) -> None:
+        """Write ``fold`` of every row up to batch ``upto`` as the newest snapshot.
+
+        ``fold`` maps rows (with batch_id) to rows of the same columns whose
+        fold equals the fold of its input; readers then get the same result
+        from the snapshot plus later batches as from the whole history.
+        """
+        rows = self.read(spark).where(F.col("batch_id") <= upto)
+        fold(rows).select(*self._rows_schema.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.path}/_snapshots/upto={upto}")
 
 
 def run_stream(stream: DataFrame, checkpoint: str,

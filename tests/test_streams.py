@@ -134,3 +134,52 @@ def test_topic_read_drops_stored_repeats(spark, small, tmp_path):
     msgs = read_table(spark, small, "profile_messages")
     assert got.count() == msgs.dropDuplicates(prof.RECORD_KEY).count()
     assert got.columns == ["topic", "partition", "offset", "timestamp", "value"]
+
+
+def _run_in_three(tmp_path, small, table, start, compact):
+    """Run over two of six files, snapshot, run over four, snapshot, run over all."""
+    src = f"{small}/{table}.parquet"
+    inp, out, cp = f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/cp"
+    for first, upto in [(2, 0), (4, 1), (6, None)]:
+        _arrive(src, inp, 6, first, seed=3)
+        start(inp, out, cp)
+        if upto is not None:
+            compact(out, upto)
+    return out
+
+
+def test_snapshots_keep_live_scores_exact(spark, small, tmp_path):
+    catalog = read_table(spark, small, "ad_catalog")
+    ads = prof.ad_weight_rows(catalog)
+    out = _run_in_three(
+        tmp_path, small, "profile_messages",
+        lambda i, o, c: jobs.live_scoring(file_stream(spark, i, "profile_messages",
+                                                      max_files_per_trigger=1), ads, o, c),
+        lambda o, upto: jobs.compact_live_scores(spark, o, upto))
+    msgs = read_table(spark, small, "profile_messages")
+    latest = prof.latest_profiles(prof.valid_profiles(msgs))
+    want = prof.score_against_ads(latest, ads, ["user_id", "timestamp", "partition", "offset"])
+    cols = ["user_id", "ad_id", "score", "timestamp", "partition", "offset"]
+    assert _rows(jobs.read_live_scores(spark, out).select(cols)) == _rows(want.select(cols))
+
+
+def test_snapshots_keep_counters_panes_and_cells_exact(spark, small, tmp_path):
+    out = _run_in_three(tmp_path / "hits", small, "pv_hits", lambda i, o, c: jobs.counter_updates(
+        file_stream(spark, i, "pv_hits", max_files_per_trigger=1), o, c),
+        lambda o, upto: jobs.compact_counters(spark, o, upto))
+    totals = read_table(spark, small, "pv_totals")
+    assert _rows(jobs.read_counters(spark, out, totals)) == _rows(
+        counter_ops.increment_counters(totals, read_table(spark, small, "pv_hits")))
+    out = _run_in_three(tmp_path / "lines", small, "text_lines",
+                        lambda i, o, c: jobs.sliding_word_counts(
+                            file_stream(spark, i, "text_lines", max_files_per_trigger=1), o, c),
+                        lambda o, upto: jobs.compact_sliding_word_counts(spark, o, upto))
+    assert _rows(jobs.read_sliding_word_counts(spark, out)) == _rows(
+        text_ops.sliding_word_counts(read_table(spark, small, "text_lines")))
+    out = _run_in_three(tmp_path / "cells", small, "cell_changes",
+                        lambda i, o, c: jobs.cell_changes_stream(
+                            file_stream(spark, i, "cell_changes", max_files_per_trigger=1), o, c),
+                        lambda o, upto: jobs.compact_cell_changes(spark, o, upto))
+    cells = read_table(spark, small, "user_cells")
+    assert _rows(jobs.read_cell_table(spark, out, cells)) == _rows(
+        cell_ops.apply_changes(cells, read_table(spark, small, "cell_changes")))
