@@ -418,3 +418,20 @@ def compact_live_scores(spark: SparkSession, out: str, upto: int) -> None:
 
     scores.compact(spark, keep_winning, upto)
     heads.compact(spark, winners, upto)
+
+
+def compact_latest_profiles(spark: SparkSession, out: str, upto: int) -> None:
+    def fold(rows: DataFrame) -> DataFrame:
+        best = rows.groupBy("user_id").agg(F.max(F.struct(
+            "timestamp", "partition", "offset", "f1", "f2", "batch_id")).alias("_m"))
+        return best.select("user_id", "_m.f1", "_m.f2", "_m.timestamp", "_m.partition",
+                           "_m.offset", "_m.batch_id")
+    BatchTable(out, LATEST).compact(spark, fold, upto)
+
+
+def compact_daily_profile_users(spark: SparkSession, out: str, upto: int) -> None:
+    """The estimate written last for a day already covers all earlier batches."""
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day").agg(F.max_by("users_est", "batch_id").alias("users_est"),
+                                       F.max("batch_id").alias("batch_id"))
+    BatchTable(out, DAILY).compact(spark, fold, upto)

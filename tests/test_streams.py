@@ -183,3 +183,27 @@ def test_snapshots_keep_counters_panes_and_cells_exact(spark, small, tmp_path):
     cells = read_table(spark, small, "user_cells")
     assert _rows(jobs.read_cell_table(spark, out, cells)) == _rows(
         cell_ops.apply_changes(cells, read_table(spark, small, "cell_changes")))
+
+
+def test_snapshots_keep_latest_profiles_and_daily_estimates(spark, small, tmp_path):
+    out = _run_in_three(tmp_path / "latest", small, "profile_messages",
+                        lambda i, o, c: jobs.latest_profiles(
+                            file_stream(spark, i, "profile_messages", max_files_per_trigger=1),
+                            o, c),
+                        lambda o, upto: jobs.compact_latest_profiles(spark, o, upto))
+    best = prof.latest_profiles(prof.valid_profiles(read_table(spark, small, "profile_messages")))
+    cols = ["user_id", "timestamp", "partition", "offset"]
+    assert _rows(jobs.read_latest_profiles(spark, out).select(cols)) == _rows(best.select(cols))
+    plain = _run_twice(tmp_path / "daily_plain", small, "profile_messages",
+                       lambda i, o, c: jobs.daily_profile_users(
+                           file_stream(spark, i, "profile_messages"), o, c))
+    out = _run_in_three(tmp_path / "daily", small, "profile_messages",
+                        lambda i, o, c: jobs.daily_profile_users(
+                            file_stream(spark, i, "profile_messages", max_files_per_trigger=1),
+                            o, c),
+                        lambda o, upto: jobs.compact_daily_profile_users(spark, o, upto))
+    got = {r.day: r.users_est for r in jobs.read_daily_profile_users(spark, out).collect()}
+    want = {r.day: r.users_est for r in jobs.read_daily_profile_users(spark, plain).collect()}
+    assert got.keys() == want.keys()
+    for day, est in want.items():
+        assert abs(got[day] - est) <= 0.02 * est + 1
