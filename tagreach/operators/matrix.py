@@ -49,18 +49,20 @@ def entries(vectors: DataFrame, row: str = "row_id") -> DataFrame:
         row, F.col("col").cast("long").alias("col"), "value")
 
 
-def transpose(entries_df: DataFrame, row: str = "row", col: str = "col",
-              value: str = "value") -> DataFrame:
-    """Transpose dense entries into (row_id, vector) rows, one per column.
+def transpose_blocks(vectors: DataFrame, row: str, users: int = 1000) -> DataFrame:
+    """Transpose numbered dense rows into blocks of ``users`` rows: (idx, block, vector).
 
-    Each output row gathers one column of the input in row order; its size is
-    the row count, the inherent size of a transposed dense row.
+    A block gathers at most ``users`` rows, so no task or row grows with the matrix.
     """
-    grouped = entries_df.groupBy(col).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(row).alias("r"),
-                                             F.col(value).alias("v")))).alias("_c"))
-    return grouped.select(F.col(col).alias("row_id"),
-                          F.transform("_c", lambda e: e["v"]).alias("vector"))
+    blocks = vectors.groupBy(F.floor(F.col(row) / users).cast("long").alias("block")).agg(
+        F.array_sort(F.collect_list(F.struct(F.col(row).alias("r"), F.col("vector").alias("v"))))
+        .alias("_rows"))
+    columns = F.transform(
+        F.sequence(F.lit(0), F.size(F.col("_rows")[0]["v"]) - 1),
+        lambda i: F.struct(i.cast("long").alias("idx"),
+                           F.transform("_rows", lambda r: F.get(r["v"], i)).alias("vector")))
+    return blocks.select("block", F.explode(columns).alias("_c")).select(
+        "_c.idx", "block", "_c.vector")
 
 
 def column_stats(weights: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -81,24 +81,27 @@ def dense_scores(members: DataFrame, weights: DataFrame, ad_weights: DataFrame,
                  ad_ids: DataFrame, max_ads: int = 20000) -> DataFrame:
     """Every ad against every member, zeros included, in long form.
 
-    The sparse scores are gathered per user into a map (bounded by the number
-    of ads), joined once to the members, and the dense rows are generated
-    after the last shuffle from the bounded list of ad ids.  The list is
+    The sparse scores are gathered per user (bounded by the number of ads) and
+    joined once to the members.  Zeros are added after the last shuffle for the
+    ads without a score, so the work per user grows in step with the ads.  The list is
     processed in chunks of ``max_ads`` ids, so any catalog size works.
     """
     sparse = affinity(weights.join(members.select("user_id"), "user_id", "left_semi"),
                       ad_weights)
     per_user = sparse.groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("ad_id", "score"))).alias("_s"))
-    base = members.select("user_id").join(per_user, "user_id", "left")
+        F.collect_list(F.struct("ad_id", "score")).alias("_s"))
+    nothing = F.array().cast("array<struct<ad_id:string,score:double>>")
+    base = members.select("user_id").join(per_user, "user_id", "left").select(
+        "user_id", F.coalesce("_s", nothing).alias("_s"))
     parts = []
     for chunk in small_rows(ad_ids.select("ad_id").distinct().orderBy("ad_id"), max_ads,
                             chunked=True):
         ids = F.array(*[F.lit(r["ad_id"]) for r in chunk])
-        parts.append(base.select(
-            F.explode(ids).alias("ad_id"), "user_id", "_s").select(
-            "ad_id", "user_id",
-            F.coalesce(F.try_element_at("_s", F.col("ad_id")), F.lit(0.0)).alias("score")))
+        zeros = F.transform(F.array_except(ids, F.col("_s.ad_id")), lambda ad: F.struct(
+            ad.alias("ad_id"), F.lit(0.0).alias("score")))
+        parts.append(base.select("user_id", F.explode(
+            zeros if parts else F.concat("_s", zeros)).alias("_p")).select(
+            "_p.ad_id", "user_id", "_p.score"))
     if not parts:
         return members.select(F.lit(None).cast("string").alias("ad_id"), "user_id",
                               F.lit(0.0).alias("score")).where(F.lit(False))

@@ -48,13 +48,14 @@ def stream_sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
 def stream_topic_read(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = _run(spark, "topic_read")
     jobs.read_topic(table_stream(spark, folder, "profile_messages"), out, cp)
-    return spark.read.parquet(out)
+    return spark.read.schema(
+        "topic string, partition int, offset long, timestamp timestamp, value string").parquet(out)
 
 
 def stream_topic_publish(spark: SparkSession, folder: str, topic: str = "lines") -> DataFrame:
     out, cp = _run(spark, "topic_publish")
     jobs.publish_lines(table_stream(spark, folder, "text_lines"), topic, cp, out=out)
-    return spark.read.parquet(out).select("topic", "value")
+    return spark.read.schema("topic string, value binary").parquet(out)
 
 
 def stream_profile_score(spark: SparkSession, folder: str) -> DataFrame:

@@ -277,6 +277,34 @@ SELECT ad_id, rank, user_id, score FROM (
 """)
 
 
+def ad_cosine_audience(spark: SparkSession, folder: str, n: int = AUDIENCE_SIZE) -> DataFrame:
+    """Per ad, the users closest to it by cosine, however heavy their weights are."""
+    t = Tables(spark, folder)
+    w, aw = _w(t), _aw(t)
+    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
+    cosines = scoring.affinity(w, aw).join(
+        w.groupBy("user_id").agg(length.alias("user_norm")), "user_id").join(
+        aw.groupBy("ad_id").agg(length.alias("ad_norm")), "ad_id").where(
+        "user_norm > 0 AND ad_norm > 0").select("ad_id", "user_id", F.round(
+            F.col("score") / (F.col("user_norm") * F.col("ad_norm")), 9).alias("cosine"))
+    ranked = scoring.top_n_per_group(cosines, "ad_id", n, [F.desc("cosine"), F.desc("user_id")])
+    return ranked.select("ad_id", F.col("rank").cast("int").alias("rank"), "user_id", "cosine")
+
+
+AD_COSINE_AUDIENCE_SQL = ("WITH " + TAG_WEIGHTS_SQL + r""",
+cosines AS (
+  SELECT aff.ad_id, aff.user_id, round(aff.score / (u.norm * a.norm), 9) AS cosine
+  FROM aff JOIN (SELECT user_id, sqrt(sum(weight * weight)) AS norm FROM w GROUP BY 1) u
+         ON u.user_id = aff.user_id
+       JOIN (SELECT ad_id, sqrt(sum(weight * weight)) AS norm FROM aw GROUP BY 1) a
+         ON a.ad_id = aff.ad_id
+  WHERE u.norm > 0 AND a.norm > 0)
+SELECT ad_id, rank, user_id, cosine FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY ad_id ORDER BY cosine DESC, user_id DESC)
+                 AS INTEGER) AS rank FROM cosines) WHERE rank <= 3
+""")
+
+
 def user_top_ads(spark: SparkSession, folder: str, n: int = AUDIENCE_SIZE) -> DataFrame:
     t = Tables(spark, folder)
     ranked = scoring.top_n_per_group(scoring.affinity(_w(t), _aw(t)), "user_id", n,

@@ -31,8 +31,12 @@ def file_stream(spark: SparkSession, folder: str, table: str,
 
 def table_stream(spark: SparkSession, folder: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream one stored table (``<folder>/<table>.parquet``) as arriving input."""
-    return file_stream(spark, folder, table, glob=f"{table}.parquet",
+    """Stream one stored table (``<folder>/<table>.parquet``) as arriving input.
+
+    The table may be a single file or a folder of part files.  A file source
+    takes a single file only through a pattern, hence the bracket.
+    """
+    return file_stream(spark, f"{folder.rstrip('/')}/{table}.parque[t]", table,
                        max_files_per_trigger=max_files_per_trigger)
 
 

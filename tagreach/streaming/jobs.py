@@ -23,12 +23,6 @@ from tagreach.sources import decoded_records
 from tagreach.streaming.sinks import BatchTable, run_stream
 
 
-# How far behind the newest event time a record may still arrive.  Streaming
-# de-duplication keeps its keys this long, so its state stays bounded; rows
-# later than this would be dropped as late.
-LATE_HORIZON = "7 days"
-
-
 # ---------------------------------------------------------------- lines
 
 def copy_lines(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
@@ -38,7 +32,7 @@ def copy_lines(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None
 
 
 def read_lines(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out)
+    return spark.read.schema("value string, ts timestamp").parquet(out)
 
 
 BATCH_COUNTS = T.StructType([T.StructField("batch_start", T.TimestampType()),
@@ -97,17 +91,16 @@ def read_sliding_word_counts(spark: SparkSession, out: str, size_seconds: int =
 # ---------------------------------------------------------------- topics
 
 def read_topic(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-               dedupe: bool = True, late_horizon: str = LATE_HORIZON):
+               dedupe: bool = True):
     """Land a topic's records decoded to text (key dropped), exactly once.
 
     Stored repeats of a record (same topic, partition, offset) are dropped by
-    streaming de-duplication; its state lives in the checkpoint and is kept
-    for ``late_horizon`` behind the newest record timestamp.
+    streaming de-duplication, which remembers every key in the checkpoint, so
+    that no record counts as too late.
     """
     rows = records
     if dedupe:
-        rows = (rows.withWatermark("timestamp", late_horizon)
-                .dropDuplicatesWithinWatermark(prof.RECORD_KEY))
+        rows = rows.dropDuplicates(prof.RECORD_KEY)
     run_stream(decoded_records(rows), checkpoint, sink_format="parquet", sink_path=out,
                trigger=trigger)
 
@@ -117,8 +110,8 @@ def publish_lines(lines: DataFrame, topic: str, checkpoint: str, out: str | None
     """Clean each line and publish it as one keyless message to ``topic``.
 
     With ``bootstrap_servers`` the broker sink is used; otherwise the messages
-    land in a Parquet folder in the broker's layout.  Both are exactly-once
-    with respect to restarts of this query.
+    land in a Parquet folder in the broker's layout.  The folder holds each
+    message once; a broker may hold some twice after a failed batch is retried.
     """
     msgs = lines.select(F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
                         text_ops.clean_line("value").cast("binary").alias("value"))
@@ -132,17 +125,15 @@ def publish_lines(lines: DataFrame, topic: str, checkpoint: str, out: str | None
 # ---------------------------------------------------------------- profiles
 
 def score_stream(records: DataFrame, ad_chunks: list[list], out: str, checkpoint: str,
-                 trigger: dict | None = None, late_horizon: str = LATE_HORIZON):
+                 trigger: dict | None = None):
     """Score every valid record against every ad as it arrives.
 
-    The only state is the de-duplication of stored repeats, kept for
-    ``late_horizon`` behind the newest timestamp; a repeat is an exact copy,
-    so it carries its original's timestamp.
+    The only state is the de-duplication of stored repeats by record key; late
+    records are scored like all others.
     """
     valid = (prof.valid_profiles(records)
-             .select(*prof.RECORD_KEY, "user_id", "f1", "f2", "timestamp")
-             .withWatermark("timestamp", late_horizon)
-             .dropDuplicatesWithinWatermark(prof.RECORD_KEY))
+             .select(*prof.RECORD_KEY, "user_id", "f1", "f2")
+             .dropDuplicates(prof.RECORD_KEY))
     scored = prof.score_against_ads(valid, ad_chunks, ["partition", "offset", "user_id"])
     run_stream(scored, checkpoint, sink_format="parquet", sink_path=out, trigger=trigger)
 
@@ -308,18 +299,15 @@ COUNTS = T.StructType([T.StructField("counter", T.StringType()),
                        T.StructField("count", T.LongType())])
 
 
-def counter_updates(hits: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                    late_horizon: str = LATE_HORIZON):
+def counter_updates(hits: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Count distinct hits per counter as streaming state.
 
-    Retried hits (exact copies, so with their original's ts) are removed by
-    streaming de-duplication on hit_id, kept for ``late_horizon`` behind the
-    newest hit; the running count per counter is state, and each micro-batch
-    writes the counters it changed.
+    Retried hits are removed by streaming de-duplication on hit_id, however
+    late they or other hits arrive; the running count per counter is state,
+    and each micro-batch writes the counters it changed.
     """
-    counted = (hits.where(F.col("counter").isNotNull()).select("hit_id", "counter", "ts")
-               .withWatermark("ts", late_horizon)
-               .dropDuplicatesWithinWatermark(["hit_id"]))
+    counted = (hits.where(F.col("counter").isNotNull()).select("hit_id", "counter")
+               .dropDuplicates(["hit_id"]))
     running = counted.groupBy("counter").agg(F.count(F.lit(1)).alias("count"))
     table = BatchTable(out, COUNTS)
     table.create(hits.sparkSession)

@@ -38,15 +38,14 @@ def test_row_index_numbers_in_id_order_across_partitions(spark):
     assert got == want
 
 
-def test_transpose_twice_is_identity(spark):
-    df, d, users, m = _weights(spark, 1)
-    vec = tag_ops.vectors(df, d).join(mx.row_index(df, "user_id", "r"), "user_id")
-    t1 = mx.transpose(mx.entries(vec, "r").withColumnRenamed("r", "row"))
-    got = {r.row_id: r.vector for r in t1.collect()}
-    assert np.allclose(np.array([got[i] for i in range(DIM)]), m.T)
-    t2 = mx.transpose(mx.entries(t1, "row_id").withColumnRenamed("row_id", "row"))
-    back = {r.row_id: r.vector for r in t2.collect()}
-    assert np.allclose(np.array([back[i] for i in range(len(users))]), m)
+def test_blocks_put_together_are_the_transpose(spark):
+    matrix = np.arange(21, dtype=float).reshape(7, 3)
+    rows = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(matrix)],
+                                 "r long, vector array<double>").repartition(3)
+    blocks = mx.transpose_blocks(rows, "r", users=3).orderBy("idx", "block").collect()
+    assert {len(b["vector"]) for b in blocks} == {3, 1}
+    rebuilt = [sum((b["vector"] for b in blocks if b["idx"] == i), []) for i in range(3)]
+    assert rebuilt == matrix.T.tolist()
 
 
 def test_column_stats_match_numpy(spark):
