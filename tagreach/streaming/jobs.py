@@ -224,10 +224,12 @@ def live_scoring(records: DataFrame, ad_chunks: list[list], out: str, checkpoint
                       batch_id)
             latest = prof.latest_profiles(fields.where(F.col("reason").isNull())).persist()
             try:
-                heads.write(latest, batch_id)
+                # Readers find a batch's scores through its heads, so heads come last: until
+                # then they see the state before the batch.
                 scores.write(prof.score_against_ads(
                     latest, ad_chunks, ["user_id", "timestamp", "partition", "offset"]),
                     batch_id)
+                heads.write(latest, batch_id)
             finally:
                 latest.unpersist()
         finally:
