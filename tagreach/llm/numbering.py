@@ -14,9 +14,10 @@ def running_totals(rows: DataFrame, order: list[str], amount: str, name: str,
 
     Rows are split into ranges of the order.  Sums run within a range and start
     at the total of the ranges before it; only one total per range is collected
-    in one place.  ``order`` must tell all rows apart.
+    in one place.  ``order`` must tell all rows apart.  The rows are stored first,
+    because Spark reads them twice to find the ranges.
     """
-    ranges = stage.keep(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ranges = stage.keep(stage.keep(rows).repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranges.groupBy("range").agg(F.sum(amount).alias("total")).select(
         "range", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("earlier"))
