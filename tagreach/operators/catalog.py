@@ -1,44 +1,11 @@
-"""Bounded lookup tables that every row is evaluated against.
-
-Scoring a message or a user against *every* ad needs the whole ad list on
-each task.  The ad catalog is a small, fixed-size table, so it is fetched once
-with a proven size bound and inlined into the plan as a literal array; rows
-are then scored by a projection and an explode, with no join at all.  Beyond
-the bound the list is processed in chunks, one pass per chunk, instead of
-failing or broadcasting something unbounded.
-"""
+"""Size check for tables that a join may send to every task."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def small_rows(df: DataFrame, max_rows: int, chunked: bool = False) -> Iterator[list[Row]]:
-    """Yield the rows of a small table in lists of at most ``max_rows``.
-
-    Without ``chunked`` a table above the bound is an error; with it the rows
-    are streamed to the Spark driver one chunk at a time.
-    """
-    head = df.limit(max_rows + 1).collect()
-    if len(head) <= max_rows:
-        if head:
-            yield head
-        return
-    if not chunked:
-        raise ValueError(f"lookup table exceeds {max_rows} rows")
-    chunk: list[Row] = []
-    for row in df.toLocalIterator():
-        chunk.append(row)
-        if len(chunk) == max_rows:
-            yield chunk
-            chunk = []
-    if chunk:
-        yield chunk
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 

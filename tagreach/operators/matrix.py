@@ -12,7 +12,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tagreach.session import checkpoint_root
 
@@ -95,51 +94,26 @@ def column_stats(weights: DataFrame, dictionary: DataFrame) -> DataFrame:
         F.sqrt(F.coalesce("ss", F.lit(0.0))).alias("norm_l2"))
 
 
-GRAM_SCHEMA = T.StructType([
-    T.StructField("a", T.LongType()), T.StructField("b", T.LongType()),
-    T.StructField("dot", T.DoubleType()), T.StructField("both", T.DoubleType())])
+def gram(weights: DataFrame) -> DataFrame:
+    """Upper triangle of X^T X from stored entries: (a, b, dot) for columns sharing a row.
 
-
-def gram(vectors: DataFrame, dim: int) -> DataFrame:
-    """Upper triangle of X^T X for rows of dense vectors of length ``dim``.
-
-    Each task multiplies its Arrow batches with BLAS and emits one partial
-    matrix (at most dim*(dim+1)/2 rows); Spark then sums the partials by
-    (a, b).  ``both`` counts rows where both columns are nonzero.  No pair of
-    columns is ever materialised per input row.
+    A user's tags are paired up where they lie, since the weights are
+    partitioned by user, and the products are summed before the shuffle.
     """
-    iu = np.triu_indices(dim)
-
-    def partial(batches):
-        acc = np.zeros((dim, dim))
-        both = np.zeros((dim, dim))
-        seen = False
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["vector"].to_numpy()).astype(np.float64)
-            nz = (x != 0).astype(np.float64)
-            acc += x.T @ x
-            both += nz.T @ nz
-            seen = True
-        if not seen:
-            return
-        a, b = iu
-        keep = (both[a, b] > 0) | (acc[a, b] != 0)
-        yield pd.DataFrame({"a": a[keep].astype(np.int64), "b": b[keep].astype(np.int64),
-                            "dot": acc[a, b][keep], "both": both[a, b][keep]})
-
-    parts = vectors.select("vector").mapInPandas(partial, GRAM_SCHEMA)
-    return parts.groupBy("a", "b").agg(F.sum("dot").alias("dot"), F.sum("both").alias("both"))
+    w = weights.where(F.col("weight") != 0)
+    left = w.select("user_id", F.col("idx").alias("a"), F.col("weight").alias("_wa"))
+    right = w.select("user_id", F.col("idx").alias("b"), F.col("weight").alias("_wb"))
+    return left.join(right, "user_id").where("a <= b").groupBy("a", "b").agg(
+        F.sum(F.col("_wa") * F.col("_wb")).alias("dot"))
 
 
 def cosine_from_gram(g: DataFrame) -> DataFrame:
     """Cosine of every column pair a < b sharing a nonzero row."""
     norms = g.where(F.col("a") == F.col("b")).select(
         F.col("a").alias("i"), F.sqrt("dot").alias("norm"))
-    off = g.where((F.col("a") < F.col("b")) & (F.col("both") > 0))
-    na = F.broadcast(norms.select(F.col("i").alias("a"), F.col("norm").alias("na")))
-    nb = F.broadcast(norms.select(F.col("i").alias("b"), F.col("norm").alias("nb")))
+    off = g.where(F.col("a") < F.col("b"))
+    na = norms.select(F.col("i").alias("a"), F.col("norm").alias("na"))
+    nb = norms.select(F.col("i").alias("b"), F.col("norm").alias("nb"))
     out = off.join(na, "a").join(nb, "b")
     return out.select(F.col("a").alias("idx_a"), F.col("b").alias("idx_b"),
                       (F.col("dot") / (F.col("na") * F.col("nb"))).alias("cosine"))
@@ -166,40 +140,23 @@ def singular_values(g: DataFrame, dim: int, rows, k: int = 5) -> DataFrame:
         eig, "rank int, sigma double")
 
 
-def sampled_cosine(weights: DataFrame, dim: int, threshold: float = 0.5,
+def sampled_cosine(weights: DataFrame, dim: int, threshold: float = 0.1,
                    seed: int = 17) -> DataFrame:
     """DIMSUM estimate of column cosines for pairs at or above ``threshold``.
 
-    Every stored entry is scaled by its column norm; a pair (a, b) of one row
-    is kept with probability min(1, g/(|a||b|)) (g = 10 log(dim)/threshold) and
-    weighted to stay unbiased (entries are first scaled into [-1, 1]), so the work and shuffle per row no longer grow
-    with the square of popular columns.  The coin is a hash of (row, a, b),
-    which makes the estimate repeatable.
+    Entries are scaled into [-1, 1].  Each is kept with probability
+    min(1, sqrt(g)/|column|), g = 10 log(dim)/threshold, and only kept entries
+    are paired up, weighted so that the estimate is unbiased.  The work per row
+    thus no longer grows with the square of popular columns.  The coin is a
+    hash of row and column, which makes the estimate repeatable.
     """
-    gamma = 10.0 * np.log(max(dim, 2)) / threshold
-    sg = float(np.sqrt(gamma))
-    # The sampling bounds assume entries in [-1, 1]; one global scale keeps
-    # every cosine and puts the entries there.
+    most = float(np.sqrt(10.0 * np.log(max(dim, 2)) / threshold))
     top = weights.select(F.max(F.abs("weight"))).scalar()
-    weights = weights.withColumn("weight", F.try_divide(F.col("weight"), top))
-    norms = weights.groupBy("idx").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("c"))
-    scaled = weights.where(F.col("weight") != 0).join(F.broadcast(norms), "idx").select(
-        "user_id", F.struct(
-            F.col("idx").alias("i"), F.col("weight").alias("w"),
-            F.least(F.lit(1.0), F.lit(sg) / F.col("c")).alias("q"),
-            F.least(F.col("c"), F.lit(sg)).alias("m")).alias("e"))
-    rows = scaled.groupBy("user_id").agg(F.array_sort(F.collect_list("e")).alias("r"))
-
-    def coin(u, x, y):
-        h = F.xxhash64(u, x["i"], y["i"], F.lit(seed))
-        return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
-
-    pairs = rows.select("user_id", F.explode(F.flatten(F.transform(
-        "r", lambda x, i: F.transform(
-            F.filter(F.slice("r", i + 2, F.size("r")),
-                     lambda y: coin(F.col("user_id"), x, y) < x["q"] * y["q"]),
-            lambda y: F.struct(x["i"].alias("a"), y["i"].alias("b"),
-                               (x["w"] * y["w"] / (x["m"] * y["m"])).alias("v")))))).alias("p"))
-    est = pairs.groupBy(F.col("p.a").alias("idx_a"), F.col("p.b").alias("idx_b")).agg(
-        F.sum("p.v").alias("cosine_est"))
-    return est.where(F.col("cosine_est") >= threshold)
+    scaled = weights.where(F.col("weight") != 0).withColumn("weight", F.col("weight") / top)
+    norms = scaled.groupBy("idx").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    bits = 1 << 53
+    coin = F.xxhash64("user_id", "idx", F.lit(seed)).bitwiseAND(F.lit(bits - 1)) / float(bits)
+    kept = scaled.join(norms, "idx").where(coin < F.lit(most) / F.col("norm")).select(
+        "user_id", "idx", (F.col("weight") / F.least("norm", F.lit(most))).alias("weight"))
+    return gram(kept).where((F.col("a") < F.col("b")) & (F.col("dot") >= threshold)).select(
+        F.col("a").alias("idx_a"), F.col("b").alias("idx_b"), F.col("dot").alias("cosine_est"))

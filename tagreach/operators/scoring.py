@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagreach.operators.catalog import broadcast_if_small, small_rows
+from tagreach.operators.catalog import broadcast_if_small
 
 
 def fixed_ad(dictionary: DataFrame, weights_by_idx: dict[int, float]) -> DataFrame:
@@ -77,35 +77,30 @@ def ad_reach(scores: DataFrame, ad_weights: DataFrame) -> DataFrame:
                       "max_score")
 
 
+# Ads handled together when zeros are added.
+ADS_PER_BLOCK = 1000
+
+
 def dense_scores(members: DataFrame, weights: DataFrame, ad_weights: DataFrame,
-                 ad_ids: DataFrame, max_ads: int = 20000) -> DataFrame:
+                 ad_ids: DataFrame) -> DataFrame:
     """Every ad against every member, zeros included, in long form.
 
-    The sparse scores are gathered per user (bounded by the number of ads) and
-    joined once to the members.  Zeros are added after the last shuffle for the
-    ads without a score, so the work per user grows in step with the ads.  The list is
-    processed in chunks of ``max_ads`` ids, so any catalog size works.
+    Ads are dealt into blocks by hash.  A member's sparse scores are gathered
+    per block, and zeros fill in the block's other ads after the last shuffle,
+    so the work per member grows in step with the ads and no list grows with them.
     """
+    ads = ad_ids.select("ad_id").distinct()
+    count = 1 + ads.count() // ADS_PER_BLOCK
+    block = F.pmod(F.xxhash64("ad_id"), F.lit(count)).alias("block")
+    blocks = ads.groupBy(block).agg(F.collect_list("ad_id").alias("_ads"))
     sparse = affinity(weights.join(members.select("user_id"), "user_id", "left_semi"),
                       ad_weights)
-    per_user = sparse.groupBy("user_id").agg(
+    scored = sparse.groupBy("user_id", block).agg(
         F.collect_list(F.struct("ad_id", "score")).alias("_s"))
     nothing = F.array().cast("array<struct<ad_id:string,score:double>>")
-    base = members.select("user_id").join(per_user, "user_id", "left").select(
-        "user_id", F.coalesce("_s", nothing).alias("_s"))
-    parts = []
-    for chunk in small_rows(ad_ids.select("ad_id").distinct().orderBy("ad_id"), max_ads,
-                            chunked=True):
-        ids = F.array(*[F.lit(r["ad_id"]) for r in chunk])
-        zeros = F.transform(F.array_except(ids, F.col("_s.ad_id")), lambda ad: F.struct(
-            ad.alias("ad_id"), F.lit(0.0).alias("score")))
-        parts.append(base.select("user_id", F.explode(
-            zeros if parts else F.concat("_s", zeros)).alias("_p")).select(
-            "_p.ad_id", "user_id", "_p.score"))
-    if not parts:
-        return members.select(F.lit(None).cast("string").alias("ad_id"), "user_id",
-                              F.lit(0.0).alias("score")).where(F.lit(False))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    every = members.select("user_id").crossJoin(blocks).join(
+        scored, ["user_id", "block"], "left").withColumn("_s", F.coalesce("_s", nothing))
+    zeros = F.transform(F.array_except("_ads", F.col("_s.ad_id")), lambda ad: F.struct(
+        ad.alias("ad_id"), F.lit(0.0).alias("score")))
+    return every.select("user_id", F.explode(F.concat("_s", zeros)).alias("_p")).select(
+        "_p.ad_id", "user_id", "_p.score")

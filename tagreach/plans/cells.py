@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tagreach.operators import cells as cell_ops
 from tagreach.session import work_dir
 from tagreach.sources import Tables
+from tagreach.streaming.sinks import CommitLog, new_attempt
 
 # The dump collapsed to one version per cell, in SQL.
 SNAPSHOT_SQL = r"""
@@ -73,13 +74,28 @@ FROM s GROUP BY row_key
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` as a whole with ``df`` and read it back.
 
-    An empty ``df`` leaves an existing, empty table with the same columns.
+    The new contents go to a version folder of their own, and a commit record
+    then makes it the current one.  Readers see the old table until then, also
+    when writing fails, and ``df`` may read the table that it replaces.  An
+    empty ``df`` leaves an existing, empty table with the same columns.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    version = new_attempt()
+    df.write.parquet(f"{path}/version={version}")
+    log = CommitLog(f"{path}/_versions")
+    spark = df.sparkSession
+    last = log.read(spark).agg(F.max("batch_id")).first()[0] if log.exists(spark) else -1
+    log.commit(spark, last + 1, version)
+    return read_replaced(spark, path)
+
+
+def read_replaced(spark: SparkSession, path: str) -> DataFrame:
+    """The current contents of a table written by ``replace_table``."""
+    current = CommitLog(f"{path}/_versions").read(spark).orderBy(F.desc("batch_id")).first()
+    return spark.read.parquet(f"{path}/version={current['attempt']}")
 
 
 def table_replace(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Put the newest version of every cell in place of what the table at ``path`` held."""
     snap = cell_ops.cell_snapshot(Tables(spark, folder).user_cells)
     return replace_table(snap, path or f"{work_dir(spark, 'cell_table')}/table")
 
@@ -156,10 +172,8 @@ def keyed_table_upkeep(spark: SparkSession, folder: str, out: str | None = None)
     """
     t = Tables(spark, folder)
     base = out or work_dir(spark, "keyed_table_upkeep")
-    cell_ops.change_quarantine(t.cell_changes).write.mode("overwrite").parquet(
-        f"{base}/quarantine")
-    cell_ops.answer_gets(t.user_cells, t.cell_changes).write.mode("overwrite").parquet(
-        f"{base}/gets")
+    replace_table(cell_ops.change_quarantine(t.cell_changes), f"{base}/quarantine")
+    replace_table(cell_ops.answer_gets(t.user_cells, t.cell_changes), f"{base}/gets")
     return replace_table(cell_ops.apply_changes(t.user_cells, t.cell_changes),
                          f"{base}/table")
 

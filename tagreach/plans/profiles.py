@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tagreach.functions import double_text
 from tagreach.operators import counters as counter_ops
 from tagreach.operators import profiles as prof
+from tagreach.operators import scoring
+from tagreach.plans.targeting import TAG_WEIGHTS_SQL, _aw, _w
+from tagreach.session import stored
 from tagreach.sources import Tables
 
 # Valid profile records and scorable ads, in SQL.
@@ -69,7 +72,7 @@ def latest_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's latest valid message scored against every scorable ad."""
     t = Tables(spark, folder)
     latest = prof.latest_profiles(prof.valid_profiles(t.profile_messages))
-    return prof.score_against_ads(latest, prof.ad_weight_rows(t.ad_catalog),
+    return prof.score_against_ads(latest, prof.scorable_ads(t.ad_catalog),
                                   ["user_id", "timestamp", "partition", "offset"])
 
 
@@ -128,3 +131,40 @@ p AS (SELECT split_part(counter, ':', 2) AS site,
       FROM c WHERE regexp_full_match(counter, 'pv:[^:]+:[0-9]{8}'))
 SELECT site, day, CAST(sum(count) AS BIGINT) AS views FROM p WHERE day IS NOT NULL GROUP BY 1, 2
 """
+
+
+def live_vs_stored_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad, how far live profile scores sit from the same users' stored-tag affinity.
+
+    Most pairs of user and ad share no tag, so their stored score is 0 and the
+    difference is the live score itself.  All pairs are summed that way without a
+    join, and the pairs with a stored score then correct the sums.
+    """
+    t = Tables(spark, folder)
+    w, aw = _w(t), _aw(t)
+    latest = prof.latest_profiles(prof.valid_profiles(t.profile_messages))
+    users = stored(latest.join(w.select("user_id").distinct(), "user_id", "left_semi").select(
+        "user_id", "f1", "f2"), "drift")
+    ads = prof.scorable_ads(t.ad_catalog).join(aw.select("ad_id").distinct(), "ad_id", "left_semi")
+    live = F.col("f1") * F.col("w1") + F.col("f2") * F.col("w2")
+    every = users.crossJoin(ads).select(
+        "ad_id", F.lit(1).alias("n"), live.alias("live"), F.lit(0.0).alias("stored"),
+        F.abs(live).alias("apart"))
+    tagged = scoring.affinity(w, aw).join(users, "user_id").join(ads, "ad_id").select(
+        "ad_id", F.lit(0).alias("n"), F.lit(0.0).alias("live"), F.col("score").alias("stored"),
+        (F.abs(live - F.col("score")) - F.abs(live)).alias("apart"))
+    mean = lambda name: F.sum(name) / F.sum("n")
+    return every.unionByName(tagged).groupBy("ad_id").agg(
+        F.sum("n").alias("users"), mean("live").alias("mean_live"),
+        mean("stored").alias("mean_stored"), mean("apart").alias("mean_abs_diff"))
+
+
+LIVE_VS_STORED_DRIFT_SQL = ("WITH " + TAG_WEIGHTS_SQL + ", " + PROFILES_SQL + r""",
+pairs AS (
+  SELECT ads.ad_id, lp.f1 * ads.w1 + lp.f2 * ads.w2 AS live, coalesce(aff.score, 0.0) AS stored
+  FROM lp CROSS JOIN ads LEFT JOIN aff ON aff.user_id = lp.user_id AND aff.ad_id = ads.ad_id
+  WHERE lp.user_id IN (SELECT user_id FROM w) AND ads.ad_id IN (SELECT ad_id FROM aw))
+SELECT ad_id, count(*) AS users, avg(live) AS mean_live, avg(stored) AS mean_stored,
+       avg(abs(live - stored)) AS mean_abs_diff
+FROM pairs GROUP BY 1
+""")

@@ -16,8 +16,8 @@ from tagreach.functions import double_text
 from tagreach.operators import profiles as prof
 from tagreach.plans.profiles import PROFILES_SQL
 from tagreach.plans.text import TOKENS_SQL
-from tagreach.session import work_dir
-from tagreach.sources import Tables, table_stream
+from tagreach.session import stored, work_dir
+from tagreach.sources import Tables, file_stream, table_stream
 from tagreach.streaming import jobs
 
 
@@ -60,9 +60,10 @@ def stream_topic_publish(spark: SparkSession, folder: str, topic: str = "lines")
 
 def stream_profile_score(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = _run(spark, "profile_score")
-    ads = prof.ad_weight_rows(Tables(spark, folder).ad_catalog)
+    ads = prof.scorable_ads(Tables(spark, folder).ad_catalog)
     jobs.score_stream(table_stream(spark, folder, "profile_messages"), ads, out, cp)
-    return spark.read.parquet(out)
+    return spark.read.schema("partition int, offset long, user_id string, ad_id string, "
+                             "score double").parquet(out)
 
 
 def latest_profile_per_user(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,47 +72,77 @@ def latest_profile_per_user(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_latest_profiles(spark, out)
 
 
-def _live(spark: SparkSession, folder: str, audience: bool = False, runs: int = 1) -> str:
+def _live(spark: SparkSession, folder: str, audience: bool = False) -> tuple[str, DataFrame]:
     out, cp = _run(spark, "live_scoring")
-    ads = prof.ad_weight_rows(Tables(spark, folder).ad_catalog)
-    for _ in range(runs):
-        jobs.live_scoring(table_stream(spark, folder, "profile_messages"), ads, out, cp,
-                          trigger={"processingTime": "5 seconds"},
-                          audience_n=3 if audience else None)
-    return out
+    ads = prof.scorable_ads(Tables(spark, folder).ad_catalog)
+    jobs.live_scoring(table_stream(spark, folder, "profile_messages"), ads, out, cp,
+                      trigger={"processingTime": "5 seconds"}, audience_n=3 if audience else None)
+    return out, ads
 
 
 def live_profile_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole live job; also leaves its quarantine and cf:value export cells."""
-    out = _live(spark, folder)
-    current = f"{out}/current"
-    jobs.read_live_scores(spark, out).write.mode("overwrite").parquet(current)
-    scores = spark.read.schema(jobs.SCORES).parquet(current)
-    cells = scores.select(F.concat("user_id", "ad_id").alias("row_key"),
-                          F.lit("cf").alias("family"), F.lit("value").alias("qualifier"),
-                          double_text("score").cast("binary").alias("value"))
-    cells.write.mode("overwrite").parquet(f"{out}/export_cells")
-    return scores.select("user_id", "ad_id", "score", F.col("timestamp").alias("msg_ts"))
+    """The whole live job; also leaves its quarantine.
+
+    The score table holds each pair of user and ad once, with the export cell
+    (row key user+ad, ``cf:value``) beside the score.
+    """
+    out, ads = _live(spark, folder)
+    scores = jobs.read_live_scores(spark, out, ads).select(
+        "user_id", "ad_id", "score", F.col("timestamp").alias("msg_ts"),
+        F.concat("user_id", "ad_id").alias("row_key"), F.lit("cf").alias("family"),
+        F.lit("value").alias("qualifier"), double_text("score").cast("binary").alias("value"))
+    return stored(scores, "live_scores").select("user_id", "ad_id", "score", "msg_ts")
 
 
 def stream_score_sink(spark: SparkSession, folder: str) -> DataFrame:
-    out = _live(spark, folder)
-    return jobs.read_live_scores(spark, out).select("user_id", "ad_id", "score",
-                                                    "partition", "offset")
+    out, ads = _live(spark, folder)
+    return jobs.read_live_scores(spark, out, ads).select("user_id", "ad_id", "score",
+                                                         "partition", "offset")
 
 
-def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Live scoring stopped and started again on the same checkpoint.
+def stream_resume(spark: SparkSession, folder: str, parts: int = 4) -> DataFrame:
+    """Live scoring stopped on its way and started again on the same checkpoint.
 
-    The second run finds every input file recorded in the checkpoint, so it
-    reads nothing again; the result equals one uninterrupted run.
+    The messages arrive in several files, one per micro-batch.  The job is
+    stopped once it has finished a batch, wherever the next one stands; the
+    second run reads only what the checkpoint does not list as processed.
     """
-    out = _live(spark, folder, runs=2)
-    return jobs.read_live_scores(spark, out).select("user_id", "ad_id", "score")
+    base = work_dir(spark, "resume")
+    t = Tables(spark, folder)
+    t.profile_messages.repartition(parts).write.parquet(f"{base}/arriving")
+    ads = prof.scorable_ads(t.ad_catalog)
+
+    def start(wait: bool):
+        return jobs.live_scoring(
+            file_stream(spark, f"{base}/arriving", "profile_messages", max_files_per_trigger=1),
+            ads, f"{base}/out", f"{base}/checkpoint", audience_n=None, wait=wait)
+
+    first = start(wait=False)
+    while first.isActive and not first.recentProgress:
+        first.awaitTermination(0.1)
+    first.stop()
+    start(wait=True)
+    return jobs.read_live_scores(spark, f"{base}/out", ads).select("user_id", "ad_id", "score")
+
+
+def live_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad and hour, impressions and how many of them were clicked, kept as a stream."""
+    out, cp = _run(spark, "ad_clicks")
+    jobs.ad_clicks(table_stream(spark, folder, "ad_impressions"),
+                   table_stream(spark, folder, "ad_clicks"), out, cp)
+    return jobs.read_ad_clicks(spark, out)
+
+
+LIVE_AD_CLICKS_SQL = r"""
+SELECT ad_id, date_trunc('hour', ts) AS hour, count(*) AS shown,
+       count(*) FILTER (impression_id IN (SELECT impression_id FROM ad_clicks
+                                          WHERE impression_id IS NOT NULL)) AS clicked
+FROM (SELECT DISTINCT impression_id, ad_id, ts FROM ad_impressions) GROUP BY 1, 2
+"""
 
 
 def live_ad_audience(spark: SparkSession, folder: str) -> DataFrame:
-    out = _live(spark, folder, audience=True)
+    out, _ = _live(spark, folder, audience=True)
     return jobs.read_live_audience(spark, out)
 
 

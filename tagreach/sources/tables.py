@@ -83,6 +83,19 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("counter", T.StringType()),
         T.StructField("ts", T.TimestampType()),
     ]),
+    # Ads shown to users; user_id is null when nobody was signed in.
+    "ad_impressions": T.StructType([
+        T.StructField("impression_id", T.LongType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("ad_id", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+    ]),
+    # Clicks on the ads shown.
+    "ad_clicks": T.StructType([
+        T.StructField("click_id", T.LongType()),
+        T.StructField("impression_id", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+    ]),
 }
 
 

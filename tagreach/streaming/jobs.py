@@ -4,7 +4,8 @@ Each job takes a streaming DataFrame, an output folder and a checkpoint
 folder.  Restarting a job with the same checkpoint resumes after the last
 committed micro-batch; sinks are idempotent per batch, so a replayed batch
 changes nothing.  Each job has a reader that folds its output into the
-current result.
+current result.  A job returns its query; with ``wait=False`` it keeps running
+until the caller stops it.
 """
 
 from __future__ import annotations
@@ -20,15 +21,16 @@ from tagreach.operators import profiles as prof
 from tagreach.operators import scoring
 from tagreach.operators import text as text_ops
 from tagreach.sources import decoded_records
-from tagreach.streaming.sinks import BatchTable, run_stream
+from tagreach.streaming.sinks import BatchTable, CommitLog, new_attempt, run_stream
 
 
 # ---------------------------------------------------------------- lines
 
-def copy_lines(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+def copy_lines(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+               wait: bool = True):
     """Land a line stream unchanged in a Parquet table (exactly-once file sink)."""
-    run_stream(lines.select("value", "ts"), checkpoint, sink_format="parquet",
-               sink_path=out, trigger=trigger)
+    return run_stream(lines.select("value", "ts"), checkpoint, sink_format="parquet",
+               sink_path=out, trigger=trigger, wait=wait)
 
 
 def read_lines(spark: SparkSession, out: str) -> DataFrame:
@@ -41,7 +43,7 @@ BATCH_COUNTS = T.StructType([T.StructField("batch_start", T.TimestampType()),
 
 
 def batch_word_counts(lines: DataFrame, out: str, checkpoint: str,
-                      trigger: dict | None = None, seconds: int = 1):
+                      trigger: dict | None = None, seconds: int = 1, wait: bool = True):
     """Count words per one-second batch of ts; counts are never cumulative.
 
     Each micro-batch writes its own partial counts; a second whose lines are
@@ -53,7 +55,7 @@ def batch_word_counts(lines: DataFrame, out: str, checkpoint: str,
     def each(df: DataFrame, batch_id: int):
         table.write(text_ops.batch_word_counts(df, seconds), batch_id)
 
-    run_stream(lines, checkpoint, each, trigger=trigger or {"availableNow": True})
+    return run_stream(lines, checkpoint, each, trigger=trigger or {"availableNow": True}, wait=wait)
 
 
 def read_batch_word_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -67,7 +69,7 @@ PANES = T.StructType([T.StructField("pane", T.LongType()),
 
 
 def sliding_word_counts(lines: DataFrame, out: str, checkpoint: str,
-                        trigger: dict | None = None, slide_seconds: int = 2):
+                        trigger: dict | None = None, slide_seconds: int = 2, wait: bool = True):
     """Keep per-pane word counts of the stream; windows are derived when read.
 
     The pane table is the window state: it survives restarts, and a late line
@@ -79,7 +81,7 @@ def sliding_word_counts(lines: DataFrame, out: str, checkpoint: str,
     def each(df: DataFrame, batch_id: int):
         table.write(text_ops.pane_counts(df, slide_seconds), batch_id)
 
-    run_stream(lines, checkpoint, each, trigger=trigger)
+    return run_stream(lines, checkpoint, each, trigger=trigger, wait=wait)
 
 
 def read_sliding_word_counts(spark: SparkSession, out: str, size_seconds: int = 600,
@@ -91,7 +93,7 @@ def read_sliding_word_counts(spark: SparkSession, out: str, size_seconds: int =
 # ---------------------------------------------------------------- topics
 
 def read_topic(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-               dedupe: bool = True):
+               dedupe: bool = True, wait: bool = True):
     """Land a topic's records decoded to text (key dropped), exactly once.
 
     Stored repeats of a record (same topic, partition, offset) are dropped by
@@ -101,12 +103,13 @@ def read_topic(records: DataFrame, out: str, checkpoint: str, trigger: dict | No
     rows = records
     if dedupe:
         rows = rows.dropDuplicates(prof.RECORD_KEY)
-    run_stream(decoded_records(rows), checkpoint, sink_format="parquet", sink_path=out,
-               trigger=trigger)
+    return run_stream(decoded_records(rows), checkpoint, sink_format="parquet", sink_path=out,
+               trigger=trigger, wait=wait)
 
 
 def publish_lines(lines: DataFrame, topic: str, checkpoint: str, out: str | None = None,
-                  bootstrap_servers: str | None = None, trigger: dict | None = None):
+                  bootstrap_servers: str | None = None, trigger: dict | None = None,
+                  wait: bool = True):
     """Clean each line and publish it as one keyless message to ``topic``.
 
     With ``bootstrap_servers`` the broker sink is used; otherwise the messages
@@ -116,16 +119,17 @@ def publish_lines(lines: DataFrame, topic: str, checkpoint: str, out: str | None
     msgs = lines.select(F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
                         text_ops.clean_line("value").cast("binary").alias("value"))
     if bootstrap_servers:
-        run_stream(msgs, checkpoint, sink_format="kafka", trigger=trigger,
-                   sink_options={"kafka.bootstrap.servers": bootstrap_servers})
+        return run_stream(msgs, checkpoint, sink_format="kafka", trigger=trigger,
+                   sink_options={"kafka.bootstrap.servers": bootstrap_servers}, wait=wait)
     else:
-        run_stream(msgs, checkpoint, sink_format="parquet", sink_path=out, trigger=trigger)
+        return run_stream(msgs, checkpoint, sink_format="parquet", sink_path=out, trigger=trigger,
+                          wait=wait)
 
 
 # ---------------------------------------------------------------- profiles
 
-def score_stream(records: DataFrame, ad_chunks: list[list], out: str, checkpoint: str,
-                 trigger: dict | None = None):
+def score_stream(records: DataFrame, ads: DataFrame, out: str, checkpoint: str,
+                 trigger: dict | None = None, wait: bool = True):
     """Score every valid record against every ad as it arrives.
 
     The only state is the de-duplication of stored repeats by record key; late
@@ -134,8 +138,9 @@ def score_stream(records: DataFrame, ad_chunks: list[list], out: str, checkpoint
     valid = (prof.valid_profiles(records)
              .select(*prof.RECORD_KEY, "user_id", "f1", "f2")
              .dropDuplicates(prof.RECORD_KEY))
-    scored = prof.score_against_ads(valid, ad_chunks, ["partition", "offset", "user_id"])
-    run_stream(scored, checkpoint, sink_format="parquet", sink_path=out, trigger=trigger)
+    scored = prof.score_against_ads(valid, ads, ["partition", "offset", "user_id"])
+    return run_stream(scored, checkpoint, sink_format="parquet", sink_path=out, trigger=trigger,
+                      wait=wait)
 
 
 LATEST = T.StructType([T.StructField("user_id", T.StringType()),
@@ -146,7 +151,7 @@ LATEST = T.StructType([T.StructField("user_id", T.StringType()),
 
 
 def latest_profiles(records: DataFrame, out: str, checkpoint: str,
-                    trigger: dict | None = None):
+                    trigger: dict | None = None, wait: bool = True):
     """Keep each user's latest valid feature vector as streaming state.
 
     A stateful max over (timestamp, partition, offset) per user: the state
@@ -163,7 +168,7 @@ def latest_profiles(records: DataFrame, out: str, checkpoint: str,
         table.write(df.select("user_id", "_m.f1", "_m.f2", "_m.timestamp",
                               "_m.partition", "_m.offset"), batch_id)
 
-    run_stream(state, checkpoint, each, output_mode="update", trigger=trigger)
+    return run_stream(state, checkpoint, each, output_mode="update", trigger=trigger, wait=wait)
 
 
 def read_latest_profiles(spark: SparkSession, out: str) -> DataFrame:
@@ -174,17 +179,6 @@ def read_latest_profiles(spark: SparkSession, out: str) -> DataFrame:
                        "_m.timestamp", "_m.partition", "_m.offset")
 
 
-SCORES = T.StructType([T.StructField("user_id", T.StringType()),
-                       T.StructField("ad_id", T.StringType()),
-                       T.StructField("score", T.DoubleType()),
-                       T.StructField("timestamp", T.TimestampType()),
-                       T.StructField("partition", T.IntegerType()),
-                       T.StructField("offset", T.LongType())])
-HEADS = T.StructType([T.StructField("user_id", T.StringType()),
-                      T.StructField("f1", T.DoubleType()), T.StructField("f2", T.DoubleType()),
-                      T.StructField("timestamp", T.TimestampType()),
-                      T.StructField("partition", T.IntegerType()),
-                      T.StructField("offset", T.LongType())])
 QUARANTINE = T.StructType([T.StructField("partition", T.IntegerType()),
                            T.StructField("offset", T.LongType()),
                            T.StructField("value", T.StringType()),
@@ -195,78 +189,72 @@ AUDIENCE = T.StructType([T.StructField("ad_id", T.StringType()),
                          T.StructField("score", T.DoubleType())])
 
 
-def live_scoring(records: DataFrame, ad_chunks: list[list], out: str, checkpoint: str,
-                 trigger: dict | None = None, audience_n: int | None = 3):
-    """The live scoring job: parse, quarantine, score, keep latest per (user, ad).
+def _live_tables(out: str) -> tuple[BatchTable, BatchTable, BatchTable]:
+    log = CommitLog(f"{out}/_commits")
+    return (BatchTable(f"{out}/latest", LATEST, log), BatchTable(f"{out}/quarantine", QUARANTINE, log),
+            BatchTable(f"{out}/audience", AUDIENCE, log))
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    """Each user's latest message, as a row of the ``latest`` table with its batch."""
+    best = rows.groupBy("user_id").agg(F.max(F.struct(
+        "timestamp", "partition", "offset", "f1", "f2", "batch_id")).alias("_m"))
+    return best.select("user_id", "_m.f1", "_m.f2", "_m.timestamp", "_m.partition",
+                       "_m.offset", "_m.batch_id")
+
+
+def live_scoring(records: DataFrame, ads: DataFrame, out: str, checkpoint: str,
+                 trigger: dict | None = None, audience_n: int | None = 3, wait: bool = True):
+    """The live scoring job: parse, quarantine, keep each user's latest message, rank users.
 
-    Per micro-batch: invalid records go to ``quarantine``; each user's latest
-    valid record of the batch is scored against every ad and written to
-    ``scores``; optionally the current top users of every ad are recomputed
-    into ``audience`` from the whole score table (a full pass per batch, so
-    deployments that do not need a live audience leave it off).  All writes are per-batch overwrites, so a replayed
-    batch changes nothing; the latest (timestamp, partition, offset) wins when
-    the score table is read, so late records never replace newer ones.
+    The state is one row per user, however many ads there are; the scores follow
+    from it when they are read.  Invalid records go to ``quarantine``.  With
+    ``audience_n`` the current top users of every ad are found after each
+    micro-batch.  All tables of a batch become visible with one commit record.
+    The latest (timestamp, partition, offset) wins, so late records never
+    replace newer ones.
     """
     spark = records.sparkSession
-    scores = BatchTable(f"{out}/scores", SCORES)
-    heads = BatchTable(f"{out}/heads", HEADS)
-    bad = BatchTable(f"{out}/quarantine", QUARANTINE)
-    audience = BatchTable(f"{out}/audience", AUDIENCE)
-    for t in (scores, heads, bad, audience):
+    latest, bad, audience = _live_tables(out)
+    for t in (latest, bad, audience):
         t.create(spark)
 
     def each(df: DataFrame, batch_id: int):
+        attempt = new_attempt()
         fields = prof.profile_fields(df).persist()
         try:
-            bad.write(fields.where(F.col("reason").isNotNull())
-                      .dropDuplicates(prof.RECORD_KEY)
-                      .select("partition", "offset", F.col("text").alias("value"), "reason"),
-                      batch_id)
-            latest = prof.latest_profiles(fields.where(F.col("reason").isNull())).persist()
-            try:
-                # Readers find a batch's scores through its heads, so heads come last: until
-                # then they see the state before the batch.
-                scores.write(prof.score_against_ads(
-                    latest, ad_chunks, ["user_id", "timestamp", "partition", "offset"]),
-                    batch_id)
-                heads.write(latest, batch_id)
-            finally:
-                latest.unpersist()
+            bad.put(fields.where(F.col("reason").isNotNull()).dropDuplicates(prof.RECORD_KEY)
+                    .select("partition", "offset", F.col("text").alias("value"), "reason"),
+                    batch_id, attempt)
+            now = prof.latest_profiles(fields.where(F.col("reason").isNull()))
+            latest.put(now, batch_id, attempt)
+            if audience_n:
+                users = _newest(latest.read(df.sparkSession).unionByName(
+                    now.withColumn("batch_id", F.lit(batch_id).cast("long"))))
+                audience.put(scoring.top_n_per_group(
+                    prof.score_against_ads(users, ads, ["user_id"]), "ad_id", audience_n,
+                    [F.desc("score"), F.desc("user_id")]), batch_id, attempt)
+            latest.log.commit(df.sparkSession, batch_id, attempt)
         finally:
             fields.unpersist()
-        if audience_n:
-            now = read_live_scores(df.sparkSession, out)
-            top = scoring.top_n_per_group(now, "ad_id", audience_n,
-                                          [F.desc("score"), F.desc("user_id")])
-            audience.write(top.select("ad_id", "rank", "user_id", "score"), batch_id)
-
-    run_stream(records, checkpoint, each, trigger=trigger)
 
+    return run_stream(records, checkpoint, each, trigger=trigger, wait=wait)
 
-def read_live_scores(spark: SparkSession, out: str) -> DataFrame:
-    """The current score of every (user, ad).
 
-    A batch scores each of its users from one message, so the fold is per
-    user: the small heads table (one row per user and batch) names the batch
-    holding each user's latest message, and a semi-join keeps that batch's
-    score rows.  The score rows themselves are never aggregated.
-    """
-    head_rows = BatchTable(f"{out}/heads", HEADS).read(spark)
-    winners = head_rows.groupBy("user_id").agg(F.max(F.struct(
-        "timestamp", "partition", "offset", "batch_id")).alias("_m")).select(
-        "user_id", F.col("_m.batch_id").alias("batch_id"))
-    rows = BatchTable(f"{out}/scores", SCORES).read(spark)
-    return rows.join(winners, ["user_id", "batch_id"], "left_semi").drop("batch_id")
+def read_live_scores(spark: SparkSession, out: str, ads: DataFrame) -> DataFrame:
+    """The current score of every (user, ad), with the position of the message behind it."""
+    users = _newest(_live_tables(out)[0].read(spark))
+    return prof.score_against_ads(users, ads, ["user_id", "timestamp", "partition", "offset"])
 
 
 def read_live_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    rows = BatchTable(f"{out}/quarantine", QUARANTINE).read(spark)
+    rows = _live_tables(out)[1].read(spark)
     return rows.dropDuplicates(["partition", "offset"]).drop("batch_id")
 
 
 def read_live_audience(spark: SparkSession, out: str) -> DataFrame:
     """The audience written by the last committed micro-batch."""
-    rows = BatchTable(f"{out}/audience", AUDIENCE).read(spark)
+    rows = _live_tables(out)[2].read(spark)
     last = rows.select(F.max("batch_id")).scalar()
     return rows.where(F.col("batch_id") == last).drop("batch_id")
 
@@ -276,7 +264,7 @@ DAILY = T.StructType([T.StructField("day", T.DateType()),
 
 
 def daily_profile_users(records: DataFrame, out: str, checkpoint: str,
-                        trigger: dict | None = None, rsd: float = 0.005):
+                        trigger: dict | None = None, rsd: float = 0.005, wait: bool = True):
     """Estimated distinct users with valid messages per UTC day (HyperLogLog++).
 
     The per-day sketches are streaming state; each micro-batch writes the
@@ -287,7 +275,8 @@ def daily_profile_users(records: DataFrame, out: str, checkpoint: str,
         F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est"))
     table = BatchTable(out, DAILY)
     table.create(records.sparkSession)
-    run_stream(daily, checkpoint, table.write, output_mode="update", trigger=trigger)
+    return run_stream(daily, checkpoint, table.write, output_mode="update", trigger=trigger,
+                      wait=wait)
 
 
 def read_daily_profile_users(spark: SparkSession, out: str) -> DataFrame:
@@ -301,7 +290,8 @@ COUNTS = T.StructType([T.StructField("counter", T.StringType()),
                        T.StructField("count", T.LongType())])
 
 
-def counter_updates(hits: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+def counter_updates(hits: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                    wait: bool = True):
     """Count distinct hits per counter as streaming state.
 
     Retried hits are removed by streaming de-duplication on hit_id, however
@@ -313,7 +303,8 @@ def counter_updates(hits: DataFrame, out: str, checkpoint: str, trigger: dict |
     running = counted.groupBy("counter").agg(F.count(F.lit(1)).alias("count"))
     table = BatchTable(out, COUNTS)
     table.create(hits.sparkSession)
-    run_stream(running, checkpoint, table.write, output_mode="update", trigger=trigger)
+    return run_stream(running, checkpoint, table.write, output_mode="update", trigger=trigger,
+                      wait=wait)
 
 
 def read_counters(spark: SparkSession, out: str, totals: DataFrame) -> DataFrame:
@@ -322,6 +313,47 @@ def read_counters(spark: SparkSession, out: str, totals: DataFrame) -> DataFrame
     return counter_ops.add_counts(totals, latest)
 
 
+# ---------------------------------------------------------------- clicks
+
+AD_HOURS = T.StructType([T.StructField("ad_id", T.StringType()),
+                         T.StructField("hour", T.TimestampType()),
+                         T.StructField("shown", T.LongType()),
+                         T.StructField("clicked", T.LongType())])
+
+
+def ad_clicks(impressions: DataFrame, clicks: DataFrame, out: str, checkpoint: str,
+              trigger: dict | None = None, wait: bool = True):
+    """Count every ad's impressions and clicked impressions by hour, as both arrive.
+
+    A stream-stream join finds each clicked impression once, whichever side
+    comes first.  No watermark is set: impressions and clicks stay in the state,
+    so none is ever too late.  Each micro-batch writes what it adds to the counts.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600).alias("hour")
+    shown = impressions.select("impression_id", "ad_id", hour).dropDuplicates(["impression_id"])
+    hit = clicks.where(F.col("impression_id").isNotNull()).select("impression_id").dropDuplicates()
+    count = lambda n: F.lit(n).cast("long")
+    added = shown.select("ad_id", "hour", count(1).alias("shown"), count(0).alias("clicked")).unionByName(
+        shown.join(hit, "impression_id").select(
+            "ad_id", "hour", count(0).alias("shown"), count(1).alias("clicked")))
+    table = BatchTable(out, AD_HOURS)
+    table.create(impressions.sparkSession)
+
+    def each(df: DataFrame, batch_id: int):
+        table.write(_ad_hours(df), batch_id)
+
+    return run_stream(added, checkpoint, each, trigger=trigger, wait=wait)
+
+
+def _ad_hours(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("ad_id", "hour").agg(F.sum("shown").alias("shown"),
+                                             F.sum("clicked").alias("clicked"))
+
+
+def read_ad_clicks(spark: SparkSession, out: str) -> DataFrame:
+    return _ad_hours(BatchTable(out, AD_HOURS).read(spark))
+
+
 # ---------------------------------------------------------------- cells
 
 EVENTS = T.StructType([
@@ -333,7 +365,7 @@ EVENTS = T.StructType([
 
 
 def cell_changes_stream(changes: DataFrame, out: str, checkpoint: str,
-                        trigger: dict | None = None):
+                        trigger: dict | None = None, wait: bool = True):
     """Upsert each micro-batch of the change log into the stored cell table.
 
     A batch's valid puts and deletes are reduced to the last change per cell
@@ -348,7 +380,7 @@ def cell_changes_stream(changes: DataFrame, out: str, checkpoint: str,
         ev = cell_ops.change_events(df)
         deltas.write(ev.groupBy(*cell_ops.CELL).agg(F.max("_e").alias("_e")), batch_id)
 
-    run_stream(changes, checkpoint, each, trigger=trigger)
+    return run_stream(changes, checkpoint, each, trigger=trigger, wait=wait)
 
 
 def read_cell_table(spark: SparkSession, out: str, base_cells: DataFrame) -> DataFrame:
@@ -391,32 +423,12 @@ def compact_cell_changes(spark: SparkSession, out: str, upto: int) -> None:
 
 
 def compact_live_scores(spark: SparkSession, out: str, upto: int) -> None:
-    """Keep each user's winning head and only that batch's score rows."""
-    heads = BatchTable(f"{out}/heads", HEADS)
-    scores = BatchTable(f"{out}/scores", SCORES)
-
-    def winners(rows: DataFrame) -> DataFrame:
-        best = rows.groupBy("user_id").agg(F.max(F.struct(
-            "timestamp", "partition", "offset", "batch_id", "f1", "f2")).alias("_m"))
-        return best.select("user_id", "_m.f1", "_m.f2", "_m.timestamp", "_m.partition",
-                           "_m.offset", "_m.batch_id")
-
-    def keep_winning(rows: DataFrame) -> DataFrame:
-        won = winners(heads.read(spark).where(F.col("batch_id") <= upto))
-        return rows.join(won.select("user_id", "batch_id"), ["user_id", "batch_id"],
-                         "left_semi")
-
-    scores.compact(spark, keep_winning, upto)
-    heads.compact(spark, winners, upto)
+    """Keep each user's latest message."""
+    _live_tables(out)[0].compact(spark, _newest, upto)
 
 
 def compact_latest_profiles(spark: SparkSession, out: str, upto: int) -> None:
-    def fold(rows: DataFrame) -> DataFrame:
-        best = rows.groupBy("user_id").agg(F.max(F.struct(
-            "timestamp", "partition", "offset", "f1", "f2", "batch_id")).alias("_m"))
-        return best.select("user_id", "_m.f1", "_m.f2", "_m.timestamp", "_m.partition",
-                           "_m.offset", "_m.batch_id")
-    BatchTable(out, LATEST).compact(spark, fold, upto)
+    BatchTable(out, LATEST).compact(spark, _newest, upto)
 
 
 def compact_daily_profile_users(spark: SparkSession, out: str, upto: int) -> None:

@@ -1,38 +1,70 @@
 """Idempotent stream sinks and the runner used by every streaming job.
 
-``BatchTable`` is a table made of one folder per micro-batch,
-``<path>/batch_id=N``.  A micro-batch overwrites exactly its own folder, so a
-batch replayed after a failure writes the same rows again instead of adding
-them twice, and Spark's commit protocol only exposes a folder's files once
-its write job has committed.  Readers fold the batches (latest per key, sums,
-and so on), which keeps every sink correct however records spread over
-micro-batches or arrive late.
+``BatchTable`` holds one folder per attempt at a micro-batch,
+``<path>/batch_id=N/attempt=X``.  An attempt counts once a commit record names
+it, and of several committed attempts at one batch only one is read.  A batch
+replayed after a failure therefore changes nothing, readers never see half a
+batch, and nothing they may be reading is overwritten.  Readers fold the
+batches (latest per key, sums, and so on), which keeps every sink correct
+however records spread over micro-batches or arrive late.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+COMMITS = "batch_id long, attempt string"
+
+
+def new_attempt() -> str:
+    return uuid.uuid4().hex
+
+
+class CommitLog:
+    """Which attempt at every batch counts; one small file per commit."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def commit(self, spark: SparkSession, batch_id: int, attempt: str) -> None:
+        spark.createDataFrame([(batch_id, attempt)], COMMITS).coalesce(1).write.mode(
+            "append").parquet(self.path)
+
+    def exists(self, spark: SparkSession) -> bool:
+        try:
+            spark.read.schema(COMMITS).parquet(self.path)
+        except AnalysisException:
+            return False
+        return True
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """One attempt per committed batch."""
+        return spark.read.schema(COMMITS).parquet(self.path).groupBy("batch_id").agg(
+            F.min("attempt").alias("attempt"))
+
 
 class BatchTable:
-    """One idempotently overwritten Parquet folder per micro-batch.
-
-    ``compact`` folds the batches up to some batch into a snapshot kept under
-    ``<path>/_snapshots/upto=N`` (Spark's file listing skips folders starting
-    with ``_``, so batch readers never see it twice).  ``read`` returns the
-    newest snapshot plus the batches after it, so reads stay proportional to
-    the folded state and the recent batches rather than to the whole history,
-    and nothing is ever deleted.
+    """A table that a stream fills batch by batch.
+
+    Tables filled by the same stream may share ``log``: their rows then appear
+    together.  ``compact`` folds the batches up to some batch into a snapshot
+    under ``<path>/_snapshots`` (Spark skips folders starting with ``_`` when it
+    lists batches).  ``read`` returns the newest snapshot plus the batches after
+    it, so reads stay proportional to the folded state and the recent batches.
     """
 
-    def __init__(self, path: str, schema: T.StructType):
+    def __init__(self, path: str, schema: T.StructType, log: CommitLog | None = None):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.log = log or CommitLog(f"{self.path}/_commits")
+        self.snapshots = CommitLog(f"{self.path}/_snapshot_commits")
 
     @property
     def _rows_schema(self) -> T.StructType:
@@ -40,25 +72,35 @@ class BatchTable:
                             + [T.StructField("batch_id", T.LongType())])
 
     def create(self, spark: SparkSession) -> None:
-        """Make the table exist (empty) so it can be read before any batch."""
-        empty = spark.createDataFrame([], self.schema)
-        empty.write.mode("overwrite").parquet(f"{self.path}/batch_id=-1")
-        spark.createDataFrame([], self._rows_schema).write.mode("overwrite").parquet(
-            f"{self.path}/_snapshots/upto=-1")
+        """Make the table exist (empty), so it can be read before any batch; keeps an old one."""
+        if not self.snapshots.exists(spark):
+            spark.createDataFrame([], self._rows_schema).write.mode("overwrite").parquet(
+                f"{self.path}/_snapshots/upto=-1/attempt=none")
+            self.snapshots.commit(spark, -1, "none")
+        if not self.log.exists(spark):
+            self.log.commit(spark, -1, "none")
+
+    def put(self, df: DataFrame, batch_id: int, attempt: str) -> None:
+        """Write the rows of one attempt; they count once the log has its commit."""
+        df.select(*self.schema.fieldNames()).write.parquet(
+            f"{self.path}/batch_id={batch_id}/attempt={attempt}")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.path}/batch_id={batch_id}")
+        """Write and commit one batch."""
+        attempt = new_attempt()
+        self.put(df, batch_id, attempt)
+        self.log.commit(df.sparkSession, batch_id, attempt)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Rows of the newest snapshot and of every batch after it, with batch_id."""
-        snap_schema = T.StructType(list(self._rows_schema.fields)
-                                   + [T.StructField("upto", T.LongType())])
-        snaps = spark.read.schema(snap_schema).parquet(f"{self.path}/_snapshots")
-        newest = snaps.select(F.max("upto")).scalar()
-        batches = spark.read.schema(self._rows_schema).parquet(self.path)
-        return (snaps.where(F.col("upto") == newest).drop("upto")
-                .unionByName(batches.where(F.col("batch_id") > F.coalesce(newest, F.lit(-1)))))
+        """Rows of the newest snapshot and of every committed batch after it, with batch_id."""
+        last = self.snapshots.read(spark).orderBy(F.desc("batch_id")).first()
+        commits = self.log.read(spark).where(F.col("batch_id") > last["batch_id"])
+        attempt = [T.StructField("attempt", T.StringType())]
+        batches = spark.read.schema(T.StructType(self._rows_schema.fields + attempt)).parquet(
+            self.path).join(commits, ["batch_id", "attempt"], "left_semi")
+        folded = spark.read.schema(self._rows_schema).parquet(
+            f"{self.path}/_snapshots/upto={last['batch_id']}/attempt={last['attempt']}")
+        return folded.unionByName(batches.select(folded.columns))
 
     def compact(self, spark: SparkSession, fold: Callable[[DataFrame], DataFrame],
                 upto: int) -> None:
@@ -68,9 +110,11 @@ class BatchTable:
         fold equals the fold of its input; readers then get the same result
         from the snapshot plus later batches as from the whole history.
         """
+        attempt = new_attempt()
         rows = self.read(spark).where(F.col("batch_id") <= upto)
-        fold(rows).select(*self._rows_schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.path}/_snapshots/upto={upto}")
+        fold(rows).select(*self._rows_schema.fieldNames()).write.parquet(
+            f"{self.path}/_snapshots/upto={upto}/attempt={attempt}")
+        self.snapshots.commit(spark, upto, attempt)
 
 
 def run_stream(stream: DataFrame, checkpoint: str,

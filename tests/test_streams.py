@@ -71,19 +71,19 @@ def test_batch_word_counts_with_one_second_trigger(spark, small, tmp_path):
 
 def test_live_scoring_keeps_the_latest_message(spark, small, tmp_path):
     catalog = read_table(spark, small, "ad_catalog")
-    ads = prof.ad_weight_rows(catalog)
+    ads = prof.scorable_ads(catalog)
     out = _run_twice(tmp_path, small, "profile_messages", lambda i, o, c: jobs.live_scoring(
         file_stream(spark, i, "profile_messages"), ads, o, c, audience_n=3))
     msgs = read_table(spark, small, "profile_messages")
     latest = prof.latest_profiles(prof.valid_profiles(msgs))
     want = prof.score_against_ads(latest, ads, ["user_id", "timestamp", "partition", "offset"])
-    got = jobs.read_live_scores(spark, out)
+    got = jobs.read_live_scores(spark, out, ads)
     cols = ["user_id", "ad_id", "score", "timestamp", "partition", "offset"]
     assert _rows(got.select(cols)) == _rows(want.select(cols))
     bad = jobs.read_live_quarantine(spark, out)
     assert _rows(bad) == _rows(prof.profile_quarantine(msgs))
     audience = jobs.read_live_audience(spark, out)
-    assert audience.count() == 3 * len({a for chunk in ads for a, _, _ in chunk})
+    assert audience.count() == 3 * ads.count()
 
 
 def test_latest_profiles_and_daily_users(spark, small, tmp_path):
@@ -150,7 +150,7 @@ def _run_in_three(tmp_path, small, table, start, compact):
 
 def test_snapshots_keep_live_scores_exact(spark, small, tmp_path):
     catalog = read_table(spark, small, "ad_catalog")
-    ads = prof.ad_weight_rows(catalog)
+    ads = prof.scorable_ads(catalog)
     out = _run_in_three(
         tmp_path, small, "profile_messages",
         lambda i, o, c: jobs.live_scoring(file_stream(spark, i, "profile_messages",
@@ -160,7 +160,7 @@ def test_snapshots_keep_live_scores_exact(spark, small, tmp_path):
     latest = prof.latest_profiles(prof.valid_profiles(msgs))
     want = prof.score_against_ads(latest, ads, ["user_id", "timestamp", "partition", "offset"])
     cols = ["user_id", "ad_id", "score", "timestamp", "partition", "offset"]
-    assert _rows(jobs.read_live_scores(spark, out).select(cols)) == _rows(want.select(cols))
+    assert _rows(jobs.read_live_scores(spark, out, ads).select(cols)) == _rows(want.select(cols))
 
 
 def test_snapshots_keep_counters_panes_and_cells_exact(spark, small, tmp_path):
