@@ -145,12 +145,12 @@ def sampled_cosine(weights: DataFrame, dim: int, threshold: float = 0.1,
     """DIMSUM estimate of column cosines for pairs at or above ``threshold``.
 
     Entries are scaled into [-1, 1].  Each is kept with probability
-    min(1, sqrt(g)/|column|), g = 10 log(dim)/threshold, and only kept entries
+    min(1, sqrt(g)/|column|), g = 40 log(dim)/threshold, and only kept entries
     are paired up, weighted so that the estimate is unbiased.  The work per row
     thus no longer grows with the square of popular columns.  The coin is a
     hash of row and column, which makes the estimate repeatable.
     """
-    most = float(np.sqrt(10.0 * np.log(max(dim, 2)) / threshold))
+    most = float(np.sqrt(40.0 * np.log(max(dim, 2)) / threshold))
     top = weights.select(F.max(F.abs("weight"))).scalar()
     scaled = weights.where(F.col("weight") != 0).withColumn("weight", F.col("weight") / top)
     norms = scaled.groupBy("idx").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))

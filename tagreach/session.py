@@ -76,3 +76,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = f"{work_dir(df.sparkSession, job)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows to as many tasks as shuffles of this session use.
+
+    For small tables of which each row gives much work: adaptive execution goes
+    by their size and would leave them to one task.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

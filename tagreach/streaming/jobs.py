@@ -20,6 +20,7 @@ from tagreach.operators import counters as counter_ops
 from tagreach.operators import profiles as prof
 from tagreach.operators import scoring
 from tagreach.operators import text as text_ops
+from tagreach.session import spread
 from tagreach.sources import decoded_records
 from tagreach.streaming.sinks import BatchTable, CommitLog, new_attempt, run_stream
 
@@ -229,8 +230,8 @@ def live_scoring(records: DataFrame, ads: DataFrame, out: str, checkpoint: str,
             now = prof.latest_profiles(fields.where(F.col("reason").isNull()))
             latest.put(now, batch_id, attempt)
             if audience_n:
-                users = _newest(latest.read(df.sparkSession).unionByName(
-                    now.withColumn("batch_id", F.lit(batch_id).cast("long"))))
+                users = spread(_newest(latest.read(df.sparkSession).unionByName(
+                    now.withColumn("batch_id", F.lit(batch_id).cast("long")))), "user_id")
                 audience.put(scoring.top_n_per_group(
                     prof.score_against_ads(users, ads, ["user_id"]), "ad_id", audience_n,
                     [F.desc("score"), F.desc("user_id")]), batch_id, attempt)
@@ -243,7 +244,7 @@ def live_scoring(records: DataFrame, ads: DataFrame, out: str, checkpoint: str,
 
 def read_live_scores(spark: SparkSession, out: str, ads: DataFrame) -> DataFrame:
     """The current score of every (user, ad), with the position of the message behind it."""
-    users = _newest(_live_tables(out)[0].read(spark))
+    users = spread(_newest(_live_tables(out)[0].read(spark)), "user_id")
     return prof.score_against_ads(users, ads, ["user_id", "timestamp", "partition", "offset"])
 
 

@@ -63,8 +63,7 @@ def test_column_stats_match_numpy(spark):
 
 def test_gram_cosine_and_singular_values_match_numpy(spark):
     df, d, _, m = _weights(spark, 3)
-    vec = tag_ops.vectors(df, d).repartition(4)
-    g = mx.gram(vec, DIM)
+    g = mx.gram(df.repartition(4))
     cos = {(r.idx_a, r.idx_b): r.cosine for r in mx.cosine_from_gram(g).collect()}
     nz = m != 0
     norms = np.linalg.norm(m, axis=0)
@@ -91,8 +90,49 @@ def test_sampled_cosine_finds_the_similar_pairs(spark):
     assert (0, 1) in est and est[(0, 1)] == pytest.approx(0.99, abs=0.1)
 
 
-def test_kmeans_segments_every_user(spark):
-    df, d, users, _ = _weights(spark, 5)
-    seg = ml.kmeans_segments(tag_ops.vectors(df, d), k=3, max_iter=5).collect()
-    assert sorted(r.user_id for r in seg) == users
-    assert {r.segment for r in seg} <= {0, 1, 2} and all(r.distance >= 0 for r in seg)
+def _two_tastes(spark):
+    """Twenty users who like tags 0 and 1, thirty who like tags 4 and 5, far apart."""
+    rows = [(f"a{u}", f"t{t}", t, 50.0 + u % 3, u + t) for u in range(20) for t in (0, 1)]
+    rows += [(f"b{u}", f"t{t}", t, 80.0 + u % 3, u + t) for u in range(30) for t in (4, 5)]
+    return spark.createDataFrame(
+        rows, "user_id string, tag string, idx bigint, weight double, version bigint")
+
+
+def test_kmeans_separates_users_of_different_taste(spark):
+    _, d, _, _ = _weights(spark, 5)
+    w = _two_tastes(spark)
+    seg = ml.kmeans_segments(tag_ops.vectors(w, d), k=2).collect()
+    groups = {r.user_id: r.segment for r in seg}
+    assert len(groups) == 50 and all(0 <= r.distance <= 2 * 4 for r in seg)
+    assert len({groups[f"a{u}"] for u in range(20)}) == len({groups[f"b{u}"] for u in range(30)}) == 1
+    assert groups["a0"] != groups["b0"]
+
+
+def test_segments_get_the_ads_of_their_taste(spark):
+    _, d, _, _ = _weights(spark, 5)
+    w = _two_tastes(spark)
+    ads = spark.createDataFrame([("early", "t0", 2.0), ("early", "t1", 1.0), ("late", "t5", 3.0)],
+                                "ad_id string, tag string, weight double")
+    got = {(r.users, r["rank"]): (r.ad_id, r.mean_score) for r in ml.segment_ads(
+        w, tag_ops.vectors(w, d), ads, k=2, n=2).collect()}
+    mean_a = sum(3 * (50 + u % 3) for u in range(20)) / 20
+    mean_b = sum(3 * (80 + u % 3) for u in range(30)) / 30
+    assert got == {(20, 1): ("early", pytest.approx(mean_a)), (20, 2): ("late", 0.0),
+                   (30, 1): ("late", pytest.approx(mean_b)), (30, 2): ("early", 0.0)}
+
+
+def test_holdout_counts_tags_below_the_held_one(spark):
+    w = ml.split_newest(spark.createDataFrame(
+        [("u1", "t0", 0, 1.0, 1), ("u1", "t1", 1, 1.0, 2), ("u2", "t1", 1, 1.0, 5),
+         ("u3", "t1", 1, 1.0, 1), ("u3", "t2", 2, 1.0, 1)],
+        "user_id string, tag string, idx bigint, weight double, version bigint"))
+    assert {(r.user_id, r.tag) for r in w.where("held").collect()} == {("u1", "t1"), ("u3", "t2")}
+    d = spark.createDataFrame([(f"t{i}", i) for i in range(4)], "tag string, idx bigint")
+    one = "array<float>"
+    users = spark.createDataFrame([("u1", [1.0]), ("u3", [1.0])], f"user_id string, factor {one}")
+    tags = spark.createDataFrame([(0, [0.1]), (1, [0.5]), (2, [0.5])], f"idx bigint, factor {one}")
+    got = ml.holdout_quality(w, d, users, tags).first()
+    # u1: t1 (0.5) ties with t2 and beats t3 (none); u3: t2 beats t0 and t3.
+    assert got["users"] == 2 and got["share"] == pytest.approx((0.75 + 1.0) / 2)
+    # Remaining pairs: t0 once, t1 twice.  u1: above t2, t3; u3: t2 has none, below t0, equal to t3.
+    assert got["popularity_share"] == pytest.approx((1.0 + 0.25) / 2)

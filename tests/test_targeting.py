@@ -149,7 +149,7 @@ def test_dense_scores_fill_zeros_for_every_member_and_ad(spark):
                                     "user_id string")
     ad_ids = adf.select("ad_id").union(spark.createDataFrame([("ad_none",)], "ad_id string"))
     got = {(r.ad_id, r.user_id): r.score
-           for r in scoring.dense_scores(members, wdf, adf, ad_ids, max_ads=2).collect()}
+           for r in scoring.dense_scores(members, wdf, adf, ad_ids).collect()}
     ads = {r.ad_id for r in ad_ids.collect()}
     assert len(got) == len(ads) * 16
     for (a, u), s in got.items():
