@@ -72,7 +72,7 @@ def latest_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's latest valid message scored against every scorable ad."""
     t = Tables(spark, folder)
     latest = prof.latest_profiles(prof.valid_profiles(t.profile_messages))
-    return prof.score_against_ads(spread(latest, "user_id"), prof.scorable_ads(t.ad_catalog),
+    return prof.score_against_ads(spread(latest), prof.scorable_ads(t.ad_catalog),
                                   ["user_id", "timestamp", "partition", "offset"])
 
 
@@ -147,7 +147,7 @@ def live_vs_stored_drift(spark: SparkSession, folder: str) -> DataFrame:
         "user_id", "f1", "f2"), "drift")
     ads = prof.scorable_ads(t.ad_catalog).join(aw.select("ad_id").distinct(), "ad_id", "left_semi")
     live = F.col("f1") * F.col("w1") + F.col("f2") * F.col("w2")
-    every = spread(users, "user_id").crossJoin(ads).select(
+    every = spread(users).crossJoin(ads).select(
         "ad_id", F.lit(1).alias("n"), live.alias("live"), F.lit(0.0).alias("stored"),
         F.abs(live).alias("apart"))
     tagged = scoring.affinity(w, aw).join(users, "user_id").join(ads, "ad_id").select(

@@ -231,7 +231,7 @@ def live_scoring(records: DataFrame, ads: DataFrame, out: str, checkpoint: str,
             latest.put(now, batch_id, attempt)
             if audience_n:
                 users = spread(_newest(latest.read(df.sparkSession).unionByName(
-                    now.withColumn("batch_id", F.lit(batch_id).cast("long")))), "user_id")
+                    now.withColumn("batch_id", F.lit(batch_id).cast("long")))))
                 audience.put(scoring.top_n_per_group(
                     prof.score_against_ads(users, ads, ["user_id"]), "ad_id", audience_n,
                     [F.desc("score"), F.desc("user_id")]), batch_id, attempt)
@@ -244,7 +244,7 @@ def live_scoring(records: DataFrame, ads: DataFrame, out: str, checkpoint: str,
 
 def read_live_scores(spark: SparkSession, out: str, ads: DataFrame) -> DataFrame:
     """The current score of every (user, ad), with the position of the message behind it."""
-    users = spread(_newest(_live_tables(out)[0].read(spark)), "user_id")
+    users = spread(_newest(_live_tables(out)[0].read(spark)))
     return prof.score_against_ads(users, ads, ["user_id", "timestamp", "partition", "offset"])
 
 

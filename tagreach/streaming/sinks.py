@@ -34,7 +34,8 @@ class CommitLog:
         self.path = path
 
     def commit(self, spark: SparkSession, batch_id: int, attempt: str) -> None:
-        spark.createDataFrame([(batch_id, attempt)], COMMITS).coalesce(1).write.mode(
+        spark.range(1).coalesce(1).select(
+            F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt")).write.mode(
             "append").parquet(self.path)
 
     def exists(self, spark: SparkSession) -> bool:
@@ -73,12 +74,14 @@ class BatchTable:
 
     def create(self, spark: SparkSession) -> None:
         """Make the table exist (empty), so it can be read before any batch; keeps an old one."""
-        if not self.snapshots.exists(spark):
-            spark.createDataFrame([], self._rows_schema).write.mode("overwrite").parquet(
-                f"{self.path}/_snapshots/upto=-1/attempt=none")
-            self.snapshots.commit(spark, -1, "none")
         if not self.log.exists(spark):
             self.log.commit(spark, -1, "none")
+        try:
+            spark.read.schema(self.schema).parquet(self.path)
+        except AnalysisException:
+            spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name)
+                                    for f in self.schema)).write.parquet(
+                f"{self.path}/batch_id=-1/attempt=none")
 
     def put(self, df: DataFrame, batch_id: int, attempt: str) -> None:
         """Write the rows of one attempt; they count once the log has its commit."""
@@ -93,14 +96,18 @@ class BatchTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Rows of the newest snapshot and of every committed batch after it, with batch_id."""
-        last = self.snapshots.read(spark).orderBy(F.desc("batch_id")).first()
-        commits = self.log.read(spark).where(F.col("batch_id") > last["batch_id"])
+        last = (self.snapshots.read(spark).orderBy(F.desc("batch_id")).first()
+                if self.snapshots.exists(spark) else None)
+        commits = self.log.read(spark).where(F.col("batch_id") > (last["batch_id"] if last else -1))
         attempt = [T.StructField("attempt", T.StringType())]
         batches = spark.read.schema(T.StructType(self._rows_schema.fields + attempt)).parquet(
-            self.path).join(commits, ["batch_id", "attempt"], "left_semi")
+            self.path).join(commits, ["batch_id", "attempt"], "left_semi").select(
+            self._rows_schema.fieldNames())
+        if last is None:
+            return batches
         folded = spark.read.schema(self._rows_schema).parquet(
             f"{self.path}/_snapshots/upto={last['batch_id']}/attempt={last['attempt']}")
-        return folded.unionByName(batches.select(folded.columns))
+        return folded.unionByName(batches)
 
     def compact(self, spark: SparkSession, fold: Callable[[DataFrame], DataFrame],
                 upto: int) -> None:
