@@ -29,8 +29,9 @@ PASSAGE_WORDS = 60
 WINDOW, STRIDE = 64, 32
 BLOCK_PASSAGES = 1000
 RANK, ENERGY, ROUNDS = 256, 0.95, 3
-# Words in more than this share of the documents say nothing about a passage.
-COMMON = 0.2
+# Weight of words that nearly all documents hold.  It is above 0, so that a passage whose
+# every word is frequent, as in a large group of copies, still has a direction.
+LEAST_WEIGHT = 0.5
 COSINE, LEAST_NORM = 0.35, 0.3
 OVERLAP, ANSWER = 0.6, 0.5
 _SLOTS = 22
@@ -41,7 +42,7 @@ FOUND = ("doc_id long, item_id long, cosine double, overlap double, first_word l
 class Index:
     """Latent space of a block of passages.
 
-    ``words`` are the sorted hashes of the informative words, ``weights`` their
+    ``words`` are the sorted hashes of the passages' words, ``weights`` their
     inverse document frequencies and ``axes`` their latent vectors; ``latent``
     are the passages.
     """
@@ -138,23 +139,21 @@ def _decompose(spark: SparkSession, vectors: list[tuple[np.ndarray, np.ndarray]]
 
 
 def build_index(spark: SparkSession, texts: DataFrame, rows: list) -> Index | None:
-    """Index a block of items; None if they hold no informative word."""
+    """Index a block of items; None if they hold no word."""
     items, passages, answers = _passages(rows)
     if not len(items):
         return None
     words = np.unique(np.concatenate(passages))
     counts = _frequencies(texts, words)
     share = (counts[:-1] + 0.5) / (counts[-1] + 1)
-    weights = np.where(share < COMMON, -np.log(np.minimum(share, 1)), 0)
-    words, weights = words[weights > 0], weights[weights > 0].astype(np.float32)
-    if not len(words):
-        return None
+    weights = np.maximum(-np.log(share), LEAST_WEIGHT).astype(np.float32)
     vectors = []
     for passage in passages:
         place, number = _Lookup(words)(passage)
         at, times = np.unique(number, return_counts=True)
         vectors.append((at, weights[at] * (1 + np.log(times))))
-    axes = _decompose(spark, vectors, len(words))
+    # Of equal length, so that passages of frequent words shape the space as much as others.
+    axes = _decompose(spark, [(at, w / np.linalg.norm(w)) for at, w in vectors], len(words))
     latent = np.stack([w.astype(np.float32) @ axes[at] for at, w in vectors])
     return Index(words, weights, axes, latent, items, passages, answers)
 

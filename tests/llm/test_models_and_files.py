@@ -69,6 +69,16 @@ def test_reworded_items_are_found_and_others_are_not(spark):
     assert sorted((r.doc_id, r.item_id) for r in rows.collect()) == [(50, 5), (51, 3)]
 
 
+def test_an_item_that_a_third_of_the_documents_hold_is_found_in_all(spark):
+    rnd = random.Random(6)
+    items = [_sentence(rnd) for _ in range(12)]
+    docs = [(i, " ".join(_sentence(rnd, 80) + items[5] * (i % 3 == 0) + _sentence(rnd, 50)))
+            for i in range(90)]
+    rows = leaked_passages(spark, _docs(spark, docs), spark.createDataFrame(
+        [(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in rows.collect()) == [(i, 5) for i in range(0, 90, 3)]
+
+
 def test_common_words_equal_the_table_method():
     rnd = np.random.default_rng(1)
     for _ in range(50):
