@@ -73,10 +73,7 @@ class _Lookup:
 
 
 def _passages(rows: list) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """Words of each passage of the items, and of its answer.
-
-    Without an answer of its own, an item's answer is its closing words.
-    """
+    """Words of each passage of the items, and of its answer (none if the item has none)."""
     items, texts, answers = [], [], []
     words = split_words(pa.array([r["text"] for r in rows], pa.string()))
     replies = split_words(pa.array([r["answer"] for r in rows], pa.string()))
@@ -88,7 +85,7 @@ def _passages(rows: list) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray
             if len(part):
                 items.append(row["item_id"])
                 texts.append(part)
-                answers.append(reply if len(reply) else part[-max(3, len(part) // 4):])
+                answers.append(reply)
     return np.array(items, np.int64), texts, answers
 
 
@@ -216,7 +213,8 @@ def _search(shared):
                     stop = start + WINDOW + len(passage)
                     region = words.hashes[words.first[doc]:words.first[doc + 1]][start:stop]
                     overlap = common_words(passage, region) / len(passage)
-                    if overlap < OVERLAP or np.isin(index.answers[p], region).mean() < ANSWER:
+                    answer = index.answers[p]
+                    if overlap < OVERLAP or len(answer) and np.isin(answer, region).mean() < ANSWER:
                         continue
                     key = (doc, int(index.items[p]))
                     row = (overlap, float(product[w, p] / (norm[w] * lengths[p])), start, len(region))

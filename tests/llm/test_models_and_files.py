@@ -63,10 +63,12 @@ def test_reworded_items_are_found_and_others_are_not(spark):
     reworded = ["other" if i % 7 == 0 else w for i, w in enumerate(items[3])]
     docs = [(i, " ".join(_sentence(rnd, 200))) for i in range(30)]
     docs += [(50, " ".join(_sentence(rnd, 77) + items[5] + _sentence(rnd, 90))),
-             (51, " ".join(_sentence(rnd, 130) + reworded)), (52, None), (53, "")]
+             (51, " ".join(_sentence(rnd, 130) + reworded)), (52, None), (53, ""),
+             (54, " ".join(_sentence(rnd, 60) + items[7][:30] + _sentence(rnd, 60)))]
     rows = leaked_passages(spark, _docs(spark, docs), spark.createDataFrame(
         [(i, " ".join(w)) for i, w in enumerate(items)] + [(99, None)], "item_id long, text string"))
-    assert sorted((r.doc_id, r.item_id) for r in rows.collect()) == [(50, 5), (51, 3)]
+    assert sorted((r.doc_id, r.item_id) for r in rows.collect()) == [
+        (50, 5), (51, 3), (54, 7)]
 
 
 def test_an_item_that_a_third_of_the_documents_hold_is_found_in_all(spark):
