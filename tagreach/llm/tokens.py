@@ -3,7 +3,9 @@
 Byte-level BPE first cuts a text into short pieces and merges bytes within
 each piece alone.  A single space between two other characters always begins
 a new piece, so a text can be cut there and the ids of each distinct stretch
-computed once per worker.  The result equals encoding the text in one call.
+computed once per worker.  The vocabulary's added tokens, such as the end of a
+text, are looked for first and have ids of their own.  The result equals
+encoding the text in one call.
 """
 
 from __future__ import annotations
@@ -71,15 +73,26 @@ class _Stretches(dict):
 
 
 class TokenEncoder:
-    """Encodes texts as little-endian 32-bit ids; special tokens count as plain text."""
+    """Encodes texts as little-endian 32-bit ids."""
 
     def __init__(self, path: str):
         self.pieces = _Pieces(path)
         self.stretches = _Stretches(self.pieces)
+        self.added = {t.content: struct.pack("<I", i) for i, t in
+                      Tokenizer.from_file(path).get_added_tokens_decoder().items()}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.cut = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})")
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if not any(token in text for token in self.added):
+            return self._plain(text)
+        return b"".join(self.added[part] if part in self.added else self._plain(part)
+                        for part in self.cut.split(text) if part)
+
+    def _plain(self, text: str) -> bytes:
+        """Ids of a text without added tokens."""
         if len(self.stretches) > CACHED:
             self.stretches.clear()
             self.pieces.clear()

@@ -35,9 +35,7 @@ def test_batches_are_cut_by_size_and_keep_all_rows():
 
 @pytest.fixture(scope="module")
 def encoders():
-    whole = Tokenizer.from_file(vocabulary_path())
-    whole.encode_special_tokens = True
-    return whole, TokenEncoder(vocabulary_path())
+    return Tokenizer.from_file(vocabulary_path()), TokenEncoder(vocabulary_path())
 
 
 def test_ids_equal_those_of_the_whole_text(encoders):
