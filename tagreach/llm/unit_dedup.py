@@ -1,10 +1,11 @@
 """Passages that repeat across documents, found by hashing sentences and lines.
 
-A text is cut at line ends and after sentences.  The words of each unit are
-hashed, and hashes are counted over the whole corpus.  The document with the
-smallest id keeps a repeated unit.  Elsewhere, runs of repeated units are
-removed from a minimum number of words on, so that short phrases that many
-texts happen to use stay where they are.
+A text is cut at line ends and after sentences.  The words of each unit and of
+each whole line are hashed, and hashes are counted over the whole corpus.  The
+document with the smallest id keeps a repeated unit or line.  Elsewhere,
+repeated lines are removed, and so are runs of repeated units from a minimum
+number of words on, so that short phrases that many texts happen to use within
+a line stay where they are.
 """
 
 from __future__ import annotations
@@ -19,22 +20,28 @@ from pyspark.sql import functions as F
 from tagreach.llm.tables import Stage
 from tagreach.llm.words import Words, mix, small_batches, split_words
 
-# Shorter units are not looked up; they follow the units around them.
+# Shorter units and lines are not looked up; they follow the units around them.
 UNIT_WORDS = 3
-# The least words of a run that is removed.  A passage set into a sentence loses its first
+# The least words of a run that is removed from within a line.  A passage set into a sentence loses its first
 # unit, so this lies well below the 50 words of a passage that matters.
 RUN_WORDS = 25
 _ENDS = np.isin(np.arange(256), np.frombuffer(b".!?\n\r", np.uint8))
+_LINE_ENDS = np.isin(np.arange(256), np.frombuffer(b"\n\r", np.uint8))
+# Sets the digest of a line apart from that of a sentence of the same words.
+_LINE = np.int64(0x5DEECE66D)
 CLEANED = ("doc_id long, text string, removed array<struct<start:long,length:long,words:long>>, "
            "removed_words long")
 
 
-def _units(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, number of words and digest of every unit, text by text."""
+def _units(words: Words, at: np.ndarray = _ENDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, number of words and digest of every unit, text by text.
+
+    ``at`` tells which bytes end a unit.
+    """
     count = len(words.hashes)
     if not count:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    ends = np.concatenate([[0], np.cumsum(_ENDS[words.data])])
+    ends = np.concatenate([[0], np.cumsum(at[words.data])])
     fresh = np.ones(count, bool)
     fresh[1:] = ends[words.start[1:]] > ends[words.end[:-1]]
     fresh[words.first[:-1][np.diff(words.first) > 0]] = True
@@ -45,11 +52,17 @@ def _units(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         mix(words.hashes + place * np.uint64(0x9E3779B97F4A7C15)), first)).view(np.int64)
 
 
+def _lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, number of words and digest of every line, text by text."""
+    first, size, digest = _units(words, _LINE_ENDS)
+    return first, size, digest ^ _LINE
+
+
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct longer units of each document."""
+    """The distinct longer units and lines of each document."""
     for batch in small_batches(batches, "text"):
         words = split_words(batch.column("text"))
-        first, size, digest = _units(words)
+        first, size, digest = map(np.concatenate, zip(_units(words), _lines(words)))
         text = words.text[first[size >= UNIT_WORDS]]
         ids = batch.column("doc_id").to_numpy()[text]
         order = np.lexsort((digest[size >= UNIT_WORDS], ids))
@@ -59,28 +72,38 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"digest": found[new], "doc_id": ids[new]})
 
 
-def _runs(size: np.ndarray, digest: np.ndarray, known: np.ndarray,
-          least: int) -> list[tuple[int, int]]:
-    """Runs of units to remove from one text, as first unit and unit after the last.
+def _repeated(size: np.ndarray, digest: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which units or lines of one text are repeated.
 
-    ``known`` holds the digests that an earlier document keeps.  A unit also
-    counts as repeated where the text itself had it before.
+    ``known`` holds the digests that an earlier document keeps.  What the text
+    itself had before also counts as repeated.
     """
-    long = size >= UNIT_WORDS
     again = np.ones(len(digest), bool)
     again[np.unique(digest, return_index=True)[1]] = False
-    repeated = long & (np.isin(digest, known) | again)
-    out, start, stop, words = [], -1, -1, 0
-    for i in np.flatnonzero(long):
-        if repeated[i]:
-            start = i if start < 0 else start
-            stop = i + 1
-        if start >= 0 and (not repeated[i] or i == np.flatnonzero(long)[-1]):
-            words = int(size[start:stop].sum())
-            if words >= least:
-                out.append((int(start), int(stop)))
-            start = -1
-    return out
+    return (size >= UNIT_WORDS) & (np.isin(digest, known) | again)
+
+
+def _runs(size: np.ndarray, repeated: np.ndarray, in_line: np.ndarray,
+          least: int) -> list[tuple[int, int]]:
+    """Runs of units to remove from one text, as first unit and unit after the last.
+
+    ``in_line`` marks the units of repeated lines, which go whatever their length.
+    """
+    gone = in_line.copy()
+    long = np.flatnonzero(size >= UNIT_WORDS)
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated[long], [0]])))
+    for a, b in zip(edges[::2], edges[1::2]):
+        start, stop = long[a], long[b - 1] + 1
+        if size[start:stop].sum() >= least:
+            gone[start:stop] = True
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]])))
+    return [(int(a), int(b)) for a, b in zip(edges[::2], edges[1::2])]
+
+
+def _line_start(line_ends: np.ndarray, place: int, text: int) -> int:
+    """Where the line around byte ``place`` begins, in the text that begins at ``text``."""
+    before = np.searchsorted(line_ends, place, side="right")
+    return max(text, int(line_ends[before - 1])) if before else text
 
 
 def _remove(least: int):
@@ -90,21 +113,36 @@ def _remove(least: int):
             words = split_words(texts)
             first, size, digest = _units(words)
             owner = np.searchsorted(first, words.first)
+            line_first, line_size, line_digest = _lines(words)
+            line_owner = np.searchsorted(line_first, words.first)
+            line = np.searchsorted(line_first, first, side="right") - 1
+            line_ends = np.flatnonzero(_LINE_ENDS[words.data]) + 1
             cleaned, removed, totals = [], [], []
             for i, text in enumerate(texts):
                 text = text.as_py()
                 known = batch.column("known")[i].values
                 own = slice(owner[i], owner[i + 1])
-                spans = _runs(size[own], digest[own], known.to_numpy(), least) \
-                    if known is not None and len(first[own]) else []
+                spans = []
+                if known is not None and len(first[own]):
+                    known, lines = known.to_numpy(), slice(line_owner[i], line_owner[i + 1])
+                    in_line = _repeated(line_size[lines], line_digest[lines], known)
+                    spans = _runs(size[own], _repeated(size[own], digest[own], known),
+                                  in_line[line[own] - line_owner[i]], least)
                 found, kept, at = [], [], 0
                 if spans:
                     body = text.encode("utf-8")
                     for a, b in spans:
-                        start = int(words.start[first[own][a]] - words.at[i])
-                        after = owner[i] + b
-                        stop = int(words.start[first[after]] - words.at[i]) \
-                            if after < owner[i + 1] else len(body)
+                        begin, after = owner[i] + a, owner[i] + b
+                        start = int(words.start[first[begin]])
+                        stop = int(words.start[first[after]]) if after < owner[i + 1] \
+                            else int(words.at[i + 1])
+                        if first[begin] == line_first[line[begin]] and (
+                                after == owner[i + 1] or first[after] == line_first[line[after]]):
+                            # Whole lines go with the marks before their first word.
+                            start = _line_start(line_ends, start, int(words.at[i]))
+                            if after < owner[i + 1]:
+                                stop = _line_start(line_ends, stop, int(words.at[i]))
+                        start, stop = start - int(words.at[i]), stop - int(words.at[i])
                         kept.append(body[at:start])
                         found.append({"start": len(body[:start].decode("utf-8")),
                                       "length": len(body[start:stop].decode("utf-8")),
@@ -124,8 +162,9 @@ def _remove(least: int):
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id",
                    text_column: str = "text", run_words: int = RUN_WORDS) -> DataFrame:
-    """Remove passages that an earlier document, or the same one, already has.
+    """Remove lines and passages that an earlier document, or the same one, already has.
 
+    Lines go from three words on, passages within a line from ``run_words`` on.
     Returns one row per input row: ``doc_id``, ``text`` without the removed
     passages, ``removed`` (where each passage began in the original text and
     its length, in characters, and its words) and ``removed_words``.  Null and
