@@ -1,14 +1,16 @@
 """Main text of web pages, without the templates of their sites.
 
 The container elements of every page are hashed with all they hold, and the
-hashes are counted per host.  Subtrees that recur on many pages of a host are
-its template and are deleted.  Menus, adverts and the like whose text changes
+hashes are counted per host.  Subtrees that recur beside several main texts of a
+host are its template and are deleted; copies of one text count once, so that
+its parts are no template.  Menus, adverts and the like whose text changes
 from page to page are told by their elements and names.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +20,8 @@ from tagreach.llm.page_blocks import Page, read_page
 from tagreach.llm.tables import Stage
 from tagreach.llm.words import small_batches
 
-# A subtree is part of the template from this many pages and this share of a host's pages on.
-LEAST_PAGES, LEAST_SHARE = 5, 0.1
+# A subtree is part of the template from this many pages of different main texts on.
+LEAST_PAGES = 5
 MAIN = frozenset(["article", "main"])
 # Elements beside the main text.
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog button select".split())
@@ -37,13 +39,8 @@ def _candidates(page: Page) -> list[int]:
             if e.tag not in MAIN and e.tag not in ("", "html", "head", "body") and e.last > e.first]
 
 
-def main_text(page: Page, template: frozenset[bytes] = frozenset()) -> str:
-    """Join the blocks of the main text by line feeds.
-
-    The main text is what ``article`` or ``main`` elements hold, or else the
-    whole page.  A recurring subtree with most of that text is no template but
-    the text of a copied page, and stays.
-    """
+def _kept(page: Page, template: frozenset[bytes] = frozenset()) -> tuple[list[bool], list[bool]]:
+    """Whether each block belongs to the main text, and whether ``article`` or ``main`` holds it."""
     beside: list[bool] = []
     central: list[bool] = []
     amount = [0]
@@ -60,36 +57,55 @@ def main_text(page: Page, template: frozenset[bytes] = frozenset()) -> str:
                       or e.tag not in ("body", "html", *MAIN) and bool(e.names & ASIDE_NAMES)
                       or i in repeated)
         central.append(in_main or e.tag in MAIN and not beside[-1])
-    anywhere = not any(central[i] for i in page.inside)
-    return "\n".join(b for b, i in zip(page.blocks, page.inside)
-                     if not beside[i] and (anywhere or central[i]))
+    held = [central[i] for i in page.inside]
+    anywhere = not any(held)
+    return [not beside[i] and (anywhere or central[i]) for i in page.inside], held
+
+
+def main_text(page: Page, template: frozenset[bytes] = frozenset()) -> str:
+    """Join the blocks of the main text by line feeds.
+
+    The main text is what ``article`` or ``main`` elements hold, or else the
+    whole page.  A recurring subtree with most of that text is no template but
+    the text of a copied page, and stays.
+    """
+    return "\n".join(b for b, kept in zip(page.blocks, _kept(page, template)[0]) if kept)
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Subtrees of each page, its main text, and whether that changes without the subtree."""
     for batch in small_batches(batches, "html"):
-        hosts, digests = [], []
-        for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
+        rows = []
+        for key, host, html in zip(batch.column("page").to_pylist(),
+                                   batch.column("host").to_pylist(), batch.column("html")):
             page = read_page(html.as_py())
-            found = {page.elements[i].digest for i in _candidates(page)} | {b""}
-            digests.extend(found)
-            hosts.extend([host] * len(found))
-        yield pa.RecordBatch.from_pydict({"host": pa.array(hosts, pa.string()),
-                                          "subtree": pa.array(digests, pa.binary())})
+            kept, held = _kept(page)
+            text = blake2b("\n".join(b for b, k in zip(page.blocks, kept) if k).encode(
+                "utf-8", "replace"), digest_size=8).digest()
+            found: dict[bytes, bool] = {}
+            for i in _candidates(page):
+                e = page.elements[i]
+                found[e.digest] = found.get(e.digest, False) or any(
+                    kept[e.first:e.last]) or any(held[e.first:e.last])
+            rows.extend((key, host, subtree, text, matters) for subtree, matters in found.items())
+        columns = list(zip(*rows)) or [()] * 5
+        yield pa.RecordBatch.from_pydict({
+            "page": pa.array(columns[0], pa.int64()), "host": pa.array(columns[1], pa.string()),
+            "subtree": pa.array(columns[2], pa.binary()), "text": pa.array(columns[3], pa.binary()),
+            "matters": pa.array(columns[4], pa.bool_())})
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """Subtrees of each host's template: ``host``, ``template`` (array of digests).
+def page_templates(pages: DataFrame, stage: Stage) -> DataFrame:
+    """Template subtrees in the main text of each page: ``page``, ``template`` (digests).
 
-    A page has few subtrees, and each one listed is on a tenth of the host's
-    pages, so the arrays stay short.
+    Pages without any are left out, so this table is mostly small.
     """
-    counts = pages.select("host", "html").mapInArrow(
-        _subtrees, "host string, subtree binary").groupBy("host", "subtree").agg(
-        F.count("*").alias("pages"))
-    totals = counts.where("subtree = X''").select("host", F.col("pages").alias("all_pages"))
-    return counts.where(f"subtree != X'' AND pages >= {LEAST_PAGES}").join(totals, "host").where(
-        F.col("pages") >= F.col("all_pages") * LEAST_SHARE).groupBy("host").agg(
-        F.collect_list("subtree").alias("template"))
+    found = stage.keep(pages.select("page", "host", "html").mapInArrow(
+        _subtrees, "page long, host string, subtree binary, text binary, matters boolean"))
+    recurring = found.select("host", "subtree", "text").distinct().groupBy("host", "subtree").agg(
+        F.count("*").alias("texts")).where(F.col("texts") >= LEAST_PAGES).drop("texts")
+    return found.where("matters").join(recurring, ["host", "subtree"]).groupBy("page").agg(
+        F.collect_set("subtree").alias("template"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +129,9 @@ def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     stage = Stage(spark, "main-text")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", F.lower(
         F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit(""))).alias("host"))
-    templates = stage.keep(site_templates(pages))
-    return pages.join(templates, "host", "left").select(
+    # Equal pages of a host share a key and a template.
+    pages = pages.withColumn("page", F.xxhash64("host", "html"))
+    templates = stage.keep(page_templates(pages, stage))
+    return pages.join(templates, "page", "left").select(
         "page_id", "url", "html", "template").mapInArrow(
         _extract, "page_id long, url string, text string")

@@ -32,6 +32,15 @@ def test_subtrees_that_recur_on_a_host_are_deleted(spark):
     assert texts[3] == "text 3 of this page alone" and texts[9] == "on all\nhere"
 
 
+def test_parts_of_a_copied_article_are_no_template(spark):
+    article = "".join(f"<div><p>part {i} of the article</p></div>" for i in range(3))
+    pages = [(i, f"http://a.example/{i}", f"<nav>{i}</nav><article>{article}</article>")
+             for i in range(8)]
+    rows = extract_main_text(spark, spark.createDataFrame(
+        pages, "page_id long, url string, html string")).collect()
+    assert {r.text for r in rows} == {"\n".join(f"part {i} of the article" for i in range(3))}
+
+
 def test_derived_records_refer_to_their_response(spark):
     body = "<p>Grüße</p><p>x</p>".encode()
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body
