@@ -41,6 +41,15 @@ def test_parts_of_a_copied_article_are_no_template(spark):
     assert {r.text for r in rows} == {"\n".join(f"part {i} of the article" for i in range(3))}
 
 
+def test_a_box_on_few_pages_of_a_large_host_is_deleted(spark):
+    pages = [(i, f"http://a.example/{i}", f"<div><p>text {i} of this page alone</p></div>"
+              + "<div class=x><p>in one section</p></div>" * (i < 6)) for i in range(100)]
+    rows = extract_main_text(spark, spark.createDataFrame(
+        pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {
+        i: f"text {i} of this page alone" for i in range(100)}
+
+
 def test_derived_records_refer_to_their_response(spark):
     body = "<p>Grüße</p><p>x</p>".encode()
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body
