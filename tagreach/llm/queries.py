@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagreach.llm import decontaminate, exact_dedup, id_files, near_dedup, packing, toxicity, unit_dedup
+from tagreach.llm import (cross_tokens, decontaminate, exact_dedup, id_files, near_dedup, packing,
+                          toxicity, unit_dedup)
 from tagreach.llm.numbering import running_totals
 from tagreach.llm.site_template import extract_main_text
 from tagreach.llm.tables import Stage
@@ -81,3 +82,10 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     return unit_dedup.remove_repeats(spark, Tables(spark, folder).documents)
+
+
+def aligned_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a sentence-piece vocabulary cut every document."""
+    return cross_tokens.token_alignment(
+        spark, Tables(spark, folder).documents, vocabulary_path(),
+        vocabulary_path(name="piece_bpe_32k.model"))
