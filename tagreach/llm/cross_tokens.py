@@ -32,7 +32,7 @@ from tagreach.llm.tables import Stage
 from tagreach.llm.token_links import aligner, spans, stretches_of
 from tagreach.llm.words import small_batches
 
-RUN_BYTES = 8 << 20
+RUN_BYTES = 4 << 20
 RADIX_BITS = 6
 FAN_IN = 512  # runs merged at a time
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagreach.llm import (cross_tokens, decontaminate, exact_dedup, id_files, near_dedup, packing,
+from tagreach.llm import (collocations, cross_tokens, decontaminate, exact_dedup, id_files, near_dedup, packing,
                           toxicity, unit_dedup)
 from tagreach.llm.numbering import running_totals
 from tagreach.llm.site_template import extract_main_text
@@ -89,3 +89,8 @@ def aligned_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
     return cross_tokens.token_alignment(
         spark, Tables(spark, folder).documents, vocabulary_path(),
         vocabulary_path(name="piece_bpe_32k.model"))
+
+
+def phrases_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The collocations of each language of the corpus."""
+    return collocations.collocations(spark, Tables(spark, folder).documents)

@@ -24,8 +24,8 @@ from tagreach.llm.tokens import PIECES, _byte_letters
 
 _LONE_SPACE = regex.compile(r"(?<=\S) (?=\S)")
 _BYTE = regex.compile(r"<0x([0-9A-F]{2})>")
-# Aligned stretches kept by a worker before it starts afresh: about 200 MB.
-CACHED = 600_000
+# Aligned stretches kept by a worker before it starts afresh: about 130 MB.
+CACHED = 400_000
 
 
 def stretches_of(text: str | None) -> list[str]:

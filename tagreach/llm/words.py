@@ -74,11 +74,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, at - at[0]
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find and hash the words of every text."""
+def split_words(texts: pa.Array, in_word: np.ndarray = _IN_WORD) -> Words:
+    """Find and hash the words of every text: runs of bytes for which ``in_word`` is true."""
     data, at = text_bytes(texts)
     data = _LOWER[data]
-    inside = _IN_WORD[data]
+    inside = in_word[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = inside.copy()
