@@ -15,6 +15,7 @@ stored tables.  Nothing outside this subpackage depends on it.
     toxicity       convolutional text classifier
     id_files       Huffman-coded files of token ids
     unit_dedup     repeated sentences and lines
+    byte_dedup     runs of bytes that stand earlier in the corpus
     cross_tokens   tokens of two vocabularies that cover the same bytes
     collocations   phrases whose words stand together more often than apart
 """

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tagreach.llm.phrase_trie import build
 from tagreach.llm.tables import Stage
-from tagreach.llm.totals import summed
-from tagreach.llm.words import _STEP, mix, small_batches, split_words
+from tagreach.llm.totals import bitmap_of, summed
+from tagreach.llm.words import _STEP, mix, small_batches, spans, split_words
 
 LONGEST = 4
 BATCH = 8 << 20
@@ -36,7 +36,12 @@ _CUT = np.isin(_BYTES, np.frombuffer(b".,;:!?\n\v\f\r", np.uint8))
 _IN_WORD = ~_CUT & ~np.isin(_BYTES, [9, 32])
 _PHRASE = ("hash long, lang string, phrase string, words array<long>, firsts array<long>, "
            "rests array<long>, inner array<long>")
-_RESULT = ("lang string, rank long, phrase string, a long, l long, r long, n long, score long")
+_NAMED = "hash long, lang string, phrase string, words array<long>"
+
+
+def longer(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases with one more word at their end."""
+    return mix(phrases * _STEP + words)
 
 
 class Places:
@@ -56,17 +61,11 @@ class Places:
         self.rest = np.repeat(ends, np.diff(ends, prepend=-1)) - place + 1
         self.hashes = [mix(self.words.hashes ^ seed[self.text])]
 
-    def grow(self) -> np.ndarray:
-        """Hashes of the phrases that are one word longer; 0 where the piece is over."""
+    def grow(self) -> None:
+        """Add hashes of the phrases that are one word longer; 0 where the piece is over."""
         size, last = len(self.hashes), self.hashes[-1]
         following = np.concatenate([self.hashes[0][size:], np.zeros(size, np.uint64)])[:len(last)]
-        self.hashes.append(np.where(self.rest > size, mix(last * _STEP + following), np.uint64(0)))
-        return self.hashes[-1]
-
-    def phrase(self, place: int, size: int) -> str:
-        words = self.words
-        return b" ".join(words.data[a:b].tobytes() for a, b in zip(
-            words.start[place:place + size], words.end[place:place + size])).decode()
+        self.hashes.append(np.where(self.rest > size, longer(last, following), np.uint64(0)))
 
 
 def _in(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -74,83 +73,89 @@ def _in(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _candidates(places: Places, bitmaps: list[np.ndarray]) -> list[np.ndarray]:
-    """Places where a phrase of 1, 2, ... words may be frequent, as far as the bitmaps tell."""
-    on = [np.arange(len(places.text))]
+def _candidates(places: Places, bitmaps: list[np.ndarray]) -> np.ndarray:
+    """Places where a phrase one word longer than the bitmaps know may be frequent."""
+    on = np.arange(len(places.text))
     for size, bitmap in enumerate(bitmaps, 1):
         last = places.hashes[size - 1]
-        at = on[-1][places.rest[on[-1]] > size]
-        at = at[_in(bitmap, last[at])]
-        on.append(at[_in(bitmap, last[at + 1])])
+        on = on[places.rest[on] > size]
+        on = on[_in(bitmap, last[on])]
+        on = on[_in(bitmap, last[on + 1])]
         places.grow()
     return on
 
 
-def _hash_counts(bitmaps: list[np.ndarray]):
-    """Count the hashes of phrases one word longer than the bitmaps know, batch by batch."""
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each language and how often they occur, batch by batch."""
+    for batch in small_batches(batches, "text", BATCH):
+        places = Places(batch)
+        words = places.words
+        found, first, count = np.unique(places.hashes[0], return_index=True, return_counts=True)
+        sizes = words.end[first] - words.start[first]
+        spelled = pa.Array.from_buffers(pa.large_string(), len(found), [
+            None, pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)),
+            pa.py_buffer(words.data[spans(words.start[first], sizes)])])
+        langs = pa.array(places.langs, pa.string()).take(pa.array(places.text[first]))
+        yield pa.RecordBatch.from_arrays([
+            pa.array(found.view(np.int64)), langs, spelled.cast(pa.string()), pa.array(count)],
+            ["hash", "lang", "phrase", "n"])
+
+
+def _longer_counts(bitmaps: list[np.ndarray]):
+    """Count phrases one word longer than the bitmaps know, batch by batch.
+
+    Each is named by the hashes of all its words but the last, and of the last.
+    """
+    size = len(bitmaps)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH):
             places = Places(batch)
-            on = _candidates(places, bitmaps)[-1]
-            found, first, count = np.unique(places.hashes[-1][on], return_index=True,
-                                            return_counts=True)
-            langs = (pa.nulls(len(found), pa.string()) if bitmaps else
-                     pa.array(places.langs, pa.string()).take(pa.array(places.text[on[first]])))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found.view(np.int64)), pa.array(count), langs], ["hash", "n", "lang"])
+            on = _candidates(places, bitmaps)
+            _, first, count = np.unique(places.hashes[size][on], return_index=True,
+                                        return_counts=True)
+            at = on[first]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(places.hashes[size - 1][at].view(np.int64)),
+                pa.array(places.hashes[0][at + size].view(np.int64)), pa.array(count)],
+                ["first", "last", "n"])
     return run
 
 
-def _bitmap(hashes: DataFrame) -> np.ndarray:
-    """A bit for the last ``BITS`` bits of every hash."""
-    bit = F.col("hash").bitwiseAND((1 << BITS) - 1) + 1
-    out = np.zeros((1 << BITS) // 8, np.uint8)
-    for row in hashes.select(F.bitmap_bucket_number(bit).alias("bucket"),
-                             F.bitmap_bit_position(bit).alias("position")).groupBy("bucket").agg(
-            F.bitmap_construct_agg("position").alias("bits")).toLocalIterator():
-        start = (row["bucket"] - 1) * len(row["bits"])
-        out[start:start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
-    return out
-
+def _hashes_inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the hashes of both sides of every cut of a phrase, and of the phrases inside it."""
+    for batch in batches:
+        lists = batch.column("words")
+        size = len(lists[0]) if batch.num_rows else 2
+        words = lists.flatten().to_numpy().view(np.uint64).reshape(-1, size)
+        of = {1: words}
+        for k in range(2, size):
+            of[k] = longer(of[k - 1][:, :size - k + 1], words[:, k - 1:])
+        sides = [[of[k][:, 0] for k in range(1, size)], [of[size - k][:, k] for k in range(1, size)],
+                 [of[k][:, j] for k in range(2, size) for j in range(size - k + 1)]]
+        columns = [pa.array(list(np.stack(side, 1).view(np.int64)) if side else
+                            [[]] * len(words), _HASHES) for side in sides]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *columns],
+                                         [*batch.schema.names, "firsts", "rests", "inner"])
 
-def _phrases(bitmaps: list[np.ndarray], wanted: np.ndarray):
-    """Spell the phrases whose hashes are among the sorted ``wanted``, once per task.
 
-    With each come the hashes of its words, of both sides of every cut, and of
-    the phrases inside it.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        missing = np.ones(len(wanted), bool)
-        for batch in small_batches(batches, "text", BATCH):
-            places = Places(batch)
-            rows = []
-            for size, on in enumerate(_candidates(places, bitmaps), 1):
-                own = places.hashes[size - 1][on].view(np.int64)
-                at = np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)
-                new = np.flatnonzero((wanted[at] == own) & missing[at]) if size > 1 else at[:0]
-                _, first = np.unique(at[new], return_index=True)
-                missing[at[new]] = False
-                for i in on[new[first]].tolist():
-                    of = {k: places.hashes[k - 1][i:i + size - k + 1].view(np.int64).tolist()
-                          for k in range(1, size + 1)}
-                    rows.append((of[size][0], places.langs[places.text[i]], places.phrase(i, size),
-                                 of[1], [of[k][0] for k in range(1, size)],
-                                 [of[size - k][k] for k in range(1, size)],
-                                 [h for k in range(2, size) for h in of[k]]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[k] for r in rows], t) for k, t in enumerate(_PHRASE_TYPES)],
-                ["hash", "lang", "phrase", "words", "firsts", "rests", "inner"])
-    return run
+_HASHES = pa.list_(pa.int64())
 
 
-_HASHES = pa.list_(pa.int64())
-_PHRASE_TYPES = [pa.int64(), pa.string(), pa.string(), _HASHES, _HASHES, _HASHES, _HASHES]
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the hash of a phrase in place of those of its start and its last word."""
+    for batch in batches:
+        first, last = (batch.column(c).to_numpy().view(np.uint64) for c in ("first", "last"))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(longer(first, last).view(np.int64)),
+             *(batch.column(c) for c in ("lang", "phrase", "words"))],
+            ["hash", "lang", "phrase", "words"])
 
 
 def _counted(spark: SparkSession, texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """Exact counts of some phrases and of all their words, by hash."""
     table = phrases.select("hash", "words").toArrow()
-    lists = table.column("words").combine_chunks()
+    lists = pa.chunked_array(table.column("words").chunks, _HASHES).combine_chunks()
     sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
     values = lists.flatten().to_numpy(zero_copy_only=False)
     single = np.unique(values)
@@ -188,29 +193,30 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 30, covered:
     stage = Stage(spark, "collocations")
     texts = docs.select(F.coalesce(text_column, F.lit("")).alias("text"),
                         F.coalesce(lang_column, F.lit("und")).alias("lang"))
-    counts = "hash long, n long, lang string"
-    words = stage.keep(texts.mapInArrow(_hash_counts([]), counts).groupBy("hash", "lang").agg(
-        F.sum("n").alias("n")))
-    bitmaps, frequent = [_bitmap(words.where(F.col("n") >= least))], []
+    words = stage.keep(texts.mapInArrow(
+        _word_counts, "hash long, lang string, phrase string, n long").groupBy(
+        "hash", "lang", "phrase").agg(F.sum("n").alias("n")))
+    single = words.where(F.col("n") >= least).select(
+        "hash", "lang", "phrase", F.array("hash").alias("words"))
+    bitmaps, found = [bitmap_of(single, BITS)], [single]
     for size in range(2, LONGEST + 1):
-        frequent.append(stage.keep(texts.mapInArrow(_hash_counts(bitmaps), counts).groupBy(
-            "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash")))
+        frequent = texts.mapInArrow(_longer_counts(bitmaps), "first long, last long, n long").groupBy(
+            "first", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        shorter = found[-1].select(F.col("hash").alias("first"), "lang",
+                                   F.col("phrase").alias("start"), F.col("words").alias("known"))
+        last = single.select(F.col("hash").alias("last"), F.col("phrase").alias("end"))
+        found.append(stage.keep(frequent.join(shorter, "first").join(last, "last").select(
+            "first", "last", "lang", F.concat_ws(" ", "start", "end").alias("phrase"),
+            F.concat("known", F.array("last")).alias("words")).mapInArrow(_named, _NAMED).mapInArrow(
+            _hashes_inside, _PHRASE)))
         if size < LONGEST:
-            bitmaps.append(_bitmap(frequent[-1]))
-    hashes = reduce(DataFrame.union, frequent)
-    blocks = -(-hashes.count() // BLOCK) or 1
-    phrases, exact = [], []
-    for block in range(blocks):
-        wanted = np.sort(hashes.where(F.pmod("hash", F.lit(blocks)) == block).toArrow().column(
-            "hash").to_numpy())
-        if len(wanted):
-            phrases.append(stage.keep(texts.mapInArrow(
-                _phrases(bitmaps, wanted), _PHRASE).dropDuplicates(["hash"])))
-            exact.append(stage.keep(_counted(spark, texts, phrases[-1])))
-    if not phrases:
-        return spark.createDataFrame([], _RESULT)
-    exact = reduce(DataFrame.union, exact).dropDuplicates(["hash"])
-    found = stage.keep(reduce(DataFrame.union, phrases).join(exact, "hash").where(
+            bitmaps.append(bitmap_of(found[-1], BITS))
+    phrases = reduce(DataFrame.union, found[1:])
+    blocks = -(-phrases.count() // BLOCK) or 1
+    exact = reduce(DataFrame.union, [
+        stage.keep(_counted(spark, texts, phrases.where(F.pmod("hash", F.lit(blocks)) == block)))
+        for block in range(blocks)]).dropDuplicates(["hash"])
+    found = stage.keep(phrases.join(exact, "hash").where(
         F.col("f") >= least).withColumnRenamed("f", "a"))
     side = {name: exact.select(F.col("hash").alias(name), F.col("f").alias(count))
             for name, count in (("first", "l"), ("rest", "r"))}

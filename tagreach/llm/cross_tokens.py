@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tagreach.llm.tables import Stage
-from tagreach.llm.token_links import aligner, spans, stretches_of
-from tagreach.llm.words import small_batches
+from tagreach.llm.token_links import aligner, stretches_of
+from tagreach.llm.words import small_batches, spans
 
 RUN_BYTES = 4 << 20
 RADIX_BITS = 6

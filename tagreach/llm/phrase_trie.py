@@ -56,7 +56,7 @@ def build(phrases: np.ndarray, sizes: np.ndarray) -> PhraseTrie:
     """
     depth = int(sizes.max(initial=1))
     used = np.arange(phrases.shape[1]) < sizes[:, None]
-    words = np.unique(phrases[used])
+    words = np.unique(phrases[used]) if used.any() else np.zeros(1, np.int64)
     ids = np.searchsorted(words, np.where(used, phrases, words[:1]))
     # Nodes level by level, as pairs of a parent and a word; a phrase ends in its last node.
     node = np.zeros(len(phrases), np.int64)

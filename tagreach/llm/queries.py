@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagreach.llm import (collocations, cross_tokens, decontaminate, exact_dedup, id_files, near_dedup, packing,
+from tagreach.llm import (byte_dedup, collocations, cross_tokens, decontaminate, exact_dedup, id_files, near_dedup, packing,
                           toxicity, unit_dedup)
 from tagreach.llm.numbering import running_totals
 from tagreach.llm.site_template import extract_main_text
@@ -94,3 +94,9 @@ def aligned_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
 def phrases_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """The collocations of each language of the corpus."""
     return collocations.collocations(spark, Tables(spark, folder).documents)
+
+
+def texts_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that stand earlier."""
+    return byte_dedup.remove_repeated_bytes(spark, Tables(spark, folder).documents).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -21,6 +21,7 @@ import tiktoken
 from sentencepiece import SentencePieceProcessor
 
 from tagreach.llm.tokens import PIECES, _byte_letters
+from tagreach.llm.words import spans
 
 _LONE_SPACE = regex.compile(r"(?<=\S) (?=\S)")
 _BYTE = regex.compile(r"<0x([0-9A-F]{2})>")
@@ -38,12 +39,6 @@ def stretches_of(text: str | None) -> list[str]:
     return _LONE_SPACE.split(text)
 
 
-def spans(first: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """The numbers ``first[i] ... first[i] + count[i] - 1`` of all ``i``, one after another."""
-    before = np.cumsum(count) - count
-    return np.repeat(first - before, count) + np.arange(int(count.sum()))
-
-
 def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return (np.fromiter(chain.from_iterable(lists), np.int64),
             np.fromiter(map(len, lists), np.int64, len(lists)))

@@ -1,4 +1,4 @@
-"""Vectors of counts summed over all rows of a table."""
+"""Vectors of counts and bitmaps of fixed size, gathered over all rows of a table."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tagreach.llm.words import small_batches
 
@@ -47,3 +48,15 @@ def summed(rows: DataFrame, text_column: str, size: int,
             across, _ROWS).toLocalIterator():
         out[row["block"] * BLOCK:(row["block"] + 1) * BLOCK] = np.frombuffer(row["counts"], np.int64)
     return out[:size]
+
+
+def bitmap_of(rows: DataFrame, bits: int) -> np.ndarray:
+    """``2**bits`` bits, of which those at the last ``bits`` bits of any ``hash`` are set."""
+    bit = F.col("hash").bitwiseAND((1 << bits) - 1) + 1
+    out = np.zeros((1 << bits) // 8, np.uint8)
+    for row in rows.select(F.bitmap_bucket_number(bit).alias("bucket"),
+                           F.bitmap_bit_position(bit).alias("position")).groupBy("bucket").agg(
+            F.bitmap_construct_agg("position").alias("bits")).toLocalIterator():
+        start = (row["bucket"] - 1) * len(row["bits"])
+        out[start:start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+    return out
