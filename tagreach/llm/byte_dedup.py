@@ -1,7 +1,7 @@
 """Removes every run of bytes that stands earlier in the corpus.
 
 Strings of ``LENGTH`` bytes can only be equal if the smallest hash among the
-16-byte grams inside them is.  Texts are cut into pieces, runs of such strings
+32-byte grams inside them is.  Texts are cut into pieces, runs of such strings
 with one smallest hash, and only pieces whose hash occurs more than once are
 looked at.  Pieces of one hash meet in one group.  Equal pieces are one there,
 and the Burrows-Wheeler transforms of the different ones are merged to find the
@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from tagreach.llm.suffix_merge import repeated
 from tagreach.llm.tables import Stage
 from tagreach.llm.totals import bitmap_of
-from tagreach.llm.words import _loads, mix, small_batches, text_bytes
+from tagreach.llm.words import _STEP, _loads, mix, small_batches, text_bytes
 
-LENGTH, GRAM = 100, 16
+LENGTH, GRAM = 100, 32
 INSIDE = LENGTH - GRAM + 1
 BATCH = 2 << 20
 LONGEST_PIECE = 1024  # strings in a piece; longer runs are cut
@@ -48,15 +48,22 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - width + done], values[width - done:]) if width > done else values
 
 
+def _grams(data: np.ndarray) -> np.ndarray:
+    """Odd 63-bit hashes of the gram at every place."""
+    loads, count = _loads(data), len(data) - GRAM + 1
+    total = loads[:count].copy()
+    for done in range(8, GRAM, 8):
+        total = total * _STEP + loads[done:done + count]
+    return mix(total) >> np.uint64(1) | np.uint64(1)
+
+
 def _smallest(data: np.ndarray, at: np.ndarray,
               common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of the gram at every place, and the smallest one within every string.
 
     0 stands for strings that reach into the next text.
     """
-    loads = _loads(data)
-    grams = mix(loads[:len(data) - GRAM + 1] + mix(loads[8:len(data) - GRAM + 9])) >> np.uint64(1)
-    grams |= np.uint64(1)
+    grams = _grams(data)
     if len(common):
         place = np.minimum(np.searchsorted(common, grams), len(common) - 1)
         grams |= (common[place] == grams).astype(np.uint64) << np.uint64(63)
@@ -111,6 +118,17 @@ def _pieces(common: np.ndarray, bitmap: np.ndarray):
     return run
 
 
+def _periodic(rows: np.ndarray, texts: list[bytes], sizes: np.ndarray,
+              hashes: np.ndarray) -> np.ndarray:
+    """Of pieces alone with their gram, those that hold it twice and so may repeat within themselves."""
+    if not len(rows):
+        return rows
+    grams = _grams(np.frombuffer(b"".join([texts[i] for i in rows.tolist()]), np.uint8))
+    own = np.repeat(hashes[rows].view(np.uint64) & np.uint64((1 << 63) - 1), sizes[rows])
+    found = (grams == own[:len(grams)]).astype(np.int64)
+    return rows[np.add.reduceat(found, np.cumsum(sizes[rows]) - sizes[rows]) > 1]
+
+
 def _later(group: pa.Table) -> pa.Table:
     """Ranges of bytes, in the pieces of some grams, that stand earlier too."""
     group = group.sort_by([(c, "ascending") for c in ("doc_id", "tag", "start")])
@@ -127,8 +145,8 @@ def _later(group: pa.Table) -> pa.Table:
     ranges = [(copies, np.zeros(len(copies), np.int64), sizes[copies])]
     kept = row[own == row]
     _, alike, times = np.unique(names["hash"][kept], return_inverse=True, return_counts=True)
-    # A piece alone with its gram can still repeat within itself.
-    kept = kept[(times[alike] > 1) | (sizes[kept] > LENGTH)]
+    kept = np.sort(np.concatenate([kept[times[alike] > 1], _periodic(
+        kept[times[alike] == 1], texts, sizes, names["hash"])]))
     if len(kept):
         data = np.frombuffer(b"".join([texts[i] for i in kept.tolist()]), np.uint8)
         ends = np.cumsum(sizes[kept])
