@@ -95,9 +95,28 @@ def live_profile_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_score_sink(spark: SparkSession, folder: str) -> DataFrame:
-    out, ads = _live(spark, folder)
-    return jobs.read_live_scores(spark, out, ads).select("user_id", "ad_id", "score",
-                                                         "partition", "offset")
+    """Live scores in a table of plain rows, one per user and ad, as other programs read them."""
+    out, cp = _run(spark, "score_sink")
+    ads = prof.scorable_ads(Tables(spark, folder).ad_catalog)
+    jobs.score_table(table_stream(spark, folder, "profile_messages"), ads, out, cp)
+    return jobs.read_score_table(spark, out).select("user_id", "ad_id", "score",
+                                                    "partition", "offset")
+
+
+def live_score_upkeep(spark: SparkSession, folder: str, parts: int = 3) -> DataFrame:
+    """The score table of a job that runs for weeks: users silent for a day leave it.
+
+    The messages arrive in several files, one per micro-batch, and files that no
+    reader needs any more are removed on the way.
+    """
+    base = work_dir(spark, "score_upkeep")
+    t = Tables(spark, folder)
+    t.profile_messages.repartition(parts).write.parquet(f"{base}/arriving")
+    jobs.score_table(
+        file_stream(spark, f"{base}/arriving", "profile_messages", max_files_per_trigger=1),
+        prof.scorable_ads(t.ad_catalog), f"{base}/out", f"{base}/checkpoint", expire_hours=24)
+    return jobs.read_score_table(spark, f"{base}/out").select(
+        "user_id", "ad_id", "score", F.col("timestamp").alias("msg_ts"))
 
 
 def stream_resume(spark: SparkSession, folder: str, parts: int = 4) -> DataFrame:
@@ -160,8 +179,9 @@ def stream_counter_update(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_cell_upsert(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = _run(spark, "cell_upsert")
-    jobs.cell_changes_stream(table_stream(spark, folder, "cell_changes"), out, cp)
-    return jobs.read_cell_table(spark, out, Tables(spark, folder).user_cells)
+    jobs.cell_changes_stream(table_stream(spark, folder, "cell_changes"),
+                             Tables(spark, folder).user_cells, out, cp)
+    return jobs.read_cell_table(spark, out)
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -200,6 +220,12 @@ SELECT lp.user_id, ads.ad_id, lp.f1 * ads.w1 + lp.f2 * ads.w2 AS score,
 FROM lp CROSS JOIN ads
 """)
 
+LIVE_SCORE_UPKEEP_SQL = ("WITH " + PROFILES_SQL + r"""
+SELECT lp.user_id, ads.ad_id, lp.f1 * ads.w1 + lp.f2 * ads.w2 AS score, lp.timestamp AS msg_ts
+FROM lp CROSS JOIN ads
+WHERE lp.timestamp >= (SELECT max(timestamp) FROM lp) - INTERVAL 24 HOUR
+""")
+
 STREAM_RESUME_SQL = ("WITH " + PROFILES_SQL + r"""
 SELECT lp.user_id, ads.ad_id, lp.f1 * ads.w1 + lp.f2 * ads.w2 AS score
 FROM lp CROSS JOIN ads

@@ -10,6 +10,8 @@ until the caller stops it.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,7 @@ from tagreach.operators import scoring
 from tagreach.operators import text as text_ops
 from tagreach.session import spread
 from tagreach.sources import decoded_records
+from tagreach.streaming.buckets import BucketStore
 from tagreach.streaming.sinks import BatchTable, CommitLog, new_attempt, run_stream
 
 
@@ -365,28 +368,111 @@ EVENTS = T.StructType([
         T.StructField("value", T.BinaryType()), T.StructField("alive", T.BooleanType())]))])
 
 
-def cell_changes_stream(changes: DataFrame, out: str, checkpoint: str,
-                        trigger: dict | None = None, wait: bool = True):
+def _cell_store(out: str) -> BucketStore:
+    return BucketStore(out, {"cells": EVENTS}, "row_key")
+
+
+def cell_changes_stream(changes: DataFrame, base_cells: DataFrame, out: str, checkpoint: str,
+                        trigger: dict | None = None, wait: bool = True,
+                        reading_seconds: float = 3600):
     """Upsert each micro-batch of the change log into the stored cell table.
 
-    A batch's valid puts and deletes are reduced to the last change per cell
-    (by change_id) and written as that batch's delta, tombstones included.
-    The table is the base snapshot plus the deltas, resolved by change_id, so
-    the result does not depend on arrival order and a replay is harmless.
+    The table starts as the newest version of every cell of ``base_cells``, in
+    hash buckets of row keys.  A micro-batch rewrites the buckets that its valid
+    puts and deletes touch.  Each cell keeps its last event, deletes included, so
+    the order in which changes arrive does not matter; a batch that is replayed
+    after it was merged is passed over.  Files out of use are removed once no
+    reader that began before needs them (``reading_seconds``).
     """
-    deltas = BatchTable(out, EVENTS)
-    deltas.create(changes.sparkSession)
+    store = _cell_store(out)
+
+    def merge(events: DataFrame, buckets: set[int], batch_id: int):
+        spark = events.sparkSession
+        rows = store.in_buckets(events.unionByName(store.read(spark, "cells", buckets)))
+        store.replace(spark, {"cells": rows.groupBy("bucket", *cell_ops.CELL).agg(
+            F.max("_e").alias("_e"))}, buckets, batch_id)
+        store.clean(spark, reading_seconds)
+
+    if store.manifest(changes.sparkSession)[0] is None:
+        merge(cell_ops.dump_events(base_cells), set(range(store.buckets)), -1)
 
     def each(df: DataFrame, batch_id: int):
-        ev = cell_ops.change_events(df)
-        deltas.write(ev.groupBy(*cell_ops.CELL).agg(F.max("_e").alias("_e")), batch_id)
+        if store.manifest(df.sparkSession)[0] < batch_id:
+            events = cell_ops.change_events(df).persist()
+            try:
+                merge(events, store.touched(events), batch_id)
+            finally:
+                events.unpersist()
 
     return run_stream(changes, checkpoint, each, trigger=trigger, wait=wait)
 
 
-def read_cell_table(spark: SparkSession, out: str, base_cells: DataFrame) -> DataFrame:
-    deltas = BatchTable(out, EVENTS).read(spark).drop("batch_id")
-    return cell_ops.resolve_events(cell_ops.dump_events(base_cells).unionByName(deltas))
+def read_cell_table(spark: SparkSession, out: str) -> DataFrame:
+    """The current value of every cell."""
+    return _cell_store(out).read(spark, "cells").where("_e.alive").select(
+        *cell_ops.CELL, F.col("_e.value").alias("value"))
+
+
+# ---------------------------------------------------------------- score table
+
+SCORES = T.StructType([T.StructField("user_id", T.StringType()),
+                       T.StructField("ad_id", T.StringType()),
+                       T.StructField("score", T.DoubleType()),
+                       *[f for f in LATEST.fields if f.name in ("timestamp", "partition", "offset")]])
+
+
+def _score_store(out: str) -> BucketStore:
+    return BucketStore(out, {"latest": LATEST, "scores": SCORES}, "user_id", age="timestamp")
+
+
+def score_table(records: DataFrame, ads: DataFrame, out: str, checkpoint: str,
+                expire_hours: float | None = None, reading_seconds: float = 3600,
+                trigger: dict | None = None, wait: bool = True):
+    """Keep the score of every user and ad as plain rows that other programs can read.
+
+    Users lie in hash buckets.  A micro-batch merges its messages into the
+    buckets of their users, the latest (timestamp, partition, offset) wins, and
+    writes the scores of these buckets anew.  With ``expire_hours``, users whose
+    latest message is that much older than the newest of all are dropped with
+    their scores, also from buckets without new messages; a newer message brings
+    them back.  Files out of use are removed after ``reading_seconds``.
+    """
+    store = _score_store(out)
+
+    def each(df: DataFrame, batch_id: int):
+        spark = df.sparkSession
+        last, manifest = store.manifest(spark)
+        if last is not None and last >= batch_id:
+            return
+        now = prof.latest_profiles(prof.valid_profiles(df)).select(LATEST.fieldNames()).persist()
+        try:
+            buckets = store.touched(now)
+            rows = [row for row in manifest if row["table"] == "latest"]
+            newest = max([row["newest"] for row in rows] + [
+                t for t in now.agg(F.max("timestamp")).first() if t], default=None)
+            fresh = F.lit(True)
+            if expire_hours is not None and newest is not None:
+                oldest = newest - timedelta(hours=expire_hours)
+                buckets |= {row["bucket"] for row in rows if row["oldest"] < oldest}
+                fresh = F.col("timestamp") >= F.lit(oldest)
+            merged = store.in_buckets(now.unionByName(store.read(spark, "latest", buckets)))
+            latest = merged.groupBy("bucket", "user_id").agg(F.max(F.struct(
+                "timestamp", "partition", "offset", "f1", "f2")).alias("_m")).select(
+                "bucket", "user_id", "_m.*").where(fresh).persist()
+            scores = prof.score_against_ads(
+                latest, ads, ["bucket", "user_id", "timestamp", "partition", "offset"])
+            store.replace(spark, {"latest": latest, "scores": scores}, buckets, batch_id)
+            store.clean(spark, reading_seconds)
+            latest.unpersist()
+        finally:
+            now.unpersist()
+
+    return run_stream(records, checkpoint, each, trigger=trigger, wait=wait)
+
+
+def read_score_table(spark: SparkSession, out: str) -> DataFrame:
+    """Current scores, with the position of the message behind each."""
+    return _score_store(out).read(spark, "scores")
 
 
 # ---------------------------------------------------------------- snapshots
@@ -416,13 +502,6 @@ def compact_counters(spark: SparkSession, out: str, upto: int) -> None:
     BatchTable(out, COUNTS).compact(spark, fold, upto)
 
 
-def compact_cell_changes(spark: SparkSession, out: str, upto: int) -> None:
-    def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*cell_ops.CELL).agg(F.max("_e").alias("_e"),
-                                                F.max("batch_id").alias("batch_id"))
-    BatchTable(out, EVENTS).compact(spark, fold, upto)
-
-
 def compact_live_scores(spark: SparkSession, out: str, upto: int) -> None:
     """Keep each user's latest message."""
     _live_tables(out)[0].compact(spark, _newest, upto)

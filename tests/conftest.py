@@ -11,9 +11,11 @@ import tempfile
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tagreach import build_session
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -23,12 +25,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="run-")
-    session = (SparkSession.builder.master("local[4]").appName("tagreach-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.checkpoint.dir", checkpoints)
-               .getOrCreate())
+    session = build_session("local[4]", "tagreach-tests", {
+        "spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": checkpoints})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

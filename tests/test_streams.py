@@ -119,11 +119,11 @@ def test_counters_count_each_hit_once(spark, small, tmp_path):
 
 
 def test_cell_changes_in_any_order_reach_the_batch_snapshot(spark, small, tmp_path):
-    out = _run_twice(tmp_path, small, "cell_changes", lambda i, o, c: jobs.cell_changes_stream(
-        file_stream(spark, i, "cell_changes"), o, c))
     cells = read_table(spark, small, "user_cells")
+    out = _run_twice(tmp_path, small, "cell_changes", lambda i, o, c: jobs.cell_changes_stream(
+        file_stream(spark, i, "cell_changes", max_files_per_trigger=1), cells, o, c))
     changes = read_table(spark, small, "cell_changes")
-    assert _rows(jobs.read_cell_table(spark, out, cells)) == _rows(
+    assert _rows(jobs.read_cell_table(spark, out)) == _rows(
         cell_ops.apply_changes(cells, changes))
 
 
@@ -163,7 +163,7 @@ def test_snapshots_keep_live_scores_exact(spark, small, tmp_path):
     assert _rows(jobs.read_live_scores(spark, out, ads).select(cols)) == _rows(want.select(cols))
 
 
-def test_snapshots_keep_counters_panes_and_cells_exact(spark, small, tmp_path):
+def test_snapshots_keep_counters_and_panes_exact(spark, small, tmp_path):
     out = _run_in_three(tmp_path / "hits", small, "pv_hits", lambda i, o, c: jobs.counter_updates(
         file_stream(spark, i, "pv_hits", max_files_per_trigger=1), o, c),
         lambda o, upto: jobs.compact_counters(spark, o, upto))
@@ -176,13 +176,6 @@ def test_snapshots_keep_counters_panes_and_cells_exact(spark, small, tmp_path):
                         lambda o, upto: jobs.compact_sliding_word_counts(spark, o, upto))
     assert _rows(jobs.read_sliding_word_counts(spark, out)) == _rows(
         text_ops.sliding_word_counts(read_table(spark, small, "text_lines")))
-    out = _run_in_three(tmp_path / "cells", small, "cell_changes",
-                        lambda i, o, c: jobs.cell_changes_stream(
-                            file_stream(spark, i, "cell_changes", max_files_per_trigger=1), o, c),
-                        lambda o, upto: jobs.compact_cell_changes(spark, o, upto))
-    cells = read_table(spark, small, "user_cells")
-    assert _rows(jobs.read_cell_table(spark, out, cells)) == _rows(
-        cell_ops.apply_changes(cells, read_table(spark, small, "cell_changes")))
 
 
 def test_snapshots_keep_latest_profiles_and_daily_estimates(spark, small, tmp_path):
