@@ -44,6 +44,13 @@ class Page:
     blocks: list[str]
     inside: list[int]  # the innermost container of each block
     elements: list[Element]
+    names: list[frozenset[str]]  # of the paragraph, list item or cell that each block is
+
+
+def _names(attributes: str) -> frozenset[str]:
+    """Parts of the class names, id and role of an element."""
+    return frozenset(n.lower() for groups in _NAMES.findall(attributes)
+                     for n in re.split(r"[\s_-]+", "".join(groups)) if n)
 
 
 def read_page(html: str | None) -> Page:
@@ -54,8 +61,8 @@ def read_page(html: str | None) -> Page:
     its tag, names and all text and containers below it.
     """
     root = Element("", frozenset(), -1, 0)
-    page = Page([], [], [root])
-    open_now, parts, at = [0], [], 0
+    page = Page([], [], [root], [])
+    open_now, parts, at, own = [0], [], 0, frozenset()
     html = html or ""
 
     def end_block() -> None:
@@ -64,6 +71,7 @@ def read_page(html: str | None) -> Page:
         if text:
             page.blocks.append(text)
             page.inside.append(open_now[-1])
+            page.names.append(own)
             page.elements[open_now[-1]].content.append(text.encode("utf-8", "replace"))
 
     def close() -> None:
@@ -86,6 +94,7 @@ def read_page(html: str | None) -> Page:
                 parts.append(" ")
             continue
         end_block()
+        own = _names(found[4]) if tag in TEXT_BLOCKS and not found[2] else frozenset()
         if tag in TEXT_BLOCKS or tag in EMPTY:
             continue
         if found[2]:
@@ -94,9 +103,7 @@ def read_page(html: str | None) -> Page:
                     close()
                 close()
             continue
-        names = frozenset(n.lower() for groups in _NAMES.findall(found[4])
-                          for n in re.split(r"[\s_-]+", "".join(groups)) if n)
-        page.elements.append(Element(tag, names, open_now[-1], len(page.blocks)))
+        page.elements.append(Element(tag, _names(found[4]), open_now[-1], len(page.blocks)))
         open_now.append(len(page.elements) - 1)
     parts.append(html[at:])
     end_block()

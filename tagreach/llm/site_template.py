@@ -2,8 +2,8 @@
 
 The container elements of every page are hashed with all they hold, and the
 hashes are counted per host.  Subtrees that recur beside several main texts of a
-host are its template and are deleted; copies of one text count once, so that
-its parts are no template.  Menus, adverts and the like whose text changes
+host are its template and are deleted; copies of one text count once, and
+nothing inside an ``article`` or ``main`` element is template.  Menus, adverts and the like whose text changes
 from page to page are told by their elements and names.
 """
 
@@ -39,6 +39,30 @@ def _candidates(page: Page) -> list[int]:
             if e.tag not in MAIN and e.tag not in ("", "html", "head", "body") and e.last > e.first]
 
 
+def _wrappers(page: Page, amount: list[int]) -> set[int]:
+    """Elements around the main text, which stay whatever they are called.
+
+    They hold most of what ``article`` and ``main`` elements hold, or, on a page
+    without these, nearly all text.
+    """
+    inside = [0] * (len(page.blocks) + 1)  # text of article and main elements before each block
+    within = set()
+    for e in page.elements:
+        if e.tag in MAIN:
+            within.update(range(e.first, e.last))
+    for i in range(len(page.blocks)):
+        inside[i + 1] = inside[i] + (len(page.blocks[i]) if i in within else 0)
+    share, total = (2, inside) if inside[-1] else (1.1, amount)
+    return {i for i, e in enumerate(page.elements) if e.tag not in MAIN
+            and share * (total[e.last] - total[e.first]) > total[-1]
+            and not any(page.elements[k].tag in MAIN for k in _above(page, i))}
+
+
+def _above(page: Page, i: int) -> Iterator[int]:
+    while (i := page.elements[i].parent) >= 0:
+        yield i
+
+
 def _kept(page: Page, template: frozenset[bytes] = frozenset()) -> tuple[list[bool], list[bool]]:
     """Whether each block belongs to the main text, and whether ``article`` or ``main`` holds it."""
     beside: list[bool] = []
@@ -46,20 +70,22 @@ def _kept(page: Page, template: frozenset[bytes] = frozenset()) -> tuple[list[bo
     amount = [0]
     for block in page.blocks:
         amount.append(amount[-1] + len(block))
+    wrappers = _wrappers(page, amount)
     repeated = {i for i in _candidates(page) if page.elements[i].digest in template
                 and 2 * (amount[page.elements[i].last] - amount[page.elements[i].first])
                 < amount[-1]} if template else set()
     for i, e in enumerate(page.elements):
         above = e.parent >= 0
         in_main = above and central[e.parent]
-        beside.append(above and beside[e.parent] or e.tag in ASIDE_TAGS
-                      or e.tag == "header" and not in_main
-                      or e.tag not in ("body", "html", *MAIN) and bool(e.names & ASIDE_NAMES)
-                      or i in repeated)
+        named = (e.tag in ASIDE_TAGS or e.tag == "header" and not in_main
+                 or e.tag not in ("body", "html", *MAIN) and bool(e.names & ASIDE_NAMES))
+        beside.append(above and beside[e.parent] or named and i not in wrappers
+                      or i in repeated and not in_main)
         central.append(in_main or e.tag in MAIN and not beside[-1])
     held = [central[i] for i in page.inside]
     anywhere = not any(held)
-    return [not beside[i] and (anywhere or central[i]) for i in page.inside], held
+    return [not beside[i] and (anywhere or central[i]) and not names & ASIDE_NAMES
+            for i, names in zip(page.inside, page.names)], held
 
 
 def main_text(page: Page, template: frozenset[bytes] = frozenset()) -> str:

@@ -20,6 +20,22 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text(read_page(None)) == "" and main_text(read_page("<p>a<p>b")) == "a\nb"
 
 
+def test_wrappers_and_adverts():
+    """Made-up pages: the main text stays whatever the elements around it are called."""
+    text = "<article><p>The long story of the day.</p><p>It ends well.</p></article>"
+    story = "The long story of the day.\nIt ends well."
+    for opening, closing in [('<div class="site has-sidebar">', "</div>"), ("<form>", "</form>"),
+                             ('<div id="ad-free"><div class="menu-open">', "</div></div>")]:
+        page = f"<body>{opening}<nav>Home</nav>{text}<div class=sidebar>More</div>{closing}</body>"
+        assert main_text(read_page(page)) == story
+        plain = page.replace("article>", "section>")
+        assert main_text(read_page(plain)) == story
+    page = text.replace("<p>It", '<p class="advert">Buy now</p><ul><li class=share>Share</ul><p>It')
+    assert main_text(read_page(page)) == story
+    aside = f"<aside><article>A teaser</article></aside>{text}"
+    assert main_text(read_page(aside)) == story
+
+
 def test_subtrees_that_recur_on_a_host_are_deleted(spark):
     pages = [(i, f"http://a.example/{i}", f"<div><p>text {i} of this page alone</p></div>"
               "<div class=x><p>on all</p></div>") for i in range(8)]
