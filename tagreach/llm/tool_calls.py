@@ -94,12 +94,25 @@ def violations(value: object, schema: dict, path: str = "$") -> list[str]:
     return found
 
 
+def schema_violations(value: object, schema: str) -> list[str]:
+    """Where ``value`` breaks a schema given as JSON text; a schema that is none is named too."""
+    try:
+        rule = json.loads(schema)
+    except (ValueError, RecursionError):
+        return ["schema is not JSON"]
+    if isinstance(rule, bool):
+        return [] if rule else ["$: not allowed"]
+    try:
+        return sorted(violations(value, rule))
+    except (AttributeError, KeyError, TypeError):
+        return ["schema is not valid"]
+
+
 def _reject(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
 def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schemas: dict[str, dict] = {}
     for batch in batches:
         texts, errors, uses = [], [], []
         for arguments, schema in zip(batch.column("arguments").to_pylist(),
@@ -107,13 +120,12 @@ def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text, wrong, used = None, [], []
             try:
                 value = json.loads(arguments or "", parse_constant=_reject)
-                text, used = canonical(value), sorted(used_results(value))
-                if schema is None:
-                    wrong = ["unknown tool"]
-                else:
-                    if schema not in schemas:
-                        schemas[schema] = json.loads(schema)
-                    wrong = sorted(violations(value, schemas[schema]))
+                found = canonical(value)
+                found.encode()  # half a surrogate pair is no text
+                text, used = found, sorted(used_results(value))
+                wrong = ["unknown tool"] if schema is None else schema_violations(value, schema)
+            except UnicodeEncodeError:
+                wrong = ["arguments are not Unicode"]
             except (ValueError, RecursionError):
                 wrong = ["arguments are not JSON"]
             texts.append(text)

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -57,17 +59,57 @@ def write_record(headers: dict[str, str], block: bytes) -> bytes:
 def _charset(content_type: str) -> str:
     name = content_type.lower().partition("charset=")[2].split(";")[0].strip(" \"'") or "utf-8"
     try:
-        "".encode(name)
+        b"text".decode(name, "replace").encode(name, "replace")
         return name
-    except LookupError:
+    except (LookupError, UnicodeError, ValueError):
         return "utf-8"
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked body, as far as its chunk sizes can be read."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        size = body[at:end].partition(b";")[0].strip()
+        if not re.fullmatch(rb"[0-9A-Fa-f]{1,15}", size):
+            return b"".join(parts) if parts else body  # stored without its chunk sizes
+        if not int(size, 16):
+            return b"".join(parts)
+        parts.append(body[end + 2:end + 2 + int(size, 16)])
+        at = end + 4 + int(size, 16)
+    return b"".join(parts) or body
+
+
+def content(body: bytes, http: dict[str, str]) -> bytes | None:
+    """The body of a response without its transfer and content encodings; None if unreadable.
+
+    Archives often store bodies decoded but keep the headers, so a body that does
+    not begin as its encoding does is taken as it is.
+    """
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        body = _joined_chunks(body)
+    for encoding in reversed(http.get("content-encoding", "").lower().split(",")):
+        encoding = encoding.strip()
+        if encoding in ("gzip", "x-gzip") and body[:2] == b"\x1f\x8b":
+            reader = zlib.decompressobj(31)
+        elif encoding == "deflate":
+            reader = zlib.decompressobj(15 if body[:1] == b"\x78" else -15)
+        elif encoding in ("", "identity", "gzip", "x-gzip"):
+            continue
+        else:
+            return None
+        try:
+            body = reader.decompress(body)
+        except zlib.error:
+            return None
+    return body
+
+
 def derive(record: bytes | None) -> list[dict]:
     """The records derived from one archived record.
 
     Records of other types give none.  A record that cannot be read gives one
-    row that says why.
+    row that says why.  Bodies in an encoding other than gzip or deflate, or
+    damaged ones, give metadata alone.
     """
     head, gap, rest = (record or b"").partition(b"\r\n\r\n")
     version, source = header_lines(head)
@@ -85,7 +127,9 @@ def derive(record: bytes | None) -> list[dict]:
     status, http = header_lines(http_head)
     kind = http.get("content-type", "")
     is_text = kind.lower().startswith("text/") or "html" in kind.lower() or not kind
-    decoded = body.decode(_charset(kind), "replace") if is_text else ""
+    read = content(body, http)
+    is_text = is_text and read is not None
+    decoded = read.decode(_charset(kind), "replace") if is_text else ""
     plain = "\n".join(read_page(decoded).blocks) if "plain" not in kind else decoded
     known = {"http-status": (status.split(" ") + [""])[1], "http-content-type": kind,
              "source-block-digest": source.get("warc-block-digest", digest(block)),
@@ -95,7 +139,7 @@ def derive(record: bytes | None) -> list[dict]:
                                                                  "content-language")}}
     about = "".join(f"{k}: {v}\r\n" for k, v in known.items()).encode()
     out = []
-    for warc_type, content_type, content in (
+    for warc_type, content_type, written in (
             ("metadata", "application/warc-fields", about),
             ("conversion", "text/plain; charset=utf-8", plain.encode("utf-8", "replace"))):
         if warc_type == "conversion" and not is_text:
@@ -105,7 +149,7 @@ def derive(record: bytes | None) -> list[dict]:
                    "WARC-Refers-To": source["warc-record-id"],
                    "WARC-Target-URI": source.get("warc-target-uri", ""),
                    "WARC-Date": source.get("warc-date", ""),
-                   "WARC-Block-Digest": digest(content), "Content-Type": content_type}
+                   "WARC-Block-Digest": digest(written), "Content-Type": content_type}
         out.append({"warc_type": warc_type, "record_id": record_id,
                     "refers_to": source["warc-record-id"],
                     "target_uri": source.get("warc-target-uri"),
@@ -113,7 +157,7 @@ def derive(record: bytes | None) -> list[dict]:
                     "block_digest": headers["WARC-Block-Digest"],
                     "source_headers": list((source | {f"http:{k}": v for k, v in http.items()}
                                             ).items()),
-                    "record": write_record(headers, content)})
+                    "record": write_record(headers, written)})
     return out
 
 

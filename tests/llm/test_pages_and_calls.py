@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 
+import pyarrow as pa
+
 from tagreach.llm.page_blocks import read_page
 from tagreach.llm.site_template import extract_main_text, main_text
-from tagreach.llm.tool_calls import canonical, link_tool_calls, violations
+from tagreach.llm.tool_calls import (_check, canonical, link_tool_calls, schema_violations,
+                                      violations)
 from tagreach.llm.warc import derive, derived_records, digest, header_lines, write_record
 
 
@@ -115,3 +119,37 @@ def test_canonical_json_and_schema_rules():
         "n": {"type": "integer", "minimum": 1}, "s": {"type": "array", "items": {"enum": ["a"]}}}}
     assert violations({"n": 2, "s": ["a"]}, rule) == []
     assert len(violations({"n": True, "s": ["b"], "t": 0}, rule)) == 3
+
+
+def _made_up_response(body: bytes, *headers: str) -> bytes:
+    block = "\r\n".join(["HTTP/1.1 200 OK", *headers]).encode() + b"\r\n\r\n" + body
+    return write_record({"WARC-Type": "response", "WARC-Record-ID": "<urn:made-up>"}, block)
+
+
+def test_encoded_bodies_and_odd_charsets():
+    page, kind = "<p>Zürich is mild</p>".encode(), "Content-Type: text/html"
+    packed = gzip.compress(page)
+    chunked = b"5\r\n" + packed[:5] + b"\r\n%x;x=1\r\n" % len(packed[5:]) + packed[5:] + b"\r\n0\r\n\r\n"
+    for record in (_made_up_response(packed, kind, "Content-Encoding: gzip"),
+                   _made_up_response(chunked, kind, "Content-Encoding: gzip", "Transfer-Encoding: chunked"),
+                   _made_up_response(page, kind, "Content-Encoding: gzip", "Transfer-Encoding: chunked"),
+                   *(_made_up_response(page, f"{kind}; charset={c}")
+                     for c in ("idna", "undefined", "hex", "none", "utf-8"))):
+        assert "Zürich is mild".encode() in derive(record)[1]["record"]
+    for broken in (b"\x1f\x8bbroken", b""):
+        assert derive(_made_up_response(broken, kind, "Content-Encoding: gzip"))[0]["warc_type"] == "metadata"
+
+
+def test_odd_schemas_are_reported():
+    assert schema_violations({"a": 1}, "true") == []
+    assert schema_violations({"a": 1}, "false") == ["$: not allowed"]
+    assert schema_violations({"a": 1}, "{") == ["schema is not JSON"]
+    for schema in ('{"type": "made-up"}', '[1]', '{"properties": 3}', '{"required": 1}'):
+        assert schema_violations({"a": 1}, schema) == ["schema is not valid"]
+
+
+def test_half_a_surrogate_pair_is_reported():
+    batch = pa.RecordBatch.from_pylist([{
+        "conv_id": 1, "turn": 1, "call_id": "c", "name": "n", "arguments": '{"a": "\\ud800"}',
+        "schema": "{}"}])
+    assert next(_check(iter([batch]))).column("errors").to_pylist() == [["arguments are not Unicode"]]
