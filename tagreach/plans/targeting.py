@@ -347,19 +347,17 @@ LEFT JOIN aff ON aff.ad_id = a.ad_id AND aff.user_id = m.user_id
 
 # ---------------------------------------------------------------- estimates
 
-def approx_tag_reach(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct users per tag by HyperLogLog++ (combined map-side)."""
-    w = _w(Tables(spark, folder))
-    return w.groupBy("tag").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est"))
+def approx_tag_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per tag.  Users and tags are paired once, so a plain count is exact and cheapest."""
+    return _w(Tables(spark, folder)).groupBy("tag").agg(
+        F.count("*").cast("double").alias("users_est"))
 
 
-def approx_ad_reach(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct users with a positive score per ad, by HyperLogLog++."""
+def approx_ad_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Users with a positive score per ad.  Each pair is scored once, so a plain count is exact."""
     t = Tables(spark, folder)
     aff = scoring.affinity(_w(t), _aw(t)).where(F.col("score") > 0)
-    return aff.groupBy("ad_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est"))
+    return aff.groupBy("ad_id").agg(F.count("*").cast("double").alias("users_est"))
 
 
 def approx_score_quantiles(spark: SparkSession, folder: str,
