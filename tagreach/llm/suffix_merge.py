@@ -27,14 +27,17 @@ def transform(data: np.ndarray, ends: np.ndarray,
     """
     size = len(data)
     stop = np.repeat(ends, np.diff(ends, prepend=0))
-    rank = data.astype(np.int64) + 1
-    step = 1
+    key, step = np.zeros(size, np.int64), 7  # seven bytes fit into one number
+    for ahead in range(step):
+        letters = np.concatenate([data[ahead:].astype(np.int64) + 1, np.zeros(min(ahead, size), np.int64)])
+        key = key * 257 + np.where(np.arange(size) + ahead < stop, letters[:size], 0)
+    rank = np.unique(key, return_inverse=True)[1] + 1
     while step < min(size, depth):
         ahead = np.arange(size) + step
         inside = ahead < stop
         following = np.where(inside, rank[np.minimum(ahead, size - 1)], 0)
         _, new = np.unique(rank * (max(int(rank.max()), 1) + 1) + following, return_inverse=True)
-        if int(new.max(initial=0)) == int(rank.max()) - 1 and step > 1:
+        if int(new.max(initial=0)) == int(rank.max()) - 1:
             break
         rank, step = new + 1, 2 * step
     order = np.argsort(rank, kind="stable")
