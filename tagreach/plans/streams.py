@@ -72,11 +72,11 @@ def latest_profile_per_user(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_latest_profiles(spark, out)
 
 
-def _live(spark: SparkSession, folder: str, audience: bool = False) -> tuple[str, DataFrame]:
+def _live(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
     out, cp = _run(spark, "live_scoring")
     ads = prof.scorable_ads(Tables(spark, folder).ad_catalog)
     jobs.live_scoring(table_stream(spark, folder, "profile_messages"), ads, out, cp,
-                      trigger={"processingTime": "5 seconds"}, audience_n=3 if audience else None)
+                      trigger={"processingTime": "5 seconds"})
     return out, ads
 
 
@@ -134,7 +134,7 @@ def stream_resume(spark: SparkSession, folder: str, parts: int = 4) -> DataFrame
     def start(wait: bool):
         return jobs.live_scoring(
             file_stream(spark, f"{base}/arriving", "profile_messages", max_files_per_trigger=1),
-            ads, f"{base}/out", f"{base}/checkpoint", audience_n=None, wait=wait)
+            ads, f"{base}/out", f"{base}/checkpoint", wait=wait)
 
     first = start(wait=False)
     while first.isActive and not first.recentProgress:
@@ -161,7 +161,10 @@ FROM (SELECT DISTINCT impression_id, ad_id, ts FROM ad_impressions) GROUP BY 1,
 
 
 def live_ad_audience(spark: SparkSession, folder: str) -> DataFrame:
-    out, _ = _live(spark, folder, audience=True)
+    """For every ad, the three users whose latest messages suit it best, kept as messages arrive."""
+    out, cp = _run(spark, "live_audience")
+    jobs.live_audience(table_stream(spark, folder, "profile_messages"),
+                       prof.scorable_ads(Tables(spark, folder).ad_catalog), out, cp)
     return jobs.read_live_audience(spark, out)
 
 

@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from tagreach.functions import utc_day
 from tagreach.operators import cells as cell_ops
 from tagreach.operators import counters as counter_ops
+from tagreach.operators import fronts, scoring
 from tagreach.operators import profiles as prof
-from tagreach.operators import scoring
 from tagreach.operators import text as text_ops
 from tagreach.session import spread
 from tagreach.sources import decoded_records
@@ -187,16 +187,11 @@ QUARANTINE = T.StructType([T.StructField("partition", T.IntegerType()),
                            T.StructField("offset", T.LongType()),
                            T.StructField("value", T.StringType()),
                            T.StructField("reason", T.StringType())])
-AUDIENCE = T.StructType([T.StructField("ad_id", T.StringType()),
-                         T.StructField("rank", T.IntegerType()),
-                         T.StructField("user_id", T.StringType()),
-                         T.StructField("score", T.DoubleType())])
 
 
-def _live_tables(out: str) -> tuple[BatchTable, BatchTable, BatchTable]:
+def _live_tables(out: str) -> tuple[BatchTable, BatchTable]:
     log = CommitLog(f"{out}/_commits")
-    return (BatchTable(f"{out}/latest", LATEST, log), BatchTable(f"{out}/quarantine", QUARANTINE, log),
-            BatchTable(f"{out}/audience", AUDIENCE, log))
+    return BatchTable(f"{out}/latest", LATEST, log), BatchTable(f"{out}/quarantine", QUARANTINE, log)
 
 
 def _newest(rows: DataFrame) -> DataFrame:
@@ -208,19 +203,17 @@ def _newest(rows: DataFrame) -> DataFrame:
 
 
 def live_scoring(records: DataFrame, ads: DataFrame, out: str, checkpoint: str,
-                 trigger: dict | None = None, audience_n: int | None = 3, wait: bool = True):
-    """The live scoring job: parse, quarantine, keep each user's latest message, rank users.
+                 trigger: dict | None = None, wait: bool = True):
+    """The live scoring job: parse, quarantine, keep each user's latest message.
 
     The state is one row per user, however many ads there are; the scores follow
-    from it when they are read.  Invalid records go to ``quarantine``.  With
-    ``audience_n`` the current top users of every ad are found after each
-    micro-batch.  All tables of a batch become visible with one commit record.
-    The latest (timestamp, partition, offset) wins, so late records never
-    replace newer ones.
+    from it when they are read.  Invalid records go to ``quarantine``.  Both
+    tables of a batch become visible with one commit record.  The latest
+    (timestamp, partition, offset) wins, so late records never replace newer ones.
     """
     spark = records.sparkSession
-    latest, bad, audience = _live_tables(out)
-    for t in (latest, bad, audience):
+    latest, bad = _live_tables(out)
+    for t in (latest, bad):
         t.create(spark)
 
     def each(df: DataFrame, batch_id: int):
@@ -230,14 +223,7 @@ def live_scoring(records: DataFrame, ads: DataFrame, out: str, checkpoint: str,
             bad.put(fields.where(F.col("reason").isNotNull()).dropDuplicates(prof.RECORD_KEY)
                     .select("partition", "offset", F.col("text").alias("value"), "reason"),
                     batch_id, attempt)
-            now = prof.latest_profiles(fields.where(F.col("reason").isNull()))
-            latest.put(now, batch_id, attempt)
-            if audience_n:
-                users = spread(_newest(latest.read(df.sparkSession).unionByName(
-                    now.withColumn("batch_id", F.lit(batch_id).cast("long")))))
-                audience.put(scoring.top_n_per_group(
-                    prof.score_against_ads(users, ads, ["user_id"]), "ad_id", audience_n,
-                    [F.desc("score"), F.desc("user_id")]), batch_id, attempt)
+            latest.put(prof.latest_profiles(fields.where(F.col("reason").isNull())), batch_id, attempt)
             latest.log.commit(df.sparkSession, batch_id, attempt)
         finally:
             fields.unpersist()
@@ -256,13 +242,6 @@ def read_live_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return rows.dropDuplicates(["partition", "offset"]).drop("batch_id")
 
 
-def read_live_audience(spark: SparkSession, out: str) -> DataFrame:
-    """The audience written by the last committed micro-batch."""
-    rows = _live_tables(out)[2].read(spark)
-    last = rows.select(F.max("batch_id")).scalar()
-    return rows.where(F.col("batch_id") == last).drop("batch_id")
-
-
 DAILY = T.StructType([T.StructField("day", T.DateType()),
                       T.StructField("users_est", T.DoubleType())])
 
@@ -425,6 +404,14 @@ def _score_store(out: str) -> BucketStore:
     return BucketStore(out, {"latest": LATEST, "scores": SCORES}, "user_id", age="timestamp")
 
 
+def _merged_latest(store: BucketStore, now: DataFrame, buckets: set[int]) -> DataFrame:
+    """The latest message of every user in ``buckets``, those of ``now`` included."""
+    merged = store.in_buckets(now.unionByName(store.read(now.sparkSession, "latest", buckets)))
+    return merged.groupBy("bucket", "user_id").agg(F.max(F.struct(
+        "timestamp", "partition", "offset", "f1", "f2")).alias("_m")).select(
+        "bucket", "user_id", "_m.*")
+
+
 def score_table(records: DataFrame, ads: DataFrame, out: str, checkpoint: str,
                 expire_hours: float | None = None, reading_seconds: float = 3600,
                 trigger: dict | None = None, wait: bool = True):
@@ -455,10 +442,7 @@ def score_table(records: DataFrame, ads: DataFrame, out: str, checkpoint: str,
                 oldest = newest - timedelta(hours=expire_hours)
                 buckets |= {row["bucket"] for row in rows if row["oldest"] < oldest}
                 fresh = F.col("timestamp") >= F.lit(oldest)
-            merged = store.in_buckets(now.unionByName(store.read(spark, "latest", buckets)))
-            latest = merged.groupBy("bucket", "user_id").agg(F.max(F.struct(
-                "timestamp", "partition", "offset", "f1", "f2")).alias("_m")).select(
-                "bucket", "user_id", "_m.*").where(fresh).persist()
+            latest = _merged_latest(store, now, buckets).where(fresh).persist()
             scores = prof.score_against_ads(
                 latest, ads, ["bucket", "user_id", "timestamp", "partition", "offset"])
             store.replace(spark, {"latest": latest, "scores": scores}, buckets, batch_id)
@@ -475,6 +459,61 @@ def read_score_table(spark: SparkSession, out: str) -> DataFrame:
     return _score_store(out).read(spark, "scores")
 
 
+# ---------------------------------------------------------------- live audience
+
+AUDIENCE = T.StructType([T.StructField("ad_id", T.StringType()),
+                         T.StructField("rank", T.IntegerType()),
+                         T.StructField("user_id", T.StringType()),
+                         T.StructField("score", T.DoubleType())])
+FRONT = T.StructType([f for f in LATEST.fields if f.name in ("user_id", "f1", "f2")])
+
+
+def _audience_stores(out: str) -> tuple[BucketStore, BucketStore]:
+    return (BucketStore(f"{out}/users", {"latest": LATEST, "front": FRONT}, "user_id"),
+            BucketStore(f"{out}/audience", {"audience": AUDIENCE}, "ad_id", buckets=8))
+
+
+def live_audience(records: DataFrame, ads: DataFrame, out: str, checkpoint: str, n: int = 3,
+                  reading_seconds: float = 3600, trigger: dict | None = None, wait: bool = True):
+    """Keep the ``n`` best users of every ad up to date as messages arrive.
+
+    Users lie in hash buckets, each with its front: the users that can be among
+    the best of some ad (see ``operators.fronts``).  A micro-batch merges its
+    messages into the buckets of their users and finds the fronts of these
+    buckets again, so users who fell back make room for others.  Only the users
+    of the fronts are then scored, against every ad.
+    """
+    users, audience = _audience_stores(out)
+
+    def each(df: DataFrame, batch_id: int):
+        spark = df.sparkSession
+        awaited = [last is None or last < batch_id
+                   for last in (store.manifest(spark)[0] for store in (users, audience))]
+        if awaited[0]:
+            now = prof.latest_profiles(prof.valid_profiles(df)).select(LATEST.fieldNames()).persist()
+            buckets = users.touched(now)
+            latest = _merged_latest(users, now, buckets).persist()
+            users.replace(spark, {"latest": latest, "front": fronts.bucket_fronts(latest, n)},
+                          buckets, batch_id)
+            latest.unpersist()
+            now.unpersist()
+        if awaited[1]:
+            best = scoring.top_n_per_group(
+                prof.score_against_ads(users.read(spark, "front"), ads, ["user_id"]), "ad_id", n,
+                [F.desc("score"), F.desc("user_id")])
+            audience.replace(spark, {"audience": audience.in_buckets(best)},
+                             set(range(audience.buckets)), batch_id)
+        for store in (users, audience):
+            store.clean(spark, reading_seconds)
+
+    return run_stream(records, checkpoint, each, trigger=trigger, wait=wait)
+
+
+def read_live_audience(spark: SparkSession, out: str) -> DataFrame:
+    """The audience after the last micro-batch."""
+    return _audience_stores(out)[1].read(spark, "audience")
+
+
 # ---------------------------------------------------------------- snapshots
 # Each job's fold, written as rows of its own batch table, so that a long-running
 # job can snapshot its sink and keep reads short (see ``BatchTable.compact``).

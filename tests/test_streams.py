@@ -73,7 +73,7 @@ def test_live_scoring_keeps_the_latest_message(spark, small, tmp_path):
     catalog = read_table(spark, small, "ad_catalog")
     ads = prof.scorable_ads(catalog)
     out = _run_twice(tmp_path, small, "profile_messages", lambda i, o, c: jobs.live_scoring(
-        file_stream(spark, i, "profile_messages"), ads, o, c, audience_n=3))
+        file_stream(spark, i, "profile_messages"), ads, o, c))
     msgs = read_table(spark, small, "profile_messages")
     latest = prof.latest_profiles(prof.valid_profiles(msgs))
     want = prof.score_against_ads(latest, ads, ["user_id", "timestamp", "partition", "offset"])
@@ -82,8 +82,6 @@ def test_live_scoring_keeps_the_latest_message(spark, small, tmp_path):
     assert _rows(got.select(cols)) == _rows(want.select(cols))
     bad = jobs.read_live_quarantine(spark, out)
     assert _rows(bad) == _rows(prof.profile_quarantine(msgs))
-    audience = jobs.read_live_audience(spark, out)
-    assert audience.count() == 3 * ads.count()
 
 
 def test_latest_profiles_and_daily_users(spark, small, tmp_path):
