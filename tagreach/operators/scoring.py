@@ -9,6 +9,8 @@ partial aggregation, so a hot user or tag is combined before the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,6 +79,43 @@ def ad_reach(scores: DataFrame, ad_weights: DataFrame) -> DataFrame:
                       "max_score")
 
 
+# Parts of the half circle within which running sums are taken.
+DIRECTIONS = 4096
+
+
+def score_totals(users: DataFrame, ads: DataFrame) -> DataFrame:
+    """Per ad, the scores f1*w1 + f2*w2 of all users added up, signed and absolute.
+
+    Users and ads are never paired.  A user turned by half a circle keeps the
+    absolute score, so all can be turned into one half plane.  There the users on
+    one side of the line across an ad's direction score positive and the others
+    negative, and running sums of the points by direction give both sides.
+    Returns ``ad_id``, ``users``, ``total`` and ``total_abs``; no rows without users.
+    """
+    f1, f2 = F.col("f1"), F.col("f2")
+    turn = F.when((f2 < 0) | ((f2 == 0) & (f1 < 0)), -1.0).otherwise(1.0)
+    sums = ["n", "f1", "f2", "g1", "g2"]
+    points = users.select("f1", "f2", (f1 * turn).alias("g1"), (f2 * turn).alias("g2")).groupBy(
+        F.atan2("g2", "g1").alias("angle")).agg(
+        F.count("*").alias("n"), *(F.sum(c).alias(c) for c in sums[1:]))
+    across = F.pmod(F.atan2("w2", "w1") + F.lit(math.pi / 2), F.lit(math.pi)).alias("angle")
+    rows = points.unionByName(ads.select("ad_id", "w1", "w2", across), allowMissingColumns=True)
+    rows = rows.withColumn("part", F.floor(F.col("angle") * (DIRECTIONS / math.pi)))
+    upto = Window.partitionBy("part").orderBy("angle")
+    zero = lambda c: F.coalesce(c, F.lit(0.0))
+    within = rows.select("part", "ad_id", "w1", "w2", *(
+        zero(F.sum(c).over(upto)).alias(f"{c}_within") for c in ("g1", "g2"))).where("ad_id IS NOT NULL")
+    # One row for each part, so these windows hold few rows.
+    parts = rows.groupBy("part").agg(*(F.sum(c).alias(c) for c in sums))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("part", *(zero(F.sum(c).over(earlier)).alias(f"{c}_before") for c in ("g1", "g2")),
+                         *(F.sum(c).over(Window.partitionBy()).alias(c) for c in sums))
+    side = lambda c: 2 * (F.col(f"{c}_before") + F.col(f"{c}_within")) - F.col(c)
+    return within.join(parts, "part").where("n > 0").select(
+        "ad_id", F.col("n").alias("users"), (f1 * F.col("w1") + f2 * F.col("w2")).alias("total"),
+        F.abs(side("g1") * F.col("w1") + side("g2") * F.col("w2")).alias("total_abs"))
+
+
 # Ads handled together when zeros are added.
 ADS_PER_BLOCK = 1000
 

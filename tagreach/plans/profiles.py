@@ -137,8 +137,8 @@ def live_vs_stored_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per ad, how far live profile scores sit from the same users' stored-tag affinity.
 
     Most pairs of user and ad share no tag, so their stored score is 0 and the
-    difference is the live score itself.  All pairs are summed that way without a
-    join, and the pairs with a stored score then correct the sums.
+    difference is the live score itself.  Those are summed without building the
+    pairs, and the pairs with a stored score then correct the sums.
     """
     t = Tables(spark, folder)
     w, aw = _w(t), _aw(t)
@@ -147,16 +147,14 @@ def live_vs_stored_drift(spark: SparkSession, folder: str) -> DataFrame:
         "user_id", "f1", "f2"), "drift")
     ads = prof.scorable_ads(t.ad_catalog).join(aw.select("ad_id").distinct(), "ad_id", "left_semi")
     live = F.col("f1") * F.col("w1") + F.col("f2") * F.col("w2")
-    every = spread(users).crossJoin(ads).select(
-        "ad_id", F.lit(1).alias("n"), live.alias("live"), F.lit(0.0).alias("stored"),
-        F.abs(live).alias("apart"))
-    tagged = scoring.affinity(w, aw).join(users, "user_id").join(ads, "ad_id").select(
-        "ad_id", F.lit(0).alias("n"), F.lit(0.0).alias("live"), F.col("score").alias("stored"),
-        (F.abs(live - F.col("score")) - F.abs(live)).alias("apart"))
-    mean = lambda name: F.sum(name) / F.sum("n")
-    return every.unionByName(tagged).groupBy("ad_id").agg(
-        F.sum("n").alias("users"), mean("live").alias("mean_live"),
-        mean("stored").alias("mean_stored"), mean("apart").alias("mean_abs_diff"))
+    tagged = scoring.affinity(w, aw).join(users, "user_id").join(ads, "ad_id").groupBy("ad_id").agg(
+        F.sum("score").alias("stored"),
+        F.sum(F.abs(live - F.col("score")) - F.abs(live)).alias("apart"))
+    mean = lambda total: total / F.col("users")
+    return scoring.score_totals(users, ads).join(tagged, "ad_id", "left").select(
+        "ad_id", "users", mean(F.col("total")).alias("mean_live"),
+        mean(F.coalesce("stored", F.lit(0.0))).alias("mean_stored"),
+        mean(F.col("total_abs") + F.coalesce("apart", F.lit(0.0))).alias("mean_abs_diff"))
 
 
 LIVE_VS_STORED_DRIFT_SQL = ("WITH " + TAG_WEIGHTS_SQL + ", " + PROFILES_SQL + r""",

@@ -81,3 +81,19 @@ def test_live_audience_follows_users_up_and_down(spark, tmp_path):
         assert got == sorted(map(tuple, want.select("ad_id", "rank", "user_id", "score").collect()))
         assert batch != 1 or got != seen
         seen = got
+
+
+def test_score_totals_equal_the_sums_over_all_pairs(spark):
+    r = np.random.default_rng(1)
+    odd = [(0.0, 0.0), (5.0, 0.0), (-5.0, 0.0), (0.0, -3.0), (-0.0, 3.0), (-4.0, -0.0)]
+    users = np.array([*odd, *r.integers(-9, 9, (200, 2)).astype(float), *r.normal(0, 50, (200, 2))])
+    ads = np.array([*odd, *r.integers(-9, 9, (60, 2)).astype(float)])
+    people = spark.createDataFrame(users.tolist(), "f1 double, f2 double")
+    offers = spark.createDataFrame([(f"ad{i}", *w) for i, w in enumerate(ads.tolist())],
+                                   "ad_id string, w1 double, w2 double")
+    got = scoring.score_totals(people, offers).toPandas().set_index("ad_id")
+    scores = users @ ads.T
+    got = got.loc[[f"ad{i}" for i in range(len(ads))]]
+    assert (got["users"] == len(users)).all() and len(got) == len(ads)
+    assert np.allclose(got["total"], scores.sum(0)) and np.allclose(got["total_abs"], np.abs(scores).sum(0))
+    assert scoring.score_totals(people.limit(0), offers).count() == 0
