@@ -62,8 +62,9 @@ def block_names(texts: DataFrame, stage: Stage, block_chars: int = BLOCK_CHARS)
     rows = texts.select(
         F.struct("doc_id", F.sha2("text", 256).alias("text_sha256")).alias("key"), "text",
         F.greatest(F.lit(1), F.ceil(F.length("text") / block_chars)).cast("int").alias("blocks"))
-    blocks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.substring(
-        F.col("text"), i * block_chars + 1, F.lit(block_chars)))
+    # One pass over the text; substring would count characters from its start for every block.
+    blocks = F.when(F.col("text") == "", F.array(F.lit(""))).otherwise(F.regexp_extract_all(
+        "text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0)))
     places = _places(rows.select(F.explode(blocks).alias("value")), stage)
     level = stage.keep(_named(rows, blocks, places, stage))
     whole = level.where("blocks = 1")

@@ -128,7 +128,7 @@ def _remove(least: int):
                     in_line = _repeated(line_size[lines], line_digest[lines], known)
                     spans = _runs(size[own], _repeated(size[own], digest[own], known),
                                   in_line[line[own] - line_owner[i]], least)
-                found, kept, at = [], [], 0
+                found, kept, at, chars = [], [], 0, 0
                 if spans:
                     body = text.encode("utf-8")
                     for a, b in spans:
@@ -144,10 +144,11 @@ def _remove(least: int):
                                 stop = _line_start(line_ends, stop, int(words.at[i]))
                         start, stop = start - int(words.at[i]), stop - int(words.at[i])
                         kept.append(body[at:start])
-                        found.append({"start": len(body[:start].decode("utf-8")),
-                                      "length": len(body[start:stop].decode("utf-8")),
-                                      "words": int(size[own][a:b].sum())})
-                        at = stop
+                        chars += len(kept[-1].decode("utf-8"))
+                        length = len(body[start:stop].decode("utf-8"))
+                        found.append({"start": chars, "length": length,
+                                      "words": int(size[begin:after].sum())})
+                        at, chars = stop, chars + length
                     text = b"".join([*kept, body[at:]]).decode("utf-8")
                 cleaned.append(text)
                 removed.append(found)
