@@ -67,6 +67,54 @@ def affinity(weights: DataFrame, ad_weights: DataFrame) -> DataFrame:
         F.sum(F.col("weight") * F.col("ad_weight")).alias("score"))
 
 
+# Users of the largest weights per tag whose scores show what the best of an ad reach at least.
+LEADERS = 10
+
+
+def contenders(weights: DataFrame, ad_weights: DataFrame, n: int) -> DataFrame:
+    """Pairs of ``ad_id`` and ``user_id`` that hold the ``n`` best users of every ad, and few others.
+
+    The users with the largest weights of each tag are scored first; the n-th
+    best of an ad among them is its mark.  The mark is then divided among the
+    ad's tags, in proportion to the most that any user gets from each.  A user
+    who stays below the part of every tag cannot reach the mark.  Weights may be
+    negative.  An ad whose mark is not positive, or that has none, keeps all users
+    who share a tag with it.
+    """
+    leaders = top_n_per_group(weights, "tag", LEADERS, [F.desc("weight"), F.desc("user_id")])
+    scores = affinity(weights.join(leaders.select("user_id").distinct(), "user_id", "left_semi"),
+                      ad_weights)
+    marks = top_n_per_group(scores, "ad_id", n, [F.desc("score")]).where(
+        (F.col("rank") == n) & (F.col("score") > 0)).select("ad_id", F.col("score").alias("mark"))
+    reach = weights.groupBy("tag").agg(F.max("weight").alias("high"), F.min("weight").alias("low"))
+    most = F.greatest(F.col("weight") * F.col("high"), F.col("weight") * F.col("low"), F.lit(0.0))
+    parts = ad_weights.join(reach, "tag").join(marks, "ad_id", "left").withColumn("most", most)
+    # The factor keeps users whose sum falls short by no more than rounding.
+    part = F.col("mark") * F.lit(1 - 1e-9) * F.col("most") / F.sum("most").over(
+        Window.partitionBy("ad_id"))
+    parts = parts.select("tag", "ad_id", F.col("weight").alias("ad_weight"), part.alias("part"))
+    return weights.join(broadcast_if_small(parts, MAX_BROADCAST_AD_WEIGHTS), "tag").where(
+        F.col("part").isNull() | (F.col("weight") * F.col("ad_weight") >= F.col("part"))).select(
+        "ad_id", "user_id").distinct()
+
+
+def best_users(weights: DataFrame, ad_weights: DataFrame, n: int) -> DataFrame:
+    """The ``n`` users with the highest scores for every ad; ties go to larger ids.
+
+    Only contenders are scored, each from the tags of its user and its ad, which
+    the dictionary bounds.  Both tables are read several times, so store them first.
+    """
+    users = weights.groupBy("user_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("tag", "weight"))).alias("_has"))
+    ads = ad_weights.groupBy("ad_id").agg(F.collect_list(F.struct("tag", "weight")).alias("_wants"))
+    score = F.aggregate("_wants", F.lit(0.0), lambda total, want: total + want["weight"] * F.coalesce(
+        F.try_element_at("_has", want["tag"]), F.lit(0.0)))
+    pairs = contenders(weights, ad_weights, n).join(users, "user_id").join(
+        broadcast_if_small(ads, MAX_BROADCAST_AD_WEIGHTS // 10), "ad_id")
+    return top_n_per_group(pairs.select("ad_id", "user_id", score.alias("score")), "ad_id", n,
+                           [F.desc("score"), F.desc("user_id")])
+
+
 def ad_reach(scores: DataFrame, ad_weights: DataFrame) -> DataFrame:
     """Per ad with weights: users reached (score > 0), score total and maximum."""
     per_ad = scores.groupBy("ad_id").agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tagreach.operators import scoring
 from tagreach.operators import tags as tag_ops
-from tagreach.session import work_dir
+from tagreach.session import stored, work_dir
 from tagreach.sources import Tables
 
 # The fixed ad of the audience job: it weighs the tag at dictionary position
@@ -264,9 +264,9 @@ AFFINITY_MATRIX_SQL = "WITH " + TAG_WEIGHTS_SQL + "SELECT user_id, ad_id, score
 
 
 def audience_top_n(spark: SparkSession, folder: str, n: int = AUDIENCE_SIZE) -> DataFrame:
+    """For every ad, the users with the highest affinity; most others are never scored."""
     t = Tables(spark, folder)
-    ranked = scoring.top_n_per_group(scoring.affinity(_w(t), _aw(t)), "ad_id", n,
-                                     [F.desc("score"), F.desc("user_id")])
+    ranked = scoring.best_users(stored(_w(t), "tag_weights"), stored(_aw(t), "ad_weights"), n)
     return ranked.select("ad_id", F.col("rank").cast("int").alias("rank"), "user_id", "score")
 
 

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tagreach.operators import scoring
@@ -167,3 +168,27 @@ def test_vectors_are_dense_in_dictionary_order(spark):
     keys = spark.createDataFrame([("u0",), ("nobody",)], "user_id string")
     over = {r.user_id: r.vector for r in tag_ops.vectors_over(keys, wdf, d).collect()}
     assert over["nobody"] == [0.0] * 4 and set(over) == {"u0", "nobody"}
+
+
+@pytest.mark.parametrize("negative", [False, True])
+def test_best_users_equal_the_best_of_all_scores(spark, negative):
+    r = np.random.default_rng(5)
+    tags = [f"t{i}" for i in range(30)]
+    low = -20 if negative else 1
+    w = [(f"u{u}", t, float(round(r.exponential(8)) + (low if negative and r.random() < 0.3 else 1)))
+         for u in range(1500) for t in r.choice(tags, 4, replace=False)]
+    w += [("hot", t, 9.0) for t in tags]
+    aw = [(f"ad{a}", t, float(r.integers(low, 11))) for a in range(25)
+          for t in r.choice(tags, 5, replace=False)]
+    aw += [("rare", "t99", 1.0), ("zero", "t1", 0.0), ("bad", "t2", -3.0)]
+    weights = spark.createDataFrame([*w, ("only", "t99", 2.0)], "user_id string, tag string, weight double")
+    ads = spark.createDataFrame(aw, "ad_id string, tag string, weight double")
+    scores = scoring.affinity(weights, ads)
+    want = scoring.top_n_per_group(scores, "ad_id", 3, [F.desc("score"), F.desc("user_id")])
+    columns = ["ad_id", "rank", "user_id", "score"]
+    got = scoring.best_users(weights, ads, 3).select(columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(columns).collect()))
+    usual = F.col("ad_id").startswith("ad")
+    if not negative:
+        assert scoring.contenders(weights, ads, 3).where(usual).count() < scores.where(usual).count() / 4
+    assert scoring.best_users(weights.limit(0), ads, 3).count() == 0
