@@ -8,12 +8,14 @@ assigned where a caller asks for them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagreach.session import checkpoint_root
+from tagreach.session import checkpoint_root, stored
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
@@ -119,25 +121,73 @@ def cosine_from_gram(g: DataFrame) -> DataFrame:
                       (F.col("dot") / (F.col("na") * F.col("nb"))).alias("cosine"))
 
 
-def singular_values(g: DataFrame, dim: int, rows, k: int = 5) -> DataFrame:
-    """The k largest singular values from the Gram matrix (eigenvalues, sqrt).
+# Columns of the thin matrices that the weights are multiplied with.
+THIN = 16
+
 
-    The Gram matrix is dim x dim, bounded by the dictionary, so its symmetric
-    eigen-decomposition runs in one small task.
+def gram_times(users: DataFrame, thin: np.ndarray) -> np.ndarray:
+    """X^T X times a thin matrix, where ``users`` holds each row of X as ``idx`` and ``weight`` lists.
+
+    Every task multiplies its users' rows and sums the products; Spark adds up the
+    sums.  Nothing is larger than the thin matrix, which has a row per column of X.
+    """
+    dim, width = thin.shape
+    names = [f"c{i}" for i in range(width)]
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((dim, width))
+        for batch in batches:
+            lists = batch.column("idx")
+            idx = lists.flatten().to_numpy()
+            weight = batch.column("weight").flatten().to_numpy()
+            user = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            for i in range(width):
+                scores = np.bincount(user, weight * thin[idx, i], len(lists))
+                total[:, i] += np.bincount(idx, weight * scores[user], dim)
+        some = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, total[some].T)], ["idx", *names])
+
+    sums = users.mapInArrow(multiply, ", ".join(["idx long", *(f"{c} double" for c in names)])).groupBy(
+        "idx").agg(*(F.sum(c).alias(c) for c in names)).toPandas()
+    out = np.zeros((dim, width))
+    out[sums["idx"].to_numpy(int)] = sums[names].to_numpy()
+    return out
+
+
+def singular_values(weights: DataFrame, dim: int, k: int = 5) -> DataFrame:
+    """The k largest singular values of the user-by-column matrix, as ``rank`` and ``sigma``.
+
+    A random thin matrix is multiplied with X^T X again and again (a block Krylov
+    method), until the largest eigenvalues within the span of all products are
+    exact to 1e-7.  Values that rounding can't tell from 0 are 0.
     """
-    def eig(pdf: pd.DataFrame) -> pd.DataFrame:
-        n = int(pdf["n"].iloc[0]) if len(pdf) else 0
-        m = np.zeros((dim, dim))
-        m[pdf["a"].to_numpy(), pdf["b"].to_numpy()] = pdf["dot"].to_numpy()
-        m = np.triu(m) + np.triu(m, 1).T
-        vals = np.sort(np.clip(np.linalg.eigvalsh(m), 0.0, None))[::-1]
-        top = min(k, dim, n)
-        return pd.DataFrame({"rank": np.arange(1, top + 1, dtype=np.int32),
-                             "sigma": np.sqrt(vals[:top])})
-
-    with_n = g.withColumn("n", rows)
-    return with_n.groupBy(F.lit(0).alias("_one")).applyInPandas(
-        eig, "rank int, sigma double")
+    spark = weights.sparkSession
+    users = stored(weights.where(F.col("weight") != 0).groupBy("user_id").agg(
+        F.collect_list("idx").alias("idx"), F.collect_list("weight").alias("weight")).select(
+        "idx", "weight"), "matrix_rows")
+    top = min(k, dim, weights.select("user_id").distinct().count())
+    block = np.linalg.qr(np.random.default_rng(7).normal(size=(dim, min(max(THIN, k), dim))))[0]
+    basis, products = np.zeros((dim, 0)), np.zeros((dim, 0))
+    values = np.zeros(top)
+    while top and block.shape[1]:
+        product = gram_times(users, block)
+        basis, products = np.hstack([basis, block]), np.hstack([products, product])
+        inner = basis.T @ products
+        found, vectors = np.linalg.eigh((inner + inner.T) / 2)
+        values, vectors = found[::-1][:top], vectors[:, ::-1][:, :top]
+        noise = dim * np.finfo(float).eps * max(values[0], 0.0)
+        values = np.where(values > noise, values, 0.0)
+        # How far each pair is from a true eigenvalue and vector bounds the error of the value.
+        errors = np.linalg.norm(products @ vectors - basis @ vectors * values, axis=0)
+        if len(values) == top and (errors <= np.maximum(1e-7 * values, noise)).all():
+            break
+        for _ in range(2):
+            product = product - basis @ (basis.T @ product)
+        left, sizes, _ = np.linalg.svd(product, full_matrices=False)
+        block = left[:, sizes > noise]
+        block = np.linalg.qr(block - basis @ (basis.T @ block))[0]
+    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(np.sqrt(values), 1)],
+                                 "rank int, sigma double")
 
 
 def sampled_cosine(weights: DataFrame, dim: int, threshold: float = 0.1,

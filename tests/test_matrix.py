@@ -73,11 +73,23 @@ def test_gram_cosine_and_singular_values_match_numpy(spark):
                 assert cos[(a, b)] == pytest.approx(m[:, a] @ m[:, b] / (norms[a] * norms[b]))
             else:
                 assert (a, b) not in cos
-    sv = [r.sigma for r in mx.singular_values(g, DIM, F.lit(m.shape[0]), 5).orderBy("rank")
-          .collect()]
+    sv = [r.sigma for r in mx.singular_values(df, DIM, 5).orderBy("rank").collect()]
     assert np.allclose(sv, np.linalg.svd(m, compute_uv=False)[:5], rtol=1e-9)
 
 
+@pytest.mark.parametrize("rows, columns, rank", [(6, 5, 1), (3, 40, 3), (300, 90, 90), (200, 60, 20)])
+def test_singular_values_of_low_rank_and_wide_matrices(spark, rows, columns, rank):
+    r = np.random.default_rng(rank)
+    m = r.integers(1, 5, (rows, rank)) @ r.integers(0, 3, (rank, columns)).astype(float)
+    entries = [(f"u{i}", j, float(m[i, j])) for i in range(rows) for j in range(columns) if m[i, j] or not j]
+    df = spark.createDataFrame(entries, "user_id string, idx bigint, weight double").repartition(3)
+    got = [x.sigma for x in mx.singular_values(df, columns, 5).orderBy("rank").collect()]
+    want = np.linalg.svd(m, compute_uv=False)[:5]
+    assert len(got) == len(want) and np.allclose(got[:rank], want[:rank], rtol=1e-6)
+    assert not any(got[rank:])
+    assert mx.singular_values(df.limit(0), columns, 5).count() == 0
+
+
 def test_sampled_cosine_finds_the_similar_pairs(spark):
     rnd = random.Random(4)
     rows = []
