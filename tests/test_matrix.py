@@ -6,7 +6,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tagreach.operators import matrix as mx
 from tagreach.operators import ml
