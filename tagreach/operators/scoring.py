@@ -1,10 +1,9 @@
 """Dot-product scoring of users against ads, and audience selection.
 
-score(user, ad) = sum over shared tags of user weight x ad weight.  In long
-form this is a join on tag followed by a sum per (user, ad): the sparse matrix
-product, with no zeros stored.  The ad side is a small, fixed-size table, so
-Spark broadcasts it after its own size check; the sum runs with map-side
-partial aggregation, so a hot user or tag is combined before the shuffle.
+score(user, ad) = sum over shared tags of user weight x ad weight: the sparse
+matrix product, with no zeros stored.  The ad side is a small table, so every task
+multiplies whole users with it (see ``products``).  A larger one is joined on tag,
+followed by a sum per (user, ad).
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagreach.operators import products
 from tagreach.operators.catalog import broadcast_if_small
 
 
@@ -50,21 +50,69 @@ def top_n_per_group(scores: DataFrame, group: str, n: int, order: list,
 
 
 # Most ad weight rows broadcast to every task (about 60 bytes each).
-MAX_BROADCAST_AD_WEIGHTS = 500_000
+MAX_BROADCAST_AD_WEIGHTS = products.MAX_AD_WEIGHTS
 
 
-def affinity(weights: DataFrame, ad_weights: DataFrame) -> DataFrame:
+def _joined_affinity(weights: DataFrame, ad_weights: DataFrame) -> DataFrame:
+    """The product for any number of ad weights, by a join on tag."""
+    ads = ad_weights.select("tag", "ad_id", F.col("weight").alias("ad_weight"))
+    return weights.select("user_id", "tag", "weight").join(ads, "tag").groupBy("user_id", "ad_id").agg(
+        F.sum(F.col("weight") * F.col("ad_weight")).alias("score"))
+
+
+def affinity(weights: DataFrame, ad_weights: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Sparse product: score of every (user_id, ad_id) sharing a tag.
 
-    The ad weights are broadcast after a row-count check, so the user
-    weights are never shuffled by tag, where a popular tag would be one hot
-    partition.
+    ``users`` restricts the result to its ``user_id`` and adds its other columns.
+    They are joined before users meet ads, while there is one row per user.
     """
-    aw = broadcast_if_small(ad_weights.select("tag", "ad_id", F.col("weight").alias("ad_weight")),
-                            MAX_BROADCAST_AD_WEIGHTS)
-    pairs = weights.select("user_id", "tag", "weight").join(aw, "tag")
-    return pairs.groupBy("user_id", "ad_id").agg(
-        F.sum(F.col("weight") * F.col("ad_weight")).alias("score"))
+    ads = products.ad_matrix(ad_weights)
+    if ads is None:
+        scores = _joined_affinity(weights, ad_weights)
+        return scores if users is None else users.join(scores, "user_id")
+    rows = products.user_tags(weights)
+    return products.scored(rows if users is None else users.join(rows, "user_id"), ads)
+
+
+def best_ads(weights: DataFrame, ad_weights: DataFrame, n: int) -> DataFrame:
+    """The ``n`` ads with the highest scores for every user; ties go to smaller ids."""
+    ads = products.ad_matrix(ad_weights)
+    scores = _joined_affinity(weights, ad_weights) if ads is None else products.scored(
+        products.user_tags(weights), ads, per="user_id", n=n)
+    return top_n_per_group(scores, "user_id", n, [F.desc("score"), F.asc("ad_id")])
+
+
+def closest_users(weights: DataFrame, ad_weights: DataFrame, n: int) -> DataFrame:
+    """The ``n`` users with the highest ``cosine``, to nine decimals, for every ad; ties go to larger ids."""
+    ads = products.ad_matrix(ad_weights)
+    if ads is None:
+        length = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
+        cosines = _joined_affinity(weights, ad_weights).join(
+            weights.groupBy("user_id").agg(length.alias("user_norm")), "user_id").join(
+            ad_weights.groupBy("ad_id").agg(length.alias("ad_norm")), "ad_id").where(
+            "user_norm > 0 AND ad_norm > 0").withColumn(
+            "score", F.col("score") / (F.col("user_norm") * F.col("ad_norm")))
+    else:
+        cosines = products.scored(products.user_tags(weights), ads, cosine=True, per="ad_id", n=n)
+    return top_n_per_group(cosines.select("ad_id", "user_id", F.round("score", 9).alias("cosine")),
+                           "ad_id", n, [F.desc("cosine"), F.desc("user_id")])
+
+
+def scores_of(pairs: DataFrame, weights: DataFrame, ad_weights: DataFrame) -> DataFrame:
+    """Score of each given pair of ``ad_id`` and ``user_id``; 0.0 without a shared tag.
+
+    Each is worked out from the tags of its user and its ad, which the dictionary
+    bounds.  Pairs whose user or ad has no weights at all are left out.
+    """
+    users = weights.groupBy("user_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("tag", "weight"))).alias("_has"))
+    ads = ad_weights.groupBy("ad_id").agg(
+        F.sort_array(F.collect_list(F.struct("tag", "weight"))).alias("_wants"))
+    score = F.aggregate("_wants", F.lit(0.0), lambda total, want: total + want["weight"] * F.coalesce(
+        F.try_element_at("_has", want["tag"]), F.lit(0.0)))
+    return pairs.join(users, "user_id").join(
+        broadcast_if_small(ads, MAX_BROADCAST_AD_WEIGHTS // 10), "ad_id").select(
+        "ad_id", "user_id", score.alias("score"))
 
 
 # Users of the largest weights per tag whose scores show what the best of an ad reach at least.
@@ -101,18 +149,10 @@ def contenders(weights: DataFrame, ad_weights: DataFrame, n: int) -> DataFrame:
 def best_users(weights: DataFrame, ad_weights: DataFrame, n: int) -> DataFrame:
     """The ``n`` users with the highest scores for every ad; ties go to larger ids.
 
-    Only contenders are scored, each from the tags of its user and its ad, which
-    the dictionary bounds.  Both tables are read several times, so store them first.
+    Only contenders are scored.  Both tables are read several times, so store them first.
     """
-    users = weights.groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("tag", "weight"))).alias("_has"))
-    ads = ad_weights.groupBy("ad_id").agg(F.collect_list(F.struct("tag", "weight")).alias("_wants"))
-    score = F.aggregate("_wants", F.lit(0.0), lambda total, want: total + want["weight"] * F.coalesce(
-        F.try_element_at("_has", want["tag"]), F.lit(0.0)))
-    pairs = contenders(weights, ad_weights, n).join(users, "user_id").join(
-        broadcast_if_small(ads, MAX_BROADCAST_AD_WEIGHTS // 10), "ad_id")
-    return top_n_per_group(pairs.select("ad_id", "user_id", score.alias("score")), "ad_id", n,
-                           [F.desc("score"), F.desc("user_id")])
+    return top_n_per_group(scores_of(contenders(weights, ad_weights, n), weights, ad_weights), "ad_id",
+                           n, [F.desc("score"), F.desc("user_id")])
 
 
 def ad_reach(scores: DataFrame, ad_weights: DataFrame) -> DataFrame:
@@ -164,6 +204,36 @@ def score_totals(users: DataFrame, ads: DataFrame) -> DataFrame:
         F.abs(side("g1") * F.col("w1") + side("g2") * F.col("w2")).alias("total_abs"))
 
 
+# Parts per doubling of a score within which scores are first counted.
+PARTS = 64
+
+
+def quantiles(scores: DataFrame, points: dict[str, float]) -> DataFrame:
+    """Per ad, its number of ``users`` and the exact quantiles of their scores, named as in ``points``.
+
+    Scores are first counted by size.  Only those of the sizes that hold a quantile
+    are then looked at one by one.  ``scores`` is read twice.
+    """
+    size = F.when(F.col("score") == 0, F.lit(0)).otherwise(
+        F.floor(PARTS * (1100 + F.least(F.log2(F.abs("score")), F.lit(1100.0))))).cast("long")
+    sized = scores.select("ad_id", "score", F.when(F.col("score") < 0, -size).otherwise(size).alias("size"))
+    ad = Window.partitionBy("ad_id")
+    counts = sized.groupBy("ad_id", "size").agg(F.count("*").alias("n")).select(
+        "ad_id", "size", F.sum("n").over(ad).alias("users"), "n",
+        F.sum("n").over(ad.orderBy("size")).alias("upto"))
+    place = F.ceil(F.col("point") * F.col("users"))
+    places = counts.withColumn("_p", F.explode(F.array(*(
+        F.struct(F.lit(name).alias("name"), F.lit(float(q)).alias("point")) for name, q in points.items()))))
+    places = places.select("*", "_p.*").where((place <= F.col("upto")) & (place > F.col("upto") - F.col("n"))).select(
+        "ad_id", "size", "users", "name", place.alias("place"), (F.col("upto") - F.col("n")).alias("before"))
+    near = sized.join(F.broadcast(places.select("ad_id", "size").distinct()), ["ad_id", "size"]).groupBy(
+        "ad_id", "size", "score").agg(F.count("*").alias("n"))
+    near = near.withColumn("upto", F.sum("n").over(Window.partitionBy("ad_id", "size").orderBy("score")))
+    return places.join(near, ["ad_id", "size"]).where(F.col("before") + F.col("upto") >= F.col("place")).groupBy(
+        "ad_id", "users").agg(*(F.min(F.when(F.col("name") == name, F.col("score"))).alias(name)
+                                for name in points))
+
+
 # Ads handled together when zeros are added.
 ADS_PER_BLOCK = 1000
 
