@@ -280,14 +280,7 @@ SELECT ad_id, rank, user_id, score FROM (
 def ad_cosine_audience(spark: SparkSession, folder: str, n: int = AUDIENCE_SIZE) -> DataFrame:
     """Per ad, the users closest to it by cosine, however heavy their weights are."""
     t = Tables(spark, folder)
-    w, aw = _w(t), _aw(t)
-    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
-    cosines = scoring.affinity(w, aw).join(
-        w.groupBy("user_id").agg(length.alias("user_norm")), "user_id").join(
-        aw.groupBy("ad_id").agg(length.alias("ad_norm")), "ad_id").where(
-        "user_norm > 0 AND ad_norm > 0").select("ad_id", "user_id", F.round(
-            F.col("score") / (F.col("user_norm") * F.col("ad_norm")), 9).alias("cosine"))
-    ranked = scoring.top_n_per_group(cosines, "ad_id", n, [F.desc("cosine"), F.desc("user_id")])
+    ranked = scoring.closest_users(_w(t), _aw(t), n)
     return ranked.select("ad_id", F.col("rank").cast("int").alias("rank"), "user_id", "cosine")
 
 
