@@ -300,8 +300,7 @@ SELECT ad_id, rank, user_id, cosine FROM (
 
 def user_top_ads(spark: SparkSession, folder: str, n: int = AUDIENCE_SIZE) -> DataFrame:
     t = Tables(spark, folder)
-    ranked = scoring.top_n_per_group(scoring.affinity(_w(t), _aw(t)), "user_id", n,
-                                     [F.desc("score"), F.asc("ad_id")])
+    ranked = scoring.best_ads(_w(t), _aw(t), n)
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "ad_id", "score")
 
 
