@@ -373,15 +373,13 @@ def ad_city_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Per ad and member city, the members it reaches (score above 0) and their total score.
 
     Cities are compared trimmed and lower-cased; members without a city form
-    one group with a null city.  The scores stay partitioned by user from
-    the tag weights, so the join with members shuffles only the members, and
-    the count per (ad, city) is combined before its shuffle, however many
-    members one city holds.
+    one group with a null city.  Cities are joined to users before these meet
+    the ads, and the count per (ad, city) is combined before its shuffle,
+    however many members one city holds.
     """
     t = Tables(spark, folder)
-    reached = scoring.affinity(_w(t), _aw(t)).where(F.col("score") > 0)
     cities = t.members.select("user_id", F.lower(F.trim("city")).alias("city"))
-    return (reached.join(cities, "user_id")
+    return (scoring.affinity(_w(t), _aw(t), cities).where(F.col("score") > 0)
             .groupBy("ad_id", "city")
             .agg(F.count(F.lit(1)).alias("users"), F.sum("score").alias("total_score")))
 
