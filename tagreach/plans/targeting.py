@@ -352,19 +352,15 @@ def approx_ad_reach(spark: SparkSession, folder: str) -> DataFrame:
     return aff.groupBy("ad_id").agg(F.count("*").cast("double").alias("users_est"))
 
 
-def approx_score_quantiles(spark: SparkSession, folder: str,
-                           accuracy: int = 10000) -> DataFrame:
-    """Per ad: users sharing a tag, and approximate p50, p90 and p99 of their scores.
+def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad: users sharing a tag, and p50, p90 and p99 of their scores.
 
-    percentile_approx keeps a mergeable quantile summary per ad, built
-    map-side, so an ad reaching most users is not gathered into one list.
+    Scores are counted by size first, which makes the quantiles exact and needs no
+    summary per ad.
     """
     t = Tables(spark, folder)
-    aff = scoring.affinity(_w(t), _aw(t))
-    q = F.percentile_approx("score", [0.5, 0.9, 0.99], accuracy)
-    per_ad = aff.groupBy("ad_id").agg(F.count(F.lit(1)).alias("users"), q.alias("_q"))
-    return per_ad.select("ad_id", "users", F.col("_q")[0].alias("p50"),
-                         F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+    scores = scoring.affinity(stored(_w(t), "tag_weights"), _aw(t))
+    return scoring.quantiles(scores, {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
 # ---------------------------------------------------------------- regions
