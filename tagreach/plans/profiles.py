@@ -9,6 +9,7 @@ from tagreach.functions import double_text
 from tagreach.operators import counters as counter_ops
 from tagreach.operators import profiles as prof
 from tagreach.operators import scoring
+from tagreach.operators.catalog import broadcast_if_small
 from tagreach.plans.targeting import TAG_WEIGHTS_SQL, _aw, _w
 from tagreach.session import spread, stored
 from tagreach.sources import Tables
@@ -147,7 +148,8 @@ def live_vs_stored_drift(spark: SparkSession, folder: str) -> DataFrame:
         "user_id", "f1", "f2"), "drift")
     ads = prof.scorable_ads(t.ad_catalog).join(aw.select("ad_id").distinct(), "ad_id", "left_semi")
     live = F.col("f1") * F.col("w1") + F.col("f2") * F.col("w2")
-    tagged = scoring.affinity(w, aw).join(users, "user_id").join(ads, "ad_id").groupBy("ad_id").agg(
+    tagged = scoring.affinity(w, aw, users).join(
+        broadcast_if_small(ads, scoring.MAX_BROADCAST_AD_WEIGHTS), "ad_id").groupBy("ad_id").agg(
         F.sum("score").alias("stored"),
         F.sum(F.abs(live - F.col("score")) - F.abs(live)).alias("apart"))
     mean = lambda total: total / F.col("users")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tagreach.operators import activity, products, scoring
-from tagreach.plans import targeting
+from tagreach.plans import profiles, targeting
 
 
 @pytest.fixture(scope="module")
@@ -93,7 +93,8 @@ def test_each_task_keeps_few_of_the_users_of_an_ad():
     targeting.ad_cosine_audience,
     targeting.user_top_ads,
     targeting.ad_city_reach,
-    targeting.approx_score_quantiles])
+    targeting.approx_score_quantiles,
+    profiles.live_vs_stored_drift])
 def test_no_aggregate_holds_a_row_per_user_and_ad(spark, data_root, job):
     plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     sums = re.findall(r"Aggregate\(keys=\[user_id#\d+, ad_id#\d+\], functions=\[[^\]]*sum", plan)
