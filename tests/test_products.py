@@ -95,7 +95,8 @@ def test_each_task_keeps_few_of_the_users_of_an_ad():
     targeting.ad_city_reach,
     targeting.approx_score_quantiles,
     profiles.live_vs_stored_drift,
-    targeting.ad_reach])
+    targeting.ad_reach,
+    targeting.approx_ad_reach])
 def test_no_aggregate_holds_a_row_per_user_and_ad(spark, data_root, job):
     plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     sums = re.findall(r"Aggregate\(keys=\[user_id#\d+, ad_id#\d+\], functions=\[[^\]]*sum", plan)
