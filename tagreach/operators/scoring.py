@@ -242,16 +242,21 @@ def dense_scores(members: DataFrame, weights: DataFrame, ad_weights: DataFrame,
                  ad_ids: DataFrame) -> DataFrame:
     """Every ad against every member, zeros included, in long form.
 
-    Ads are dealt into blocks by hash.  A member's sparse scores are gathered
-    per block, and zeros fill in the block's other ads after the last shuffle,
-    so the work per member grows in step with the ads and no list grows with them.
+    Members are multiplied with all ads at once if these are few.  Otherwise ads are
+    dealt into blocks by hash.  A member's sparse scores are gathered per block, and
+    zeros fill in the block's other ads after the last shuffle, so the work per member
+    grows in step with the ads and no list grows with them.
     """
+    matrix = products.ad_matrix(ad_weights, ad_ids)
+    if matrix is not None:
+        users = members.select("user_id").join(products.user_tags(weights), "user_id", "left")
+        return products.scored(users, matrix, zeros=True).select("ad_id", "user_id", "score")
     ads = ad_ids.select("ad_id").distinct()
     count = 1 + ads.count() // ADS_PER_BLOCK
     block = F.pmod(F.xxhash64("ad_id"), F.lit(count)).alias("block")
     blocks = ads.groupBy(block).agg(F.collect_list("ad_id").alias("_ads"))
-    sparse = affinity(weights.join(members.select("user_id"), "user_id", "left_semi"),
-                      ad_weights)
+    sparse = _joined_affinity(weights.join(members.select("user_id"), "user_id", "left_semi"),
+                              ad_weights)
     scored = sparse.groupBy("user_id", block).agg(
         F.collect_list(F.struct("ad_id", "score")).alias("_s"))
     nothing = F.array().cast("array<struct<ad_id:string,score:double>>")

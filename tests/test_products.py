@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagreach.operators import activity, products, scoring
 from tagreach.plans import profiles, targeting
@@ -101,3 +102,12 @@ def test_no_aggregate_holds_a_row_per_user_and_ad(spark, data_root, job):
     plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     sums = re.findall(r"Aggregate\(keys=\[user_id#\d+, ad_id#\d+\], functions=\[[^\]]*sum", plan)
     assert not sums
+
+
+def test_full_matrix_is_made_without_lists_of_ads(tables):
+    weights, ads, _, _, scores = tables
+    members = weights.select("user_id").distinct()
+    found = scoring.dense_scores(members, weights, ads, ads)
+    assert "BroadcastNestedLoopJoin" not in found._jdf.queryExecution().toString()
+    assert found.where(F.col("score") != 0).count() == sum(s != 0 for s in scores.values())
+    assert found.count() == 300 * 20
