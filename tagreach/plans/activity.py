@@ -16,7 +16,8 @@ def audience_response(spark: SparkSession, folder: str) -> DataFrame:
     """Does an ad's audience respond?  Its click rate against that of everyone else."""
     t = Tables(spark, folder)
     shown = activity.clicked_impressions(t.ad_impressions, t.ad_clicks)
-    return activity.response(activity.with_affinity(shown, scoring.affinity(_w(t), _aw(t))))
+    pairs = shown.select("user_id", "ad_id").distinct()
+    return activity.response(activity.with_affinity(shown, scoring.scores_of(pairs, _w(t), _aw(t))))
 
 
 AUDIENCE_RESPONSE_SQL = ("WITH " + TAG_WEIGHTS_SQL + r""",

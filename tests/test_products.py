@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagreach.operators import activity, products, scoring
+from tagreach.plans import activity as activity_jobs
 from tagreach.plans import profiles, targeting
 
 
@@ -90,14 +91,9 @@ def test_each_task_keeps_few_of_the_users_of_an_ad():
 
 
 @pytest.mark.parametrize("job", [
-    targeting.affinity_matrix,
-    targeting.ad_cosine_audience,
-    targeting.user_top_ads,
-    targeting.ad_city_reach,
-    targeting.approx_score_quantiles,
-    profiles.live_vs_stored_drift,
-    targeting.ad_reach,
-    targeting.approx_ad_reach])
+    targeting.affinity_matrix, targeting.ad_reach, targeting.approx_ad_reach, targeting.ad_city_reach,
+    targeting.ad_cosine_audience, targeting.user_top_ads, targeting.approx_score_quantiles,
+    profiles.live_vs_stored_drift, activity_jobs.audience_response])
 def test_no_aggregate_holds_a_row_per_user_and_ad(spark, data_root, job):
     plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     sums = re.findall(r"Aggregate\(keys=\[user_id#\d+, ad_id#\d+\], functions=\[[^\]]*sum", plan)
