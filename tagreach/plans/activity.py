@@ -80,8 +80,8 @@ def click_prediction(spark: SparkSession, folder: str, out: str | None = None) -
     base = (hits + 0.5) / (views + 1)
     if hits in (0, views):
         return latest.select("impression_id", "user_id", "ad_id", F.lit(base).alias("probability"))
-    scores = stored(scoring.affinity(_w(t), _aw(t)).join(
-        shown.select("user_id", "ad_id").distinct(), ["user_id", "ad_id"], "left_semi"), "affinity")
+    scores = stored(scoring.scores_of(shown.select("user_id", "ad_id").distinct(), _w(t), _aw(t)),
+                    "affinity")
     rates = clicks.ad_click_rates(earlier)
     model = clicks.fit_click_model(clicks.click_features(earlier, scores, rates, base, True))
     model.save(out or f"{work_dir(spark, 'click_model')}/model")
