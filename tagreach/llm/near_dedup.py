@@ -6,7 +6,8 @@ sampling draws shingles so that two documents draw the same one with the
 probability of their weighted Jaccard similarity.  Documents that agree on all
 draws of a band are compared: first by weighted Jaccard similarity, from the
 lowest value on that a plain one of 0.8 can have, then by the plain one, so that
-a link does not depend on the size of a group.
+a link does not depend on the size of a group.  Documents that share a band with
+another class are also compared by their rarest shingles, which loses no match.
 
 Weights lie between 1 and 1.1025.  Passages that very many documents share are
 drawn less often, yet the copies of a large group, whose shingles are frequent
@@ -21,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagreach.llm.components import components
@@ -41,10 +42,6 @@ BUCKET_BITS = 21
 # Shingles in less than this share of the documents all weigh the same.
 RARE = 1e-3
 DAMPING = 0.05
-# In buckets of up to this many documents, each one is a pivot from the start.
-FEW = 6
-# In larger buckets than this, documents must agree on a second band to be compared again.
-LARGE = 32
 # Texts of pairs are compared in batches of this size.
 PAIR_BYTES = 1 << 20
 _ID_BITS = np.uint64(44)
@@ -74,13 +71,22 @@ def _count(batch: pa.RecordBatch) -> np.ndarray:
     return counts
 
 
-def inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """Damped inverse document frequency per bucket, over all documents."""
-    counts = summed(texts.select("text"), "text", (1 << BUCKET_BITS) + 1, _count)
+def document_counts(texts: DataFrame) -> np.ndarray:
+    """Documents per bucket, and all documents at the end."""
+    return summed(texts.select("text"), "text", (1 << BUCKET_BITS) + 1, _count)
+
+
+def inverse_frequencies(counts: np.ndarray) -> np.ndarray:
+    """Damped inverse document frequency per bucket."""
     share = np.clip(counts[:-1] / max(counts[-1], 1), RARE, 1)
     return (1 + DAMPING * np.log(share) / np.log(RARE)).astype(np.float16)
 
 
+def frequency_ranks(counts: np.ndarray) -> np.ndarray:
+    """Buckets in steps of rising document frequency, a byte each."""
+    return np.minimum(8 * np.log2(1 + counts[:-1]), 255).astype(np.uint8)
+
+
 @lru_cache(maxsize=1)
 def _variates() -> tuple[np.ndarray, ...]:
     """Gamma(2, 1), log Gamma(2, 1) and uniform variates that shingles are hashed to."""
@@ -182,65 +188,115 @@ def _compare(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
         "a", "b").agg(F.max("similarity").alias("similarity"), F.max("weighted").alias("weighted"))
 
 
-def _split_large(members: DataFrame, bands: DataFrame) -> DataFrame:
-    """Deal the documents of large buckets anew, by every other band that they have.
+def _rarest(ranks: np.ndarray, threshold: float):
+    """Rows of id, name and text size for the rarest shingles of every text.
 
-    What is left of a large bucket after a round mostly shares one passage.  Such
-    documents rarely agree on a second band, but near duplicates do.
+    Two texts that reach the threshold share at least one of them: in any fixed
+    order of shingles, their first common one stands that early in both.
     """
-    sized = members.join(members.groupBy("band").agg(F.count("*").alias("n")), "band")
-    other = bands.select("doc_id", F.col("band").alias("other"))
-    dealt = sized.where(F.col("n") > LARGE).join(other, "doc_id").where("band != other").select(
-        F.xxhash64(F.least("band", "other"), F.greatest("band", "other")).alias("band"), "doc_id",
-        "open").groupBy("band", "doc_id").agg(F.max("open").alias("open"))
-    return sized.where(F.col("n") <= LARGE).select("band", "doc_id", "open").union(dealt)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            text, found, _ = _features(batch.column("text"))
+            order = np.lexsort((found, ranks.value[_bucket(found)], text))
+            size = np.bincount(text, minlength=batch.num_rows)
+            place = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
+            early = place <= (size - np.ceil(threshold * size - 1e-9))[text]
+            owner = text[early]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id").take(pa.array(owner)),
+                "band": pa.array(found[order][early].view(np.int64)),
+                "size": pa.array(size[owner])})
+    return run
 
 
-def _links(buckets: DataFrame, texts: DataFrame, threshold: float, idf: np.ndarray,
-           stage: Stage) -> DataFrame:
-    """Pairs of documents in a common bucket that reach the threshold.
-
-    Every document of a bucket is compared with a few pivots.  One minus the
-    similarity is a metric, so a document linked to a pivot can only match an
-    unlinked one that is nearly as close to it; those few, and all unlinked
-    ones, go on with other pivots.  A group of copies costs one comparison per
-    copy.  What remains of large buckets after the first round is dealt into
-    smaller ones, and each further round takes more pivots.
+def _with_class(rows: DataFrame, roots: DataFrame, column: str = "doc_id",
+                name: str = "class") -> DataFrame:
+    """Add the class that the document in ``column`` has so far."""
+    known = roots.select(F.col("id").alias(column), F.col("root").alias("_root"))
+    return rows.join(known, column, "left").withColumn(name, F.coalesce("_root", column)).drop("_root")
+
+
+def _mixed(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members, with their class, of the buckets that hold several classes."""
+    members = _with_class(buckets, roots)
+    several = members.groupBy("band").agg(
+        F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("band")
+    return members.join(several, "band")
+
+
+class _Classes:
+    """Classes of documents that grow as pairs are compared.
+
+    Pairs within a class need no comparison any more, since links are transitive,
+    and no pair is compared twice.
     """
-    links = stage.spark.createDataFrame([], "a long, b long")
-    members, pivots = buckets.withColumn("open", F.lit(True)), 1
-    first = Window.partitionBy("band").orderBy(F.desc("open"), "doc_id")
-    while True:
-        sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-        leading = members.withColumn("place", F.row_number().over(first)).where(
-            F.col("place") <= max(pivots, FEW)).join(sizes, "band").where(
-            f"open AND (place <= {pivots} OR n <= {FEW})").select(
-            "band", F.col("doc_id").alias("pivot"))
-        leading = stage.keep(leading)
-        met = members.join(leading, "band").where("doc_id != pivot").withColumns(
-            {"a": F.least("pivot", "doc_id"), "b": F.greatest("pivot", "doc_id")})
-        pairs = stage.keep(met.select("a", "b").distinct())
+
+    def __init__(self, texts: DataFrame, threshold: float, idf, stage: Stage):
+        self.texts, self.threshold, self.idf, self.stage = texts, threshold, idf, stage
+        self.roots = stage.spark.createDataFrame([], "id long, root long")
+        self.compared = stage.spark.createDataFrame([], "a long, b long")
+
+    def link(self, pairs: DataFrame) -> None:
+        """Compare the pairs ``(a, b)`` of different classes and join those that match."""
+        apart = _with_class(_with_class(pairs, self.roots, "a", "a_class"), self.roots, "b", "b_class")
+        pairs = self.stage.keep(apart.where("a_class != b_class").select("a", "b").distinct().join(
+            self.compared, ["a", "b"], "left_anti"))
         if pairs.isEmpty():
-            return links
-        compared = stage.keep(_compare(pairs, texts, idf))
-        links = links.union(compared.where(
-            (F.col("weighted") >= least_weighted(threshold) - 1e-3)
-            & (F.col("similarity") >= threshold)).select("a", "b"))
-        met = stage.keep(met.join(compared, ["a", "b"]).join(
-            leading.withColumnRenamed("pivot", "doc_id"), ["band", "doc_id"], "left_anti").select(
-            "band", "doc_id", "open", "pivot", (1 - F.col("similarity")).alias("far")))
-        closest = met.groupBy("band", "doc_id", "open").agg(
-            F.min("far").alias("far"), F.min_by("pivot", "far").alias("pivot")).withColumn(
-            "open", F.col("open") & (F.col("far") > 1 - threshold))
-        left = closest.where("open").select("band", "doc_id", "open")
-        nearest = met.drop("open").join(left, ["band", "doc_id"]).groupBy("band", "pivot").agg(
-            F.min("far").alias("nearest"))
-        members = stage.keep(left.union(closest.where("NOT open").join(
-            nearest, ["band", "pivot"]).where(F.col("nearest") - F.col("far") <= 1 - threshold)
-            .select("band", "doc_id", "open")))
-        if pivots == 1:
-            members = stage.keep(_split_large(members, buckets))
-        pivots *= 8
+            return
+        self.compared = self.compared.union(pairs)
+        links = self.stage.keep(_compare(pairs, self.texts, self.idf).where(
+            (F.col("weighted") >= least_weighted(self.threshold) - 1e-3)
+            & (F.col("similarity") >= self.threshold)).select(F.col("a").alias("u"), F.col("b").alias("v")))
+        if not links.isEmpty():
+            self.roots = components(links.union(self.roots.select("id", "root")), self.stage)
+
+    def link_to_first(self, buckets: DataFrame) -> None:
+        """Compare the documents of every bucket with its first one.
+
+        Most documents of a large group have the same first one in nearly all
+        buckets, so a single comparison settles them.
+        """
+        first = buckets.groupBy("band").agg(F.min("doc_id").alias("a"))
+        met = self.stage.keep(buckets.join(first, "band").where("doc_id != a").select(
+            "a", F.col("doc_id").alias("b")).distinct())
+        self.link(met.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+        self.link(met)
+
+    def link_all(self, buckets: DataFrame) -> None:
+        """Compare all pairs of different classes in every bucket whose ``size`` allows a match.
+
+        One side leaves out the largest class of the bucket, so that a large group
+        of near duplicates is never paired with itself.
+        """
+        members = self.stage.keep(_mixed(buckets, self.roots))
+        largest = members.groupBy("band", "class").agg(F.count("*").alias("n")).groupBy("band").agg(
+            F.max_by("class", F.struct("n", "class")).alias("largest"))
+        others = members.join(largest, "band").where("class != largest").select(
+            "band", F.col("doc_id").alias("x"), F.col("class").alias("x_class"), F.col("size").alias("x_size"))
+        self.link(members.join(others, "band").where(
+            (F.col("class") != F.col("x_class"))
+            & (F.least("size", "x_size") >= F.greatest("size", "x_size") * self.threshold - 1e-6)).select(
+            F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")))
+
+
+def _roots(buckets: DataFrame, texts: DataFrame, threshold: float, idf, ranks,
+           stage: Stage) -> DataFrame:
+    """Classes (``id`` and ``root``) of the documents that share a bucket.
+
+    Documents are first compared with the first one of their buckets, which joins
+    the copies of a group.  Those that still share a bucket with another class are
+    then dealt anew by their rarest shingles.  Any two of them that match meet there,
+    while documents that only have a common passage do not.
+    """
+    classes = _Classes(texts, threshold, idf, stage)
+    classes.link_to_first(buckets)
+    unsettled = stage.keep(_mixed(buckets, classes.roots).select("doc_id").distinct())
+    rare = stage.keep(only_ids(texts, unsettled, "doc_id").mapInArrow(
+        _rarest(ranks, threshold), "doc_id long, band long, size long"))
+    rare = stage.keep(_mixed(rare, classes.roots).drop("class"))
+    classes.link_to_first(rare)
+    classes.link_all(rare)
+    return classes.roots
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id",
@@ -259,7 +315,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     named = texts.where("doc_id IS NOT NULL")
-    idf = spark.sparkContext.broadcast(inverse_frequencies(texts))
+    counts = document_counts(texts)
+    idf = spark.sparkContext.broadcast(inverse_frequencies(counts))
+    ranks = spark.sparkContext.broadcast(frequency_ranks(counts))
     signed = stage.keep(named.mapInArrow(_signatures(idf),
                                          "doc_id long, copy binary, bands array<long>"))
     distinct = stage.keep(signed.groupBy("copy").agg(F.min(F.struct("doc_id", "bands")).alias("s"))
@@ -269,8 +327,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_
     buckets = stage.keep(bands.join(shared, "band"))
     wanted = stage.keep(buckets.select("doc_id").distinct())
     candidates = stage.keep(only_ids(named, wanted, "doc_id").distinct())
-    links = _links(buckets, candidates, threshold, idf, stage)
-    roots = components(links.select(F.col("a").alias("u"), F.col("b").alias("v")), stage)
+    roots = _roots(buckets, candidates, threshold, idf, ranks, stage)
     classes = distinct.select("copy", "doc_id").join(
         roots, F.col("doc_id") == F.col("id"), "left").select(
         "copy", F.coalesce("root", "doc_id").alias("group_id"))

@@ -50,3 +50,21 @@ def test_recall_against_brute_force(spark):
     group = {r.doc_id: r.group_id for r in near_dedup.near_duplicates(spark, docs).collect()}
     assert len(pairs) > 200
     assert sum(group[i] == group[j] for i, j in pairs) >= 0.98 * len(pairs)
+
+
+def test_near_copies_in_a_large_bucket_are_linked_whatever_bands_they_share(spark):
+    """Documents that all share one band, while near copies among them share no other."""
+    draw = random.Random(3)
+    texts = {}
+    for i in range(0, 120, 2):
+        words = _made_up_text(draw, 100).split()
+        texts[i] = " ".join(words)
+        texts[i + 1] = " ".join(words[:-3]) + " " + _made_up_text(draw, 3)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    buckets = spark.createDataFrame([(7, i) for i in texts], "band long, doc_id long")
+    stage = near_dedup.Stage(spark, "test-large-bucket")
+    counts = near_dedup.document_counts(docs)
+    share = spark.sparkContext.broadcast
+    roots = near_dedup._roots(buckets, docs, 0.8, share(near_dedup.inverse_frequencies(counts)),
+                              share(near_dedup.frequency_ranks(counts)), stage)
+    assert {r.id: r.root for r in roots.collect()} == {i + 1: i for i in range(0, 120, 2)}
