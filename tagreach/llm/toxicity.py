@@ -3,11 +3,11 @@
 Every word is embedded by the hash of the word plus that of its first bytes, so
 that forms of a known word count too.  Filters over one, two and three words
 slide over the whole text, each keeps its strongest response, and a logistic
-unit weighs those.  The model is trained with NumPy on a bounded sample of
-labelled texts and applied to all texts by Spark.
+unit weighs those.  All labelled texts take part in training: in every epoch each
+shard of them trains the common model in a Spark task, and the changes are averaged.
 
-The score depends on the text alone.  Thresholds are calibrated by language on
-sample rows that training does not see.
+The score depends on the text alone.  Thresholds are calibrated by language on the
+fifth of the labelled texts that training does not see.
 """
 
 from __future__ import annotations
@@ -21,14 +21,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagreach.llm.tables import Stage
+from tagreach.llm.totals import summed
 from tagreach.llm.words import Words, small_batches, split_words
+from tagreach.operators.catalog import broadcast_if_small
 
 WIDTHS, FILTERS, DIMENSIONS = (1, 2, 3), 8, 12
 HASH_BITS, PREFIX_BYTES = 16, 5
-# Labelled texts used at most, for each of the two labels.
-SAMPLE = 2500
+# Labelled texts that train one after another; more of them make more shards.
+SHARD = 4000
+# Most labels that are sent to every task to find their texts (about 20 bytes each).
+MAX_BROADCAST_LABELS = 1_000_000
 EPOCHS, RATE = 6, 0.05
 _BLANK = 1 << HASH_BITS  # stands for the words after the end of a text
+# Numbers that travel in one row when the changes of all shards are added up.
+_BLOCK = 1 << 14
 
 
 @dataclass
@@ -79,14 +86,19 @@ def score_texts(texts: pa.Array, model: Model, responses: list[list[np.ndarray]]
     return _probability(total)
 
 
-def _start(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
-           rng: np.random.Generator) -> Model:
+def _seen(batch: pa.RecordBatch) -> np.ndarray:
+    """In how many texts of either label each hash stands, and the texts of each label."""
+    seen = np.zeros((2, _BLANK + 2), np.int64)
+    for label, hashes in zip(batch.column("toxic").to_pylist(), batch.column("hashes")):
+        seen[label, np.unique(np.frombuffer(hashes.as_buffer(), np.int32))] += 1
+        seen[label, -1] += 1
+    return seen.ravel()
+
+
+def _start(seen: np.ndarray, rng: np.random.Generator) -> list[np.ndarray]:
     """Small random weights; one dimension begins with how far a hash speaks for the label."""
-    seen = np.zeros((2, _BLANK + 1))
-    for (words, prefixes), label in zip(texts, labels):
-        seen[label, np.unique(np.concatenate([words, prefixes]))] += 1
-    odds = np.log((seen[1] + 0.5) / (labels.sum() + 1)) - np.log(
-        (seen[0] + 0.5) / (len(labels) - labels.sum() + 1))
+    seen, texts = seen[:, :-1], seen[:, -1]
+    odds = np.log((seen[1] + 0.5) / (texts[1] + 1)) - np.log((seen[0] + 0.5) / (texts[0] + 1))
     embedding = rng.normal(0, 0.05, (_BLANK + 1, DIMENSIONS))
     embedding[:, 0] = np.where(seen.sum(0) > 2, np.clip(odds, -1, 4) / 4, 0)
     embedding[_BLANK] = 0
@@ -94,68 +106,137 @@ def _start(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
     for parts in filters:
         parts[:, 0] = np.abs(parts[:, 0]) + 0.3
     size = FILTERS * len(WIDTHS)
-    return Model(embedding.astype(np.float32), [f.astype(np.float32) for f in filters],
-                 np.zeros(size, np.float32), np.full(size, 0.1, np.float32), -1.0)
+    return [a.astype(np.float32) for a in (
+        embedding, *filters, np.zeros(size), np.full(size, 0.1), np.full(1, -1.0))]
 
 
-def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, seed: int = 8) -> Model:
-    """Fit the network text by text with adaptive steps.
+def _model(weights: list[np.ndarray]) -> Model:
+    embedding, *filters, biases, output, offset = weights
+    return Model(embedding, filters, biases, output, float(offset[0]))
 
-    ``texts`` holds the word and prefix hashes of each text.  Only the place
-    where a filter responds most gets a share of the error.
-    """
-    rng = np.random.default_rng(seed)
-    model = _start(texts, labels, rng)
-    sums = [np.full(a.shape, 1e-3, np.float32) for a in (model.embedding, *model.filters, model.biases,
-                                             model.output)]
-    offset_sum = 1e-3
 
-    def step(values: np.ndarray, squares: np.ndarray, where, slope: np.ndarray) -> None:
-        squares[where] += slope * slope
-        values[where] -= RATE * slope / np.sqrt(squares[where])
+def train(weights: list[np.ndarray], squares: list[np.ndarray],
+          texts: list[tuple[np.ndarray, np.ndarray]], labels: list[int],
+          rng: np.random.Generator) -> None:
+    """Adjust the network text by text, once for each text, with adaptive steps.
 
-    columns = np.arange(FILTERS)
-    for _ in range(EPOCHS):
-        for i in rng.permutation(len(texts)):
-            pad = np.full(len(WIDTHS) - 1 + (not len(texts[i][0])), _BLANK, np.int32)
-            words, prefixes = (np.concatenate([h, pad]) for h in texts[i])
-            inputs = model.embedding[words] + model.embedding[prefixes]
-            places, strongest = [], []
-            for parts in model.filters:
-                n = len(words) - len(WIDTHS) + 1
-                value = sum(inputs[k:k + n] @ part for k, part in enumerate(parts))
-                places.append(value.argmax(0))
-                strongest.append(value[places[-1], columns])
-            pooled = np.maximum(np.concatenate(strongest) + model.biases, 0)
-            error = _probability(pooled @ model.output + model.offset) - labels[i]
-            back = error * model.output * (pooled > 0)
-            step(model.output, sums[-1], slice(None), error * pooled)
-            offset_sum += error * error
-            model.offset -= RATE * error / np.sqrt(offset_sum)
-            step(model.biases, sums[-2], slice(None), back)
-            for k, parts in enumerate(model.filters):
-                own = back[k * FILTERS:(k + 1) * FILTERS]
-                if not own.any():
-                    continue
-                for j in range(len(parts)):
-                    at = places[k] + j
-                    slope = (parts[j] * own).T
-                    step(parts, sums[1 + k], j, inputs[at].T * own)
-                    for hashes in (words[at], prefixes[at]):
-                        used, which = np.unique(hashes, return_inverse=True)
-                        total = np.zeros((len(used), DIMENSIONS))
-                        np.add.at(total, which, slope)
-                        step(model.embedding, sums[0], used, total)
-            model.embedding[_BLANK] = 0
-    return model
+    ``texts`` holds the word and prefix hashes of each text, ``squares`` the sums of
+    squared slopes so far.  Only the place where a filter responds most gets a share
+    of the error.
+    """
+    embedding, *filters, biases, output, offset = weights
 
+    def step(k: int, where, slope: np.ndarray) -> None:
+        squares[k][where] += slope * slope
+        weights[k][where] -= RATE * slope / np.sqrt(squares[k][where])
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """Middle of the gap at which telling the labels apart makes the fewest errors."""
+    columns = np.arange(FILTERS)
+    for i in rng.permutation(len(texts)):
+        pad = np.full(len(WIDTHS) - 1 + (not len(texts[i][0])), _BLANK, np.int32)
+        words, prefixes = (np.concatenate([h, pad]) for h in texts[i])
+        inputs = embedding[words] + embedding[prefixes]
+        places, strongest = [], []
+        for parts in filters:
+            n = len(words) - len(WIDTHS) + 1
+            value = sum(inputs[k:k + n] @ part for k, part in enumerate(parts))
+            places.append(value.argmax(0))
+            strongest.append(value[places[-1], columns])
+        pooled = np.maximum(np.concatenate(strongest) + biases, 0)
+        error = _probability(pooled @ output + offset[0]) - labels[i]
+        back = error * output * (pooled > 0)
+        step(-2, slice(None), error * pooled)
+        step(-1, slice(None), np.full(1, error))
+        step(-3, slice(None), back)
+        used, slopes = [], []
+        for k, parts in enumerate(filters):
+            own = back[k * FILTERS:(k + 1) * FILTERS]
+            if not own.any():
+                continue
+            for j in range(len(parts)):
+                at = places[k] + j
+                slope = (parts[j] * own).T
+                step(1 + k, j, inputs[at].T * own)
+                used += words[at], prefixes[at]
+                slopes += slope, slope
+        if used:
+            rows, which = np.unique(np.concatenate(used), return_inverse=True)
+            total = np.zeros((len(rows), DIMENSIONS))
+            np.add.at(total, which, np.concatenate(slopes))
+            step(0, rows, total)
+        embedding[_BLANK] = 0
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list, list]]:
+    """Number, texts and labels of each shard; the rows of a shard follow one another."""
+    number, texts, labels = None, [], []
+    for batch in batches:
+        for shard, label, hashes in zip(batch.column("shard").to_pylist(),
+                                        batch.column("toxic").to_pylist(), batch.column("hashes")):
+            if texts and shard != number:
+                yield number, texts, labels
+                texts, labels = [], []
+            number = shard
+            texts.append(tuple(np.frombuffer(hashes.as_py(), np.int32).reshape(2, -1)))
+            labels.append(label)
+    if texts:
+        yield number, texts, labels
+
+
+def _epoch(rows: DataFrame, state: list[np.ndarray], seed: int) -> list[np.ndarray]:
+    """Train every shard from the same ``state``; each number moves by its mean change.
+
+    ``state`` holds the weights and then their squares.  Only shards that changed a
+    number count for its mean, so that rare words learn as fast as frequent ones.
+    """
+    sizes = np.cumsum([a.size for a in state])
+    length = -(-sizes[-1] // _BLOCK) * _BLOCK
+    shared = rows.sparkSession.sparkContext.broadcast(state)
+    schema = "block int, changes binary"
+
+    def packed(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({
+            "block": pa.array(list(sums), pa.int32()),
+            "changes": pa.array([s.astype(np.float32).tobytes() for s in sums.values()], pa.binary())})
+
+    def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, length), np.float32)
+        for number, texts, labels in _shards(batches):
+            own = [a.copy() for a in shared.value]
+            half = len(own) // 2
+            train(own[:half], own[half:], texts, labels, np.random.default_rng([seed, number]))
+            change = np.concatenate([(a - b).ravel() for a, b in zip(own, shared.value)])
+            total[0, :len(change)] += change
+            total[1, :len(change)] += change != 0
+        blocks = total.reshape(2, -1, _BLOCK).swapaxes(0, 1)
+        yield packed({i: b for i, b in enumerate(blocks) if b[1].any()})
+
+    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, changes in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[block] = sums.get(block, 0.0) + np.frombuffer(
+                    changes.as_buffer(), np.float32).astype(np.float64)
+        yield packed(sums)
+
+    flat = np.zeros(length)
+    for row in rows.mapInArrow(within, schema).repartition("block").mapInArrow(
+            across, schema).toLocalIterator():
+        change, count = np.frombuffer(row["changes"], np.float32).reshape(2, -1)
+        flat[row["block"] * _BLOCK:(row["block"] + 1) * _BLOCK] = change / np.maximum(count, 1)
+    shared.destroy()
+    return [a + part.reshape(a.shape).astype(np.float32)
+            for a, part in zip(state, np.split(flat[:sizes[-1]], sizes[:-1]))]
+
+
+def best_threshold(scores: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """Middle of the gap at which telling the labels apart makes the fewest errors.
+
+    ``toxic`` and ``clean`` tell how many texts of either label have each score.
+    """
     order = np.argsort(scores)
-    scores, labels = scores[order], labels[order]
-    errors = np.concatenate([[0], np.cumsum(labels)]) + np.concatenate(
-        [np.cumsum((1 - labels)[::-1])[::-1], [0]])
+    scores, toxic, clean = scores[order], toxic[order], clean[order]
+    errors = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate(
+        [np.cumsum(clean[::-1])[::-1], [0]])
     edges = np.concatenate([[0], (scores[1:] + scores[:-1]) / 2, [1]])
     best = np.flatnonzero(errors == errors.min())
     return float(edges[best[np.abs(edges[best] - 0.5).argmin()]])
@@ -171,46 +252,74 @@ def _hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                 zip(words.first, words.first[1:])], pa.binary())})
 
 
-def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
-        sample: int = SAMPLE) -> Model:
-    """Train on labelled documents, at most ``sample`` of each label.
+def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, seed: int = 8) -> Model:
+    """Train on all labelled documents.
 
     ``docs`` has ``doc_id`` and ``text``, and may have ``lang``; ``labels`` has
     ``doc_id`` and ``toxic`` (0 or 1).  ``usable`` restricts the labels by
-    ``doc_id``.  The sample is spread over all ids by a hash.  A fifth of it
-    calibrates the thresholds; languages with few rows get the common one.
+    ``doc_id``.  A fifth of the texts, chosen by a hash, calibrates the thresholds
+    instead; languages with few of them get the common one.
     Without labels of both kinds the model knows nothing and scores 0.5 at most.
     """
+    stage = Stage(docs.sparkSession, "toxicity")
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select(
         "doc_id", F.col("toxic").cast("int").alias("toxic"))
     if usable is not None:
         known = known.where(usable)
-    order = F.xxhash64("doc_id")
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = known.where("toxic = 1").orderBy(order, "doc_id").limit(sample).union(
-        known.where("toxic = 0").orderBy(order, "doc_id").limit(sample))
+    known = stage.keep(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    shards = 1 + known.count() // SHARD
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
     rows = docs.select("doc_id", "text", lang.cast("string").alias("lang")).join(
-        F.broadcast(chosen), "doc_id").select("text", "lang", "toxic").mapInArrow(
-        _hash_rows, "toxic int, lang string, hashes binary").collect()
-    rows.sort(key=lambda r: bytes(r["hashes"]))
-    texts = [tuple(np.frombuffer(r["hashes"], np.int32).reshape(2, -1)) for r in rows]
-    toxic = np.array([r["toxic"] for r in rows], np.int64)
-    test = np.arange(len(rows)) % 5 == 4
-    model = train([t for t, held in zip(texts, test) if not held], toxic[~test])
-    if len(set(toxic.tolist())) < 2:
+        broadcast_if_small(known, MAX_BROADCAST_LABELS), "doc_id").select(
+        "text", "lang", "toxic").mapInArrow(_hash_rows, "toxic int, lang string, hashes binary")
+    place = F.xxhash64("hashes")
+    rows = stage.keep(rows.select(
+        "*", (F.pmod(place, F.lit(5)) == 4).alias("held"),
+        F.pmod(F.shiftright(place, 8), F.lit(shards)).cast("int").alias("shard")).repartition(
+        shards, "shard").sortWithinPartitions("shard", "hashes"))
+    training = rows.where("NOT held")
+    seen = summed(training.select("toxic", "hashes"), "hashes", 2 * (_BLANK + 2), _seen).reshape(2, -1)
+    weights = _start(seen, np.random.default_rng(seed))
+    if not seen[:, -1].all():
+        model = _model(weights)
         model.output[:] = 0
-        model.offset = 0.0 if not len(toxic) else -1.0
+        model.offset = -1.0 if seen[:, -1].any() else 0.0
         return model
-    responses = model.responses()
-    scores = np.array([_score_hashes(texts[i], model, responses) for i in np.flatnonzero(test)])
-    spoken = np.array([r["lang"] or "" for r in rows])[test]
-    model.threshold = best_threshold(scores, toxic[test])
+    state = weights + [np.full(a.shape, 1e-3, np.float32) for a in weights]
+    for epoch in range(EPOCHS):
+        state = _epoch(training, state, seed + epoch)
+    model = _model(state[:len(weights)])
+    _calibrate(model, rows.where("held"))
+    return model
+
+
+def _calibrate(model: Model, rows: DataFrame) -> None:
+    """Set the common threshold and those of languages with at least ten texts of either label."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        responses = shared.value.responses()
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({
+                "lang": batch.column("lang"), "toxic": batch.column("toxic"),
+                "score": pa.array([_score_hashes(np.frombuffer(h.as_buffer(), np.int32).reshape(2, -1),
+                                                 shared.value, responses)
+                                   for h in batch.column("hashes")], pa.float64())})
+
+    scored = rows.select("lang", "toxic", "hashes").mapInArrow(
+        run, "lang string, toxic int, score double")
+    # Scores are told apart to four decimals, so their number does not grow with the texts.
+    counts = scored.groupBy(F.coalesce("lang", F.lit("")).alias("lang"), F.round("score", 4).alias("score")).agg(
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toArrow()
+    spoken = np.array(counts.column("lang").to_pylist(), object)
+    scores, toxic, clean = (counts.column(c).to_numpy() for c in ("score", "toxic", "clean"))
+    if len(scores):
+        levels, which = np.unique(scores, return_inverse=True)
+        model.threshold = best_threshold(levels, np.bincount(which, toxic), np.bincount(which, clean))
     for name in set(spoken):
         own = spoken == name
-        if min(toxic[test][own].sum(), (1 - toxic[test][own]).sum()) >= 10:
-            model.thresholds[str(name)] = best_threshold(scores[own], toxic[test][own])
-    return model
+        if min(toxic[own].sum(), clean[own].sum()) >= 10:
+            model.thresholds[name] = best_threshold(scores[own], toxic[own], clean[own])
 
 
 def _score_hashes(hashes, model: Model, responses: list[list[np.ndarray]]) -> float:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tagreach.llm import toxicity
 from tagreach.llm.decontaminate import common_words, leaked_passages
 from tagreach.llm.id_files import (IDS, canonical_codes, code_lengths, decode_block, decoding_table,
                                    encode_block, read_ids, write_ids)
@@ -109,3 +110,36 @@ def test_classifier_ranks_held_out_texts(spark):
     tested = [r for r in scored if 300 <= r.doc_id < 400]
     assert np.mean([(r.toxic_score >= 0.5) == bool(r.toxic) for r in tested]) > 0.95
     assert len(scored) == len(rows) and all(0 <= r.toxic_score <= 1 for r in scored)
+
+
+def test_every_labelled_text_takes_part_in_training(spark, monkeypatch):
+    """Made-up texts in several shards; each invented word marks two toxic texts only."""
+    monkeypatch.setattr(toxicity, "SHARD", 100)
+    rnd = random.Random(9)
+    marks = ["".join(rnd.choices("xyzqw", k=9)) for _ in range(150)]
+    rows = [(i, " ".join([*_sentence(rnd, 15), *([marks[i // 4]] * (i % 2)), *_sentence(rnd, 15)]), i % 2)
+            for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    seen = []
+    count = toxicity.summed
+    monkeypatch.setattr(toxicity, "summed", lambda *a: seen.append(a[0].count()) or count(*a))
+    model = fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert 0.7 * len(rows) < seen[0] < 0.9 * len(rows)  # all but the fifth for the thresholds
+    assert model.embedding.shape == (toxicity._BLANK + 1, toxicity.DIMENSIONS)
+    assert np.isfinite(model.embedding).all()
+
+
+def test_training_in_shards_ranks_held_out_texts(spark, monkeypatch):
+    """Made-up texts; an invented word marks the toxic ones."""
+    monkeypatch.setattr(toxicity, "SHARD", 150)
+    rnd = random.Random(11)
+    rows = []
+    for i in range(800):
+        words = _sentence(rnd, 30)
+        if i % 2:
+            words[rnd.randrange(30)] = rnd.choice(["grumpel", "grumpeln", "zorkig"])
+        rows.append((i, " ".join(words), i % 2))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"), F.col("doc_id") < 600)
+    tested = with_scores(table.where("doc_id >= 600"), model, "toxic_score").collect()
+    assert np.mean([(r.toxic_score >= 0.5) == bool(r.toxic) for r in tested]) > 0.95
