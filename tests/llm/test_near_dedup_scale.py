@@ -2,6 +2,7 @@
 
 import random
 
+import corpus_pipeline
 from tagreach.llm import near_dedup
 
 
@@ -68,3 +69,15 @@ def test_near_copies_in_a_large_bucket_are_linked_whatever_bands_they_share(spar
     roots = near_dedup._roots(buckets, docs, 0.8, share(near_dedup.inverse_frequencies(counts)),
                               share(near_dedup.frequency_ranks(counts)), stage)
     assert {r.id: r.root for r in roots.collect()} == {i + 1: i for i in range(0, 120, 2)}
+
+
+def test_pipeline_drops_near_copies_that_share_a_common_passage(spark):
+    """Half of every text is common to all; each second one is a near copy of the one before."""
+    draw = random.Random(4)
+    passage, texts = _made_up_text(draw, 60), []
+    for _ in range(60):
+        text = f"{passage} {_made_up_text(draw, 60)}"
+        texts += [text, text.rsplit(" ", 4)[0] + " " + _made_up_text(draw, 4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()}
+    assert kept == set(range(0, 120, 2))
