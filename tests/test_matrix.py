@@ -6,10 +6,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagreach.operators import matrix as mx
 from tagreach.operators import ml
 from tagreach.operators import tags as tag_ops
+from tagreach.plans import matrix
+from tagreach.sources.tables import SCHEMAS
 
 DIM = 6
 
@@ -147,3 +150,20 @@ def test_holdout_counts_tags_below_the_held_one(spark):
     assert got["users"] == 2 and got["share"] == pytest.approx((0.75 + 1.0) / 2)
     # Remaining pairs: t0 once, t1 twice.  u1: above t2, t3; u3: t2 has none, below t0, equal to t3.
     assert got["popularity_share"] == pytest.approx((1.0 + 0.25) / 2)
+
+
+def test_segments_are_worked_out_by_all_tasks(spark, tmp_path, monkeypatch):
+    """Few weights make large vectors, so users must not end up in one task."""
+    cells = [(f"u{u}+t{u % DIM}", "cf", "total", b"%d" % (1 + u % 4), 1) for u in range(300)]
+    for name, rows in (("user_cells", cells), ("tag_dictionary", [(f"t{i}", i, "t") for i in range(DIM)])):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    tasks = []
+    find = ml.kmeans_segments
+
+    def counting(vectors, k):
+        tasks.append(vectors.select(F.spark_partition_id().alias("task")).distinct().count())
+        return find(vectors, k)
+
+    monkeypatch.setattr(ml, "kmeans_segments", counting)
+    assert matrix.user_tag_kmeans(spark, str(tmp_path)).count() == 300
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
