@@ -27,7 +27,7 @@ from tagreach.llm.totals import bitmap_of, summed
 from tagreach.llm.words import _STEP, mix, small_batches, spans, split_words
 
 LONGEST = 4
-BATCH = 8 << 20
+BATCH = 4 << 20  # text worked on at once; a task takes about thirty times as much memory
 BLOCK = 500_000  # candidates in one trie
 BITS = 26  # the bitmap of frequent hashes has 2**BITS bits
 
@@ -36,7 +36,6 @@ _CUT = np.isin(_BYTES, np.frombuffer(b".,;:!?\n\v\f\r", np.uint8))
 _IN_WORD = ~_CUT & ~np.isin(_BYTES, [9, 32])
 _PHRASE = ("hash long, lang string, phrase string, words array<long>, firsts array<long>, "
            "rests array<long>, inner array<long>")
-_NAMED = "hash long, lang string, phrase string, words array<long>"
 
 
 def longer(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -152,6 +151,11 @@ def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["hash", "lang", "phrase", "words"])
 
 
+def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Both steps in one, so that a task needs a single Python worker."""
+    return _hashes_inside(_named(batches))
+
+
 def _counted(spark: SparkSession, texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """Exact counts of some phrases and of all their words, by hash."""
     table = phrases.select("hash", "words").toArrow()
@@ -207,8 +211,7 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 30, covered:
         last = single.select(F.col("hash").alias("last"), F.col("phrase").alias("end"))
         found.append(stage.keep(frequent.join(shorter, "first").join(last, "last").select(
             "first", "last", "lang", F.concat_ws(" ", "start", "end").alias("phrase"),
-            F.concat("known", F.array("last")).alias("words")).mapInArrow(_named, _NAMED).mapInArrow(
-            _hashes_inside, _PHRASE)))
+            F.concat("known", F.array("last")).alias("words")).mapInArrow(_spelled, _PHRASE)))
         if size < LONGEST:
             bitmaps.append(bitmap_of(found[-1], BITS))
     phrases = reduce(DataFrame.union, found[1:])

@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from tagreach.llm import collocations
 from tagreach.llm.phrase_trie import build
@@ -80,3 +82,17 @@ def test_trie_with_common_first_words():
     wanted = [sum(rest[i] >= n and (text[i:i + n] == p[:n]).all() for i in range(3000))
               for p, n in zip(phrases[:300], sizes)]
     assert trie.count(text, rest, len(phrases))[:300].tolist() == wanted
+
+
+def test_memory_of_a_task_does_not_follow_its_batches():
+    rng = np.random.default_rng(3)
+    text = " ".join(f"w{n}" for n in rng.integers(0, 1000, 20_000))
+    batch = pa.RecordBatch.from_pydict({"text": [text] * 160, "lang": ["en"] * 160})
+    every = np.full((1 << collocations.BITS) // 8, 255, np.uint8)
+    tracemalloc.start()
+    try:
+        for _ in collocations._longer_counts([every, every])(iter([batch])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    finally:
+        tracemalloc.stop()
