@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagreach.llm.components import components
@@ -44,6 +44,8 @@ RARE = 1e-3
 DAMPING = 0.05
 # Texts of pairs are compared in batches of this size.
 PAIR_BYTES = 1 << 20
+# 64-bit words of the sketch of a text.
+SKETCH = 8
 _ID_BITS = np.uint64(44)
 _ID_MASK = np.uint64((1 << 44) - 1)
 _DRAWS = 16
@@ -188,27 +190,58 @@ def _compare(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
         "a", "b").agg(F.max("similarity").alias("similarity"), F.max("weighted").alias("weighted"))
 
 
-def _rarest(ranks: np.ndarray, threshold: float):
-    """Rows of id, name and text size for the rarest shingles of every text.
+def _sketches(text: np.ndarray, found: np.ndarray, texts: int) -> np.ndarray:
+    """For every text and bit, whether an odd number of its shingles fall on the bit.
 
-    Two texts that reach the threshold share at least one of them: in any fixed
-    order of shingles, their first common one stands that early in both.
+    The sketches of two texts differ in no more bits than their sets in shingles.
+    """
+    bits = 64 * SKETCH
+    place = (mix(found) % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(text * bits + place, minlength=texts * bits).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(texts, bits), axis=1).view(np.int64)
+
+
+_SETS = f"doc_id long, size int, rarest array<long>, {', '.join(f's{i} long' for i in range(SKETCH))}"
+
+
+def _sets(ranks: np.ndarray, threshold: float):
+    """Rows of id, number of shingles, the rarest of them in order, and the sketch.
+
+    Two texts that reach the threshold share at least one of their rarest shingles:
+    in any fixed order of shingles, their first common one stands that early in both.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
+            n = batch.num_rows
             text, found, _ = _features(batch.column("text"))
-            order = np.lexsort((found, ranks.value[_bucket(found)], text))
-            size = np.bincount(text, minlength=batch.num_rows)
+            rank = ranks.value[_bucket(found)].astype(np.uint64)
+            order = np.lexsort(((rank << _ID_BITS) | found, text))
+            size = np.bincount(text, minlength=n)
             place = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
             early = place <= (size - np.ceil(threshold * size - 1e-9))[text]
-            owner = text[early]
+            ends = np.cumsum(np.bincount(text[early], minlength=n))
+            sketch = _sketches(text, found, n)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id").take(pa.array(owner)),
-                "band": pa.array(found[order][early].view(np.int64)),
-                "size": pa.array(size[owner])})
+                "doc_id": batch.column("doc_id"), "size": pa.array(size.astype(np.int32)),
+                "rarest": pa.ListArray.from_arrays(
+                    pa.array(np.concatenate([[0], ends]).astype(np.int32)),
+                    pa.array(found[order][early].view(np.int64))),
+                **{f"s{i}": pa.array(sketch[:, i]) for i in range(SKETCH)}})
     return run
 
 
+def _may_match(threshold: float, a: str = "", b: str = "x_") -> Column:
+    """Whether the sizes and sketches of two texts allow them to reach the threshold."""
+    sizes = F.col(f"{a}size") + F.col(f"{b}size")
+    apart = sum(F.bit_count(F.col(f"{a}s{i}").bitwiseXOR(F.col(f"{b}s{i}"))) for i in range(SKETCH))
+    return (F.least(f"{a}size", f"{b}size") >= F.greatest(f"{a}size", f"{b}size") * threshold - 1e-6) & (
+        apart <= sizes * (1 - threshold) / (1 + threshold) + 1e-6)
+
+
+def _renamed(rows: DataFrame, prefix: str) -> DataFrame:
+    return rows.select(*(F.col(c).alias(c if c == "band" else prefix + c) for c in rows.columns))
+
+
 def _with_class(rows: DataFrame, roots: DataFrame, column: str = "doc_id",
                 name: str = "class") -> DataFrame:
     """Add the class that the document in ``column`` has so far."""
@@ -228,23 +261,31 @@ class _Classes:
     """Classes of documents that grow as pairs are compared.
 
     Pairs within a class need no comparison any more, since links are transitive,
-    and no pair is compared twice.
+    and no pair is compared twice.  ``sets`` holds the sketch of every text.
     """
 
-    def __init__(self, texts: DataFrame, threshold: float, idf, stage: Stage):
+    def __init__(self, texts: DataFrame, sets: DataFrame, threshold: float, idf, stage: Stage):
         self.texts, self.threshold, self.idf, self.stage = texts, threshold, idf, stage
+        self.sketches = sets.drop("rarest")
         self.roots = stage.spark.createDataFrame([], "id long, root long")
         self.compared = stage.spark.createDataFrame([], "a long, b long")
 
     def link(self, pairs: DataFrame) -> None:
         """Compare the pairs ``(a, b)`` of different classes and join those that match."""
         apart = _with_class(_with_class(pairs, self.roots, "a", "a_class"), self.roots, "b", "b_class")
-        pairs = self.stage.keep(apart.where("a_class != b_class").select("a", "b").distinct().join(
-            self.compared, ["a", "b"], "left_anti"))
+        pairs = apart.where("a_class != b_class").select("a", "b").distinct().join(
+            self.compared, ["a", "b"], "left_anti")
+        for side in ("a", "b"):
+            own = _renamed(self.sketches, f"{side}_")
+            pairs = pairs.join(own, F.col(side) == F.col(f"{side}_doc_id"))
+        pairs = self.stage.keep(pairs.where(_may_match(self.threshold, "a_", "b_")).select(
+            "a", "b").distinct())
         if pairs.isEmpty():
             return
         self.compared = self.compared.union(pairs)
-        links = self.stage.keep(_compare(pairs, self.texts, self.idf).where(
+        wanted = self.stage.keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+        texts = self.stage.keep(only_ids(self.texts, wanted, "doc_id").distinct())
+        links = self.stage.keep(_compare(pairs, texts, self.idf).where(
             (F.col("weighted") >= least_weighted(self.threshold) - 1e-3)
             & (F.col("similarity") >= self.threshold)).select(F.col("a").alias("u"), F.col("b").alias("v")))
         if not links.isEmpty():
@@ -263,37 +304,38 @@ class _Classes:
         self.link(met)
 
     def link_all(self, buckets: DataFrame) -> None:
-        """Compare all pairs of different classes in every bucket whose ``size`` allows a match.
+        """Compare all pairs of different classes in every bucket that may match.
 
         One side leaves out the largest class of the bucket, so that a large group
-        of near duplicates is never paired with itself.
+        of near duplicates is never paired with itself.  ``place`` is that of the
+        bucket's shingle among those of the document: a pair that matches meets at its
+        first common shingle, with enough others behind it on both sides.
         """
-        members = self.stage.keep(_mixed(buckets, self.roots))
+        members = self.stage.keep(_mixed(buckets, self.roots).join(self.sketches, "doc_id"))
         largest = members.groupBy("band", "class").agg(F.count("*").alias("n")).groupBy("band").agg(
             F.max_by("class", F.struct("n", "class")).alias("largest"))
-        others = members.join(largest, "band").where("class != largest").select(
-            "band", F.col("doc_id").alias("x"), F.col("class").alias("x_class"), F.col("size").alias("x_size"))
+        others = _renamed(members.join(largest, "band").where("class != largest").drop("largest"), "x_")
+        left = F.least(F.col("size") - F.col("place"), F.col("x_size") - F.col("x_place"))
         self.link(members.join(others, "band").where(
-            (F.col("class") != F.col("x_class"))
-            & (F.least("size", "x_size") >= F.greatest("size", "x_size") * self.threshold - 1e-6)).select(
-            F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")))
+            (F.col("class") != F.col("x_class")) & _may_match(self.threshold)
+            & (left >= (F.col("size") + F.col("x_size")) * self.threshold / (1 + self.threshold) - 1e-6)).select(
+            F.least("doc_id", "x_doc_id").alias("a"), F.greatest("doc_id", "x_doc_id").alias("b")))
 
 
 def _roots(buckets: DataFrame, texts: DataFrame, threshold: float, idf, ranks,
            stage: Stage) -> DataFrame:
-    """Classes (``id`` and ``root``) of the documents that share a bucket.
+    """Classes (``id`` and ``root``) of the documents in ``texts``.
 
     Documents are first compared with the first one of their buckets, which joins
-    the copies of a group.  Those that still share a bucket with another class are
-    then dealt anew by their rarest shingles.  Any two of them that match meet there,
-    while documents that only have a common passage do not.
+    the copies of a group.  All are then dealt anew by their rarest shingles.  Any two
+    that match meet there, whether or not they share a bucket, while documents that
+    only have a common passage do not.
     """
-    classes = _Classes(texts, threshold, idf, stage)
+    sets = stage.keep(texts.mapInArrow(_sets(ranks, threshold), _SETS))
+    classes = _Classes(texts, sets, threshold, idf, stage)
     classes.link_to_first(buckets)
-    unsettled = stage.keep(_mixed(buckets, classes.roots).select("doc_id").distinct())
-    rare = stage.keep(only_ids(texts, unsettled, "doc_id").mapInArrow(
-        _rarest(ranks, threshold), "doc_id long, band long, size long"))
-    rare = stage.keep(_mixed(rare, classes.roots).drop("class"))
+    rare = stage.keep(_mixed(sets.select("doc_id", F.posexplode("rarest").alias("place", "band")),
+                             classes.roots).drop("class"))
     classes.link_to_first(rare)
     classes.link_all(rare)
     return classes.roots
@@ -324,9 +366,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_
                           .select("copy", "s.*"))
     bands = distinct.select("doc_id", F.explode("bands").alias("band")).distinct()
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    buckets = stage.keep(bands.join(shared, "band"))
-    wanted = stage.keep(buckets.select("doc_id").distinct())
-    candidates = stage.keep(only_ids(named, wanted, "doc_id").distinct())
+    buckets = stage.keep(bands.join(shared, "band").select("band", "doc_id"))
+    candidates = only_ids(named, stage.keep(distinct.select("doc_id").distinct()), "doc_id")
     roots = _roots(buckets, candidates, threshold, idf, ranks, stage)
     classes = distinct.select("copy", "doc_id").join(
         roots, F.col("doc_id") == F.col("id"), "left").select(

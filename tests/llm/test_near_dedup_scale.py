@@ -81,3 +81,20 @@ def test_pipeline_drops_near_copies_that_share_a_common_passage(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     kept = {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()}
     assert kept == set(range(0, 120, 2))
+
+
+def test_near_copies_that_share_no_band_are_linked(spark):
+    """No bucket names any of the documents, and their sketches rule out no match."""
+    draw = random.Random(5)
+    texts = {}
+    for i in range(0, 40, 2):
+        words = _made_up_text(draw, draw.randint(30, 900)).split()
+        texts[i], texts[i + 1] = " ".join(words), " ".join(words[:-len(words) // 10])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    counts = near_dedup.document_counts(docs)
+    share = spark.sparkContext.broadcast
+    roots = near_dedup._roots(
+        spark.createDataFrame([], "band long, doc_id long"), docs, 0.8,
+        share(near_dedup.inverse_frequencies(counts)), share(near_dedup.frequency_ranks(counts)),
+        near_dedup.Stage(spark, "test-no-bands"))
+    assert {r.id: r.root for r in roots.collect()} == {i + 1: i for i in range(0, 40, 2)}
