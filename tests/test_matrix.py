@@ -152,6 +152,15 @@ def test_holdout_counts_tags_below_the_held_one(spark):
     assert got["popularity_share"] == pytest.approx((1.0 + 0.25) / 2)
 
 
+def test_holdout_never_repeats_the_dictionary_for_every_user(spark):
+    w = spark.createDataFrame([("u1", 0, False), ("u1", 1, True)], "user_id string, idx bigint, held boolean")
+    d = spark.createDataFrame([(0,), (1,), (2,)], "idx bigint")
+    got = ml.holdout_quality(w, d, spark.createDataFrame([("u1", [1.0])], "user_id string, factor array<float>"),
+                             spark.createDataFrame([(1, [0.5])], "idx bigint, factor array<float>"))
+    assert "NestedLoop" not in got._jdf.queryExecution().toString()
+    assert tuple(got.first()) == (1, 1.0, 0.5)
+
+
 def test_segments_are_worked_out_by_all_tasks(spark, tmp_path, monkeypatch):
     """Few weights make large vectors, so users must not end up in one task."""
     cells = [(f"u{u}+t{u % DIM}", "cf", "total", b"%d" % (1 + u % 4), 1) for u in range(300)]
