@@ -36,6 +36,8 @@ EPOCHS, RATE = 6, 0.05
 _BLANK = 1 << HASH_BITS  # stands for the words after the end of a text
 # Numbers that travel in one row when the changes of all shards are added up.
 _BLOCK = 1 << 14
+# Texts are scored in batches of this size: the responses to a word take far more room than it.
+SCORE_BYTES = 1 << 20
 
 
 @dataclass
@@ -343,7 +345,7 @@ def with_scores(docs: DataFrame, model: Model, score: str = "toxicity",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         responses = shared.value.responses()
-        for batch in small_batches(batches, text_column):
+        for batch in small_batches(batches, text_column, SCORE_BYTES):
             scores = score_texts(batch.column(text_column), shared.value, responses)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
                                              names=[*batch.schema.names, score])
